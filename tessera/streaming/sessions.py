@@ -1,0 +1,71 @@
+"""Per-key session state for ``applyInPandasWithState``.
+
+The state of one session id is its open sessions as three parallel lists
+(start, last event, event count, in epoch microseconds). New events and open
+sessions are merged by sorting and sweeping once; a session closes when the
+watermark passes its last event plus the gap.
+"""
+
+from __future__ import annotations
+
+from collections.abc import Iterator
+
+import pandas as pd
+
+SESSION_STATE_SCHEMA = "starts array<bigint>, ends array<bigint>, counts array<bigint>"
+
+
+def merge_sessions(intervals: list[tuple[int, int, int]], gap_us: int) -> list[list[int]]:
+    """Merges (start, end, count) intervals whose distance is at most the gap."""
+    merged: list[list[int]] = []
+    for start, end, count in sorted(intervals):
+        if merged and start - merged[-1][1] <= gap_us:
+            last = merged[-1]
+            last[1] = max(last[1], end)
+            last[2] += count
+        else:
+            merged.append([start, end, count])
+    return merged
+
+
+def _rows(key: str, sessions: list[list[int]]) -> pd.DataFrame:
+    return pd.DataFrame({
+        "session_id": [key] * len(sessions),
+        "session_start": pd.to_datetime([s[0] for s in sessions], unit="us", utc=True),
+        "session_end": pd.to_datetime([s[1] for s in sessions], unit="us", utc=True),
+        "duration_ms": [(s[1] - s[0]) // 1000 for s in sessions],
+        "num_events": [s[2] for s in sessions],
+    })
+
+
+def session_updater(gap_seconds: int):
+    gap_us = int(gap_seconds) * 1_000_000
+
+    def update(key, batches: Iterator[pd.DataFrame], state) -> Iterator[pd.DataFrame]:
+        session_id = key[0]
+        watermark_us = state.getCurrentWatermarkMs() * 1000
+        if state.exists:
+            starts, ends, counts = state.get
+            open_sessions = [(int(a), int(b), int(c)) for a, b, c in zip(starts, ends, counts)]
+        else:
+            open_sessions = []
+        if state.hasTimedOut:
+            state.remove()
+            return
+        times = []
+        for pdf in batches:
+            t = pd.to_datetime(pdf["t"], utc=True)
+            times.extend((t.astype("int64") // 1000).tolist() if t.dt.unit == "ns" else t.astype("int64").tolist())
+        fresh = [x for x in times if x >= watermark_us or watermark_us <= 0]
+        merged = merge_sessions(open_sessions + [(x, x, 1) for x in fresh], gap_us)
+        changed = [s for s in merged if any(s[0] <= x <= s[1] for x in fresh)]
+        still_open = [s for s in merged if s[1] + gap_us >= watermark_us]
+        if still_open:
+            state.update(([s[0] for s in still_open], [s[1] for s in still_open], [s[2] for s in still_open]))
+            state.setTimeoutTimestamp(max(s[1] for s in still_open) // 1000 + gap_us // 1000 + 1)
+        elif state.exists:
+            state.remove()
+        if changed:
+            yield _rows(session_id, changed)
+
+    return update
