@@ -127,7 +127,7 @@ def price_outliers(quotes: DataFrame, keys: list[str] = PRODUCT_KEY, price: str
 def remove_flagged(df: DataFrame, flagged: DataFrame, key: str = "code") -> DataFrame:
     """Rows whose ``key`` value was never flagged; a NULL key is never removed."""
     bad = flagged.where(F.col(key).isNotNull()).select(key).distinct()
-    return df.join(bad, key, "left_anti")
+    return df.join(bad, key, "left_anti").select(*df.columns)
 
 
 def price_bands(df: DataFrame, keys: list[str] = PRODUCT_KEY, price: str = "pricem",
