@@ -45,9 +45,12 @@ def unresolved_code(c: Column | str) -> Column:
     return is_blank(c) | has_cjk(c)
 
 
-# Rules on the conformed supplier table.
-SUPPLIER_RULES = {
-    "E0001": is_blank("corpn"),          # legal representative missing
-    "E0003": is_blank("status_cd"),      # registry status missing
-    "E0004": unresolved_code("city_cd"),  # city not resolved to an area code
-}
+def supplier_rules() -> dict[str, Column]:
+    """Rules on the conformed supplier table: legal representative missing
+    (E0001), registry status missing (E0003), city not resolved to an area
+    code (E0004)."""
+    return {
+        "E0001": is_blank("corpn"),
+        "E0003": is_blank("status_cd"),
+        "E0004": unresolved_code("city_cd"),
+    }

@@ -16,13 +16,13 @@ SHOPS = "shop_changes"
 def supplier_rule_violations(spark: SparkSession, root: str, day: str | None = None) -> DataFrame:
     """Ledger rows for suppliers without legal representative, status or resolved city."""
     day = business_day(spark, root, SHOPS, day)
-    return Q.violations(MD.supplier_master(spark, root, day), Q.SUPPLIER_RULES, "id", "supplier", day)
+    return Q.violations(MD.supplier_master(spark, root, day), Q.supplier_rules(), "id", "supplier", day)
 
 
 def failing_supplier_rows(spark: SparkSession, root: str, day: str | None = None) -> DataFrame:
     """Whole supplier master rows that break at least one supplier rule."""
     day = business_day(spark, root, SHOPS, day)
-    return Q.failing_rows(MD.supplier_master(spark, root, day), Q.SUPPLIER_RULES)
+    return Q.failing_rows(MD.supplier_master(spark, root, day), Q.supplier_rules())
 
 
 def product_rule_violations(spark: SparkSession, root: str, day: str | None = None) -> DataFrame:
