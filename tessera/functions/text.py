@@ -61,9 +61,10 @@ def split_tokens(c: Column | str) -> Column:
     """Split on each single space; empty tokens at the end are dropped, empty
     tokens before or between others are kept (Java ``String.split`` rules)."""
     c = col_(c)
-    # Trailing spaces only ever produce trailing empty tokens.
+    # Trailing spaces only ever produce trailing empty tokens; a text that is
+    # empty once they are gone has no token at all.
     trimmed = F.regexp_replace(c, " +$", "")
-    return F.when(trimmed == "", F.array(F.lit(""))).otherwise(F.split(trimmed, " "))
+    return F.when(trimmed == "", F.array().cast("array<string>")).otherwise(F.split(trimmed, " "))
 
 
 def is_integer_text(c: Column | str) -> Column:

@@ -21,9 +21,9 @@ TOP_RANKS = 100
 
 def _leaf_of_name(spark, root):
     """Per leaf name: the leaf with the smallest code (its code and parent code)."""
-    leaves = load(spark, root, "categories", ["code", "name", "pid", "is_leaf"]).where(F.col("is_leaf") == "1")
+    leaves = load(spark, root, "categories", ["id", "code", "name", "pid", "is_leaf"]).where(F.col("is_leaf") == "1")
     return (leaves.groupBy(F.col("name").alias("stdname"))
-            .agg(F.min_by(F.struct("code", "pid"), "code").alias("_leaf"))
+            .agg(F.min_by(F.struct("code", "pid"), F.struct("code", "id")).alias("_leaf"))
             .select("stdname", F.col("_leaf.code").alias("code"), F.col("_leaf.pid").alias("subcid")))
 
 
@@ -104,12 +104,13 @@ def search_demand(spark: SparkSession, root: str, day: str | None = None) -> Dat
     day = business_day(spark, root, SEARCHES, day)
     counts = _trailing(_year_window(spark, root, day, ["keyword", "stdname", "province"]),
                        ["keyword", "stdname", "province"], day)
-    cats = load(spark, root, "categories", ["code", "name", "pid"])
-    leaf = (load(spark, root, "categories", ["code", "name", "pid", "is_leaf"]).where(F.col("is_leaf") == "1")
-            .groupBy(F.col("name").alias("stdname")).agg(F.min_by(F.struct("code", "name", "pid"), "code").alias("_l"))
+    cats = load(spark, root, "categories", ["id", "code", "name", "pid"])
+    leaf = (load(spark, root, "categories", ["id", "code", "name", "pid", "is_leaf"]).where(F.col("is_leaf") == "1")
+            .groupBy(F.col("name").alias("stdname"))
+            .agg(F.min_by(F.struct("code", "name", "pid"), F.struct("code", "id")).alias("_l"))
             .select("stdname", F.col("_l.code").alias("cat3_code"), F.col("_l.name").alias("cat3_name"),
                     F.col("_l.pid").alias("_p3")))
-    by_code = cats.groupBy("code").agg(F.min_by(F.struct("name", "pid"), "code").alias("_c"))
+    by_code = cats.groupBy("code").agg(F.min_by(F.struct("name", "pid"), "id").alias("_c"))
     lvl2 = by_code.select(F.col("code").alias("_p3"), F.col("code").alias("cat2_code"),
                           F.col("_c.name").alias("cat2_name"), F.col("_c.pid").alias("_p2"))
     lvl1 = by_code.select(F.col("code").alias("_p2"), F.col("code").alias("cat1_code"),
