@@ -9,7 +9,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tessera.sources.messages import CDC_ARRAY_SCHEMA, CDC_OBJECT_SCHEMA, is_json_object, parse_json
+from tessera.sources.messages import CDC_ARRAY_SCHEMA, CDC_OBJECT_SCHEMA, is_json_object, parse_json, with_parsed
 
 CREDIT_TOPIC = "binlog_credit"
 POLICY_TOPIC = "binlog_policy"
@@ -20,7 +20,7 @@ R1_FROM, R2_FROM, R2_TO = 0.75, 0.8, 1.0
 
 def parse_credit(lines: DataFrame) -> DataFrame:
     """Credit-database messages that parse, with the envelope as ``_m``."""
-    parsed = lines.withColumn("_m", parse_json(F.col("line"), CDC_ARRAY_SCHEMA))
+    parsed = with_parsed(lines, parse_json(F.col("line"), CDC_ARRAY_SCHEMA), "_m")
     return parsed.where(is_json_object(F.col("line"), F.col("_m")))
 
 
@@ -87,7 +87,7 @@ def column_audit(lines: DataFrame) -> DataFrame:
 def batch_summary(lines: DataFrame) -> DataFrame:
     """Per arrival minute: entries, bytes, first and last position, and the
     largest delay between the statement time and its arrival."""
-    parsed = lines.withColumn("_m", parse_json(F.col("line"), CDC_ARRAY_SCHEMA))
+    parsed = with_parsed(lines, parse_json(F.col("line"), CDC_ARRAY_SCHEMA), "_m")
     good = is_json_object(F.col("line"), F.col("_m"))
     es_num = F.when(good & F.col("_m.es").rlike("^-?[0-9]+\\z"), F.col("_m.es").try_cast("bigint"))
     delay = F.unix_millis(F.col("log_time")) - es_num
@@ -100,7 +100,7 @@ def batch_summary(lines: DataFrame) -> DataFrame:
 def policy_cells(lines: DataFrame) -> DataFrame:
     """Policy inserts and updates as cells under ``reverse(p_num)_status_rate``;
     deletes and rows missing a key part are ignored. Carries ``msg_id``."""
-    parsed = lines.withColumn("_m", parse_json(F.col("line"), CDC_OBJECT_SCHEMA))
+    parsed = with_parsed(lines, parse_json(F.col("line"), CDC_OBJECT_SCHEMA), "_m")
     d = F.col("_m.data")
     p_num, status, rate = (F.try_element_at(d, F.lit(k)) for k in ("p_num", "policy_status", "mor_rate"))
     msgs = parsed.where(is_json_object(F.col("line"), F.col("_m")) & F.col("_m.type").isin("insert", "update")

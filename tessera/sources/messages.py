@@ -64,10 +64,19 @@ def topic_lines(spark: SparkSession, root: str, topics: list[str], day: str | No
     return df
 
 
+def with_parsed(lines: DataFrame, parsed: Column, name: str) -> DataFrame:
+    """Adds ``parsed`` (a parse of the line) as column ``name``, evaluated once
+    per row. Predicates on a plain projected parse would be pushed below the
+    projection with the parser inlined, running it again for every
+    predicate; a value produced by a generator (the explode of a one-element
+    array) keeps those predicates above the single parse."""
+    return lines.select("*", F.explode(F.array(parsed)).alias(name))
+
+
 def parse_lines(lines: DataFrame, schema: T.StructType, line: str = "line") -> DataFrame:
     """Adds ``_msg`` (the parsed struct) and ``_good`` (one JSON object)."""
-    parsed = parse_json(F.col(line), schema)
-    return lines.withColumn("_msg", parsed).withColumn("_good", is_json_object(F.col(line), F.col("_msg")))
+    parsed = with_parsed(lines, parse_json(F.col(line), schema), "_msg")
+    return parsed.withColumn("_good", is_json_object(F.col(line), F.col("_msg")))
 
 
 def split_good_bad(parsed: DataFrame) -> tuple[DataFrame, DataFrame]:
