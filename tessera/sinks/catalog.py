@@ -47,41 +47,61 @@ def ensure_table(df: DataFrame, table: str, location: str, partition_by: list[st
     spark.sql(f"CREATE TABLE IF NOT EXISTS {table} ({cols}) USING parquet{part_sql} LOCATION {_quote(location)}")
 
 
-def _insert_overwrite(df: DataFrame, table: str, static: dict, dynamic: list[str]) -> None:
-    spark = df.sparkSession
-    view = f"_tessera_src_{uuid.uuid4().hex[:10]}"
-    target_cols = [c for c in spark.table(table).columns if c not in static]
-    df.select(*target_cols).createOrReplaceTempView(view)
-    spec = ", ".join([f"`{k}` = {_quote(v)}" for k, v in static.items()] + [f"`{k}`" for k in dynamic])
-    select = ", ".join(f"`{c}`" for c in target_cols)
-    previous = spark.conf.get("spark.sql.sources.partitionOverwriteMode")
-    spark.conf.set("spark.sql.sources.partitionOverwriteMode", "dynamic" if dynamic else "static")
-    try:
-        spark.sql(f"INSERT OVERWRITE TABLE {table} PARTITION ({spec}) SELECT {select} FROM {view}")
-    finally:
-        spark.conf.set("spark.sql.sources.partitionOverwriteMode", previous)
-        spark.catalog.dropTempView(view)
+def table_location(spark: SparkSession, table: str) -> str:
+    rows = spark.sql(f"DESCRIBE TABLE EXTENDED {_check_name(table)}").collect()
+    return next(r[1] for r in rows if r[0] == "Location").rstrip("/")
+
+
+def _spec_sql(spec: dict) -> str:
+    return ", ".join(f"`{k}` = {_quote(v)}" for k, v in spec.items())
+
+
+def _point_partition(spark: SparkSession, table: str, spec: dict, location: str) -> None:
+    s = _spec_sql(spec)
+    spark.sql(f"ALTER TABLE {table} ADD IF NOT EXISTS PARTITION ({s}) LOCATION {_quote(location)}")
+    spark.sql(f"ALTER TABLE {table} PARTITION ({s}) SET LOCATION {_quote(location)}")
 
 
 def replace_partition(df: DataFrame, table: str, spec: dict) -> None:
     """Replaces exactly the partition ``spec`` (e.g. ``{"etl_dt": D}``, or a two-key
     slice such as ``{"etl_dt": D, "table_name": "supplier"}``); sibling partitions
-    stay. A static spec clears the partition even when ``df`` has no rows, so a
-    rerun of a day always leaves that day's rows only."""
-    _insert_overwrite(df, _check_name(table), spec, [])
+    stay. The rows are written to a new folder and the partition is then
+    pointed at it, so readers switch at once, a rerun leaves that day's rows
+    only, an empty ``df`` leaves an empty partition, and no file is deleted."""
+    spark = df.sparkSession
+    table = _check_name(table)
+    cols = [c for c in spark.table(table).columns if c not in spec]
+    part_path = "/".join(f"{k}={v}" for k, v in spec.items())
+    location = f"{table_location(spark, table)}/{part_path}/v_{uuid.uuid4().hex[:12]}"
+    df.select(*cols).write.mode("errorifexists").parquet(location)
+    _point_partition(spark, table, spec, location)
+    spark.catalog.refreshTable(table)
 
 
 def replace_slices(df: DataFrame, table: str, static: dict, dynamic: list[str]) -> None:
     """Replaces the sub-partitions (values of ``dynamic`` columns) present in
     ``df`` below the ``static`` spec, e.g. the (D, region) slices of one run,
-    leaving the other regions of D untouched."""
-    _insert_overwrite(df, _check_name(table), static, dynamic)
+    leaving the other regions of D untouched. The distinct slice values (a
+    handful of partition names) are listed on the Spark driver."""
+    spark = df.sparkSession
+    table = _check_name(table)
+    cols = [c for c in spark.table(table).columns if c not in static]
+    static_path = "/".join(f"{k}={v}" for k, v in static.items())
+    base = f"{table_location(spark, table)}/{static_path}/v_{uuid.uuid4().hex[:12]}"
+    df.select(*cols).write.mode("errorifexists").partitionBy(*dynamic).parquet(base)
+    for row in df.select(*dynamic).distinct().collect():
+        values = row.asDict()
+        if any(v is None for v in values.values()):
+            sub = "/".join(f"{k}=__HIVE_DEFAULT_PARTITION__" if v is None else f"{k}={v}" for k, v in values.items())
+        else:
+            sub = "/".join(f"{k}={v}" for k, v in values.items())
+        _point_partition(spark, table, {**static, **{k: v for k, v in values.items()}}, f"{base}/{sub}")
+    spark.catalog.refreshTable(table)
 
 
 def drop_partition(spark: SparkSession, table: str, spec: dict) -> None:
     """Removes a partition from the catalog (its files stay in storage)."""
-    s = ", ".join(f"`{k}` = {_quote(v)}" for k, v in spec.items())
-    spark.sql(f"ALTER TABLE {_check_name(table)} DROP IF EXISTS PARTITION ({s})")
+    spark.sql(f"ALTER TABLE {_check_name(table)} DROP IF EXISTS PARTITION ({_spec_sql(spec)})")
 
 
 def rolling_snapshot(df: DataFrame, table: str, day: str, previous_day: str, column: str = "etl_dt") -> None:
@@ -92,15 +112,9 @@ def rolling_snapshot(df: DataFrame, table: str, day: str, previous_day: str, col
 
 
 def replace_table(df: DataFrame, table: str) -> None:
-    """Full refresh of an unpartitioned table: rows that left the source disappear."""
-    spark = df.sparkSession
-    view = f"_tessera_src_{uuid.uuid4().hex[:10]}"
-    cols = spark.table(_check_name(table)).columns
-    df.select(*cols).createOrReplaceTempView(view)
-    try:
-        spark.sql(f"INSERT OVERWRITE TABLE {table} SELECT {', '.join(f'`{c}`' for c in cols)} FROM {view}")
-    finally:
-        spark.catalog.dropTempView(view)
+    """Full refresh of an unpartitioned table: rows that left the source
+    disappear. Written as a new version of the table, then switched to."""
+    write_version(df, table, table_location(df.sparkSession, table).rsplit("/v_", 1)[0])
 
 
 def write_version(df: DataFrame, table: str, base_location: str, version: str | None = None) -> str:
