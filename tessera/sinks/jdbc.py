@@ -49,10 +49,12 @@ def execute(spark: SparkSession, url: str, sql: str, params: list, props: dict |
 
 
 def jdbc_replace_day(df: DataFrame, url: str, table: str, day_column: str, day: str, props: dict | None = None,
-                     batch_size: int = 1000) -> None:
+                     batch_size: int = 1000, quote: str = '"') -> None:
     """Deletes day ``day`` in the target, then appends the day's rows, so a
-    rerun of a day leaves one copy."""
-    execute(df.sparkSession, url, f"DELETE FROM {table} WHERE {day_column} = ?", [day], props)
+    rerun of a day leaves one copy. ``quote`` is the database's identifier
+    quote (Spark's writer creates quoted column names)."""
+    column = f"{quote}{day_column}{quote}"
+    execute(df.sparkSession, url, f"DELETE FROM {table} WHERE {column} = ?", [day], props)
     jdbc_append(df, url, table, props, batch_size)
 
 
