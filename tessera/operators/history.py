@@ -89,3 +89,21 @@ def overlapping_versions(history: DataFrame, keys: list[str], start: str = "star
 
 def day_literal(day: str) -> Column:
     return F.lit(_dt.date.fromisoformat(day))
+
+
+def join_as_of(df: DataFrame, history: DataFrame, on: list[str], at: Column, how: str = "left",
+               start: str = "start_dt", end: str = "end_dt") -> DataFrame:
+    """Joins each row to the version of ``history`` valid at ``at`` (a column of
+    ``df`` or a literal day): an equi-join on ``on`` with the validity range as
+    a join condition, so rows without a valid version survive a left join."""
+    h = history.alias("_h")
+    cond = [df[k] == h[k] for k in on] + [(h[start] <= at), (h[end] > at)]
+    return df.join(h, cond, how).drop(*[h[k] for k in on])
+
+
+def upsert_by_key(target: DataFrame, updates: DataFrame, keys: list[str]) -> DataFrame:
+    """The keyed table after an upsert: rows of ``updates`` replace target rows
+    with the same key (NULL matches NULL), new keys are added, the rest stay."""
+    cond = [target[k].eqNullSafe(updates[k]) for k in keys]
+    kept = target.join(updates.select(*keys), cond, "left_anti")
+    return kept.unionByName(updates.select(*target.columns))

@@ -46,3 +46,28 @@ def unpivot_channels(df: DataFrame, ids: list[str], channels: dict[str, str],
         entries.append(F.when(cond, F.struct(F.lit(cd).alias(code), F.col(colname).alias(value))))
     return (df.select(*ids, F.explode(F.array_compact(F.array(*entries))).alias("_e"))
             .select(*ids, f"_e.{code}", f"_e.{value}"))
+
+
+def conform(df: DataFrame, columns: dict[str, tuple[str, str]], constants: dict | None = None,
+            audit_user: str | None = None, load_time: Column | None = None) -> DataFrame:
+    """Projects ``df`` onto a target schema: ``columns`` maps each target column
+    to (source column, type); a source of ``None`` gives a typed NULL, and an
+    unparsable value becomes NULL (``try_cast``). ``constants`` add literal
+    columns; ``audit_user`` and ``load_time`` add the creator and load-time
+    audit columns."""
+    out = []
+    for name, (source, dtype) in columns.items():
+        value = F.lit(None).cast(dtype) if source is None else F.col(source).try_cast(dtype)
+        out.append(value.alias(name))
+    out += [F.lit(v).alias(k) for k, v in (constants or {}).items()]
+    if audit_user is not None:
+        out.append(F.lit(audit_user).alias("create_user"))
+    if load_time is not None:
+        out.append(load_time.alias("load_time"))
+    return df.select(*out)
+
+
+def split_by_match(df: DataFrame, other: DataFrame, keys: list[str]) -> tuple[DataFrame, DataFrame]:
+    """(rows of ``df`` whose key occurs in ``other``, rows whose key does not)."""
+    k = other.select(*keys).distinct()
+    return df.join(k, keys, "left_semi"), df.join(k, keys, "left_anti")

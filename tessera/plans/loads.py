@@ -12,7 +12,7 @@ from tessera.functions.text import strip_line_breaks
 from tessera.plans.common import business_day
 from tessera.session import use_utc
 from tessera.sources import messages as M
-from tessera.sources.tables import day_start, load, on_day, read_day
+from tessera.sources.tables import day_start, extract_increment, load, read_day
 
 # A scraped price is typed only when its trimmed text is a plain decimal number.
 PLAIN_DECIMAL = "^[0-9]+(\\.[0-9]+)?\\z"
@@ -138,6 +138,5 @@ def incremental_shop_extract(spark: SparkSession, root: str, day: str | None = N
     """Supplier accounts changed on D: update time on D, or creation time on D
     when never updated. Text cleaned of line breaks; the load day is ignored."""
     day = business_day(spark, root, "shop_changes", day)
-    shops = load(spark, root, "shop_changes")
-    changed = on_day(F.col("updateon"), day) | (F.col("updateon").isNull() & on_day(F.col("createon"), day))
-    return without_line_breaks(shops.where(changed), except_=("etl_dt",))
+    shops = extract_increment(load(spark, root, "shop_changes"), day, "updateon", "createon")
+    return without_line_breaks(shops, except_=("etl_dt",))

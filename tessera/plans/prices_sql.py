@@ -125,6 +125,12 @@ k AS (SELECT *, row_number() OVER (PARTITION BY {G} ORDER BY etl_dt DESC) AS rn
 SELECT {G}, min_price, max_price, etl_dt AS last_day FROM k WHERE rn = 1
 """
 
+DAILY_PRICE_RANGES = f"""
+SELECT {G}, etl_dt, min(pricem) AS min_price, max(pricem) AS max_price
+FROM material_quotes WHERE etl_dt <= {QUOTE_DAY} AND {ACTIVE}
+GROUP BY {G}, etl_dt
+"""
+
 CATEGORY_UNIT_RANGE = f"""
 WITH q AS (
   SELECT CASE WHEN code IS NULL OR code = '' THEN NULL ELSE substr(code, 1, 6) END AS category_code, unit, pricem

@@ -31,14 +31,28 @@ def jdbc_append(df: DataFrame, url: str, table: str, props: dict | None = None,
     _writer(df, url, table, props, batch_size).mode("append").save()
 
 
-def execute(spark: SparkSession, url: str, sql: str, params: list, props: dict | None = None) -> int:
-    """Runs one parameterised statement on the target from the Spark driver,
-    through the JVM's JDBC driver manager. Returns the update count."""
+def _connect(spark: SparkSession, url: str, props: dict | None):
     jvm = spark.sparkContext._jvm
     info = jvm.java.util.Properties()
     for k, v in (props or {}).items():
         info.setProperty(k, str(v))
-    conn = jvm.java.sql.DriverManager.getConnection(url, info)
+    return jvm.java.sql.DriverManager.getConnection(url, info)
+
+
+def table_exists(spark: SparkSession, url: str, table: str, props: dict | None = None) -> bool:
+    """Whether the target has ``table`` (as written or in upper case)."""
+    conn = _connect(spark, url, props)
+    try:
+        meta = conn.getMetaData()
+        return any(meta.getTables(None, None, name, None).next() for name in {table, table.upper()})
+    finally:
+        conn.close()
+
+
+def execute(spark: SparkSession, url: str, sql: str, params: list, props: dict | None = None) -> int:
+    """Runs one parameterised statement on the target from the Spark driver,
+    through the JVM's JDBC driver manager. Returns the update count."""
+    conn = _connect(spark, url, props)
     try:
         stmt = conn.prepareStatement(sql)
         for i, p in enumerate(params, start=1):

@@ -71,3 +71,28 @@ def valid_on(day: str, start: str = "start_dt", end: str = "end_dt") -> Column:
     """Type-2 validity: ``start <= day < end``."""
     d = F.lit(as_date(day))
     return (F.col(start) <= d) & (F.col(end) > d)
+
+
+def extract_increment(df: DataFrame, day: str, updated: str, created: str | None = None) -> DataFrame:
+    """Rows changed on ``day``: update time on the day, or, when never updated,
+    creation time on the day. The bare timestamp ranges reach the source."""
+    cond = on_day(F.col(updated), day)
+    if created is not None:
+        cond = cond | (F.col(updated).isNull() & on_day(F.col(created), day))
+    return df.where(cond)
+
+
+def extract_jdbc(spark: SparkSession, url: str, query: str, props: dict | None = None,
+                 partition_column: str | None = None, lower: int | None = None, upper: int | None = None,
+                 partitions: int = 1, fetch_size: int = 10_000) -> DataFrame:
+    """A full extract of ``query`` from a relational source. With a numeric
+    ``partition_column`` and bounds, ``partitions`` tasks read disjoint ranges
+    in parallel instead of one connection reading everything."""
+    reader = (spark.read.format("jdbc").option("url", url).option("dbtable", f"({query}) src")
+              .option("fetchsize", fetch_size))
+    for k, v in (props or {}).items():
+        reader = reader.option(k, v)
+    if partition_column is not None:
+        reader = (reader.option("partitionColumn", partition_column).option("lowerBound", lower)
+                  .option("upperBound", upper).option("numPartitions", partitions))
+    return reader.load()

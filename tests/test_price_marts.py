@@ -11,6 +11,7 @@ CASES = [
     ("price_bands", prices.price_bands, prices_sql.PRICE_BANDS),
     ("price_histogram", prices.price_histogram, prices_sql.PRICE_HISTOGRAM),
     ("price_range_upsert", prices.price_range_upsert, prices_sql.PRICE_RANGE_UPSERT),
+    ("daily_price_ranges", prices.daily_price_ranges, prices_sql.DAILY_PRICE_RANGES),
     ("category_unit_range", prices.category_unit_range, prices_sql.CATEGORY_UNIT_RANGE),
     ("mergeable_mean_price", prices.mergeable_mean_price, prices_sql.MERGEABLE_MEAN_PRICE),
     ("feature_dictionary", prices.feature_dictionary, prices_sql.FEATURE_DICTIONARY),

@@ -98,3 +98,45 @@ def test_cells_written_in_key_order_and_regions_replaced(spark, place):
     write_by_value(rows(spark, 6, "d", "a"), f"{place}/by_region", "region")
     counts = {r.region: r["count"] for r in spark.read.parquet(f"{place}/by_region").groupBy("region").count().collect()}
     assert counts == {"a": 6, "b": 3}
+
+
+def test_stream_to_jdbc_replaces_replayed_batches(spark):
+    from tessera.streaming.jobs import start_stream_to_jdbc, _finish
+
+    folder = tempfile.mkdtemp(prefix="src-", dir="/tmp")
+    spark.range(5).toDF("v").write.parquet(f"{folder}/t.parquet")
+    url = f"jdbc:derby:memory:s{uuid.uuid4().hex[:8]};create=true"
+    props = {"driver": "org.apache.derby.iapi.jdbc.AutoloadedDriver"}
+    check = tempfile.mkdtemp(prefix="ck-", dir="/tmp")
+    stream = spark.readStream.schema("v long").parquet(f"{folder}/t.parquet")
+    _finish(start_stream_to_jdbc(stream, url, "RISK", check, props))
+    spark.range(5, 8).toDF("v").write.mode("append").parquet(f"{folder}/t.parquet")
+    _finish(start_stream_to_jdbc(spark.readStream.schema("v long").parquet(f"{folder}/t.parquet"), url, "RISK",
+                                 check, props))
+    back = spark.read.format("jdbc").option("url", url).option("dbtable", "RISK").option(
+        "driver", props["driver"]).load()
+    assert sorted(r.v for r in back.collect()) == list(range(8))
+
+
+def test_keyed_operators(spark):
+    from tessera.operators.history import join_as_of, upsert_by_key
+    from tessera.operators.reshape import conform, split_by_match
+
+    t = spark.createDataFrame([("a", 1), (None, 2), ("c", 3)], "k string, v int")
+    u = spark.createDataFrame([(None, 20), ("d", 40)], "k string, v int")
+    assert sorted(map(tuple, upsert_by_key(t, u, ["k"]).collect()), key=str) == sorted(
+        [("a", 1), (None, 20), ("c", 3), ("d", 40)], key=str)
+    hit, miss = split_by_match(t, u.where("k = 'd'").union(spark.createDataFrame([("a", 0)], "k string, v int")), ["k"])
+    assert [r.k for r in hit.collect()] == ["a"] and sorted(r.v for r in miss.collect()) == [2, 3]
+    import datetime as dt
+    hist = spark.createDataFrame([("a", "x", dt.date(2019, 1, 1), dt.date(2019, 6, 1)),
+                                  ("a", "y", dt.date(2019, 6, 1), dt.date(2999, 12, 31))],
+                                 "k string, attr string, start_dt date, end_dt date")
+    facts = spark.createDataFrame([("a", dt.date(2019, 3, 1)), ("a", dt.date(2019, 7, 1)), ("b", dt.date(2019, 7, 1))],
+                                  "k string, d date")
+    got = sorted(((r.d.isoformat(), r.attr) for r in join_as_of(facts, hist, ["k"], facts["d"]).collect()), key=str)
+    assert got == sorted([("2019-03-01", "x"), ("2019-07-01", None), ("2019-07-01", "y")], key=str)
+    c = conform(spark.createDataFrame([("12.5", "x")], "p string, n string"),
+                {"price": ("p", "decimal(14,4)"), "name": ("n", "string"), "rate": (None, "decimal(6,4)")},
+                constants={"currency_cd": "CNY"}, audit_user="sys")
+    assert c.columns == ["price", "name", "rate", "currency_cd", "create_user"]
