@@ -14,6 +14,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tessera.functions.money import change_ratio
+from tessera.session import materialize
 
 # Product key of the price marts: category, sub-category, standard name,
 # packed features and unit.
@@ -60,8 +61,8 @@ def value_rank_ranges(df: DataFrame, keys: list[str], value: str, partitions: in
     """
     parts = partitions or _shuffle_partitions(df)
     counted = df.groupBy(*keys, value).agg(F.count(F.lit(1)).alias("_cnt"))
-    ranged = (counted.repartitionByRange(parts, *[F.col(k) for k in keys], F.col(value))
-              .withColumn("_part", F.spark_partition_id()))
+    ranged = materialize(counted.repartitionByRange(parts, *[F.col(k) for k in keys], F.col(value))
+                         .withColumn("_part", F.spark_partition_id()))
     local_w = Window.partitionBy(*keys, "_part").orderBy(value).rowsBetween(Window.unboundedPreceding, 0)
     local = ranged.withColumn("_local_hi", F.sum("_cnt").over(local_w))
     part_totals = ranged.groupBy(*keys, "_part").agg(F.sum("_cnt").alias("_ptot"))

@@ -5,6 +5,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from tessera.session import materialize
+
 _LOCAL_BITS = 33  # monotonically_increasing_id keeps the partition index above bit 33
 
 
@@ -13,13 +15,14 @@ def dense_ids(df: DataFrame, order: str, id_col: str = "id", partitions: int | N
     single-partition window: rows are range-partitioned and sorted, each row's
     position inside its partition comes from ``monotonically_increasing_id``,
     and per-partition offsets (one row per partition, so bounded and broadcast)
-    turn positions into global ids."""
+    turn positions into global ids. The numbered partitions are materialized
+    once, so positions and offsets come from the same split."""
     parts = partitions or int(df.sparkSession.conf.get("spark.sql.shuffle.partitions"))
     mid = F.col("_mid")
-    ranged = (df.repartitionByRange(parts, F.col(order)).sortWithinPartitions(order)
-              .withColumn("_mid", F.monotonically_increasing_id())
-              .withColumn("_part", F.shiftright(mid, _LOCAL_BITS))
-              .withColumn("_pos", mid - F.shiftleft(F.col("_part"), _LOCAL_BITS) + 1))
+    ranged = materialize(df.repartitionByRange(parts, F.col(order)).sortWithinPartitions(order)
+                         .withColumn("_mid", F.monotonically_increasing_id())
+                         .withColumn("_part", F.shiftright(mid, _LOCAL_BITS))
+                         .withColumn("_pos", mid - F.shiftleft(F.col("_part"), _LOCAL_BITS) + 1))
     sizes = ranged.groupBy("_part").agg(F.count(F.lit(1)).alias("_size"))
     offsets = sizes.withColumn(
         "_off", F.coalesce(F.sum("_size").over(Window.orderBy("_part").rowsBetween(Window.unboundedPreceding, -1)),

@@ -14,6 +14,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from tessera.session import materialize
+
 
 def sessionize(events: DataFrame, key: str = "session_id", ts: str = "t", gap_seconds: float = 10,
                partitions: int | None = None) -> DataFrame:
@@ -26,8 +28,10 @@ def sessionize(events: DataFrame, key: str = "session_id", ts: str = "t", gap_se
     prev = F.lag("_us").over(w)
     flagged = ranged.withColumn("_new", F.when(prev.isNull() | (F.col("_us") - prev > gap_us), 1).otherwise(0))
     local = flagged.withColumn("_local", F.sum("_new").over(w.rowsBetween(Window.unboundedPreceding, 0)))
-    pieces = local.groupBy("_k", "_p", "_local").agg(
-        F.min("_us").alias("_s"), F.max("_us").alias("_e"), F.count(F.lit(1)).alias("_n"))
+    # Pieces feed both the chunk table and the numbering: materialize them once
+    # so both see the same split of the range partitioning.
+    pieces = materialize(local.groupBy("_k", "_p", "_local").agg(
+        F.min("_us").alias("_s"), F.max("_us").alias("_e"), F.count(F.lit(1)).alias("_n")))
     chunks = pieces.groupBy("_k", "_p").agg(
         F.min("_s").alias("_first"), F.max("_e").alias("_last"), F.max("_local").alias("_starts"))
     cw = Window.partitionBy("_k").orderBy("_p")

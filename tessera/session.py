@@ -71,3 +71,13 @@ def run_dir(spark: SparkSession, name: str) -> str:
     if "://" not in path or path.startswith("file:"):
         os.makedirs(path.replace("file:", "", 1), exist_ok=True)
     return path
+
+
+def materialize(df):
+    """Computes ``df`` once into the shared checkpoint folder and returns a
+    DataFrame reading it: every consumer then sees the same rows in the same
+    partitions (a range partitioning samples its input, so two evaluations
+    could otherwise split differently), and lineage is cut, so a lost
+    executor does not recompute the inputs."""
+    shared_dir(df.sparkSession)
+    return df.checkpoint(eager=True)
