@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from tessera.operators import clickstream as C
 from tessera.plans.common import business_day
 from tessera.plans.loads import load_order_lines_day, load_page_labels, web_events_day
+from tessera.session import materialize
 from tessera.sources import messages as M
 
 UNIFIED_COLUMNS = ["msg_id", "source", "webid", "type", "labelname", "member_id", "session_id", "ip",
@@ -38,22 +39,28 @@ def unified_events(spark: SparkSession, root: str, day: str | None = None,
     return web.unionByName(mob).select(*UNIFIED_COLUMNS)
 
 
-def label_clicks(spark: SparkSession, root: str, day: str | None = None) -> DataFrame:
-    """Web clicks of D per page and mapped label."""
+def label_clicks(spark: SparkSession, root: str, day: str | None = None,
+                 events: DataFrame | None = None) -> DataFrame:
+    """Web clicks of D per page and mapped label (``events``: D's unified events, if already built)."""
     day = business_day(spark, root, M.MESSAGES, day)
-    return C.label_clicks(unified_events(spark, root, day), load_page_labels(spark, root))
+    ev = events if events is not None else unified_events(spark, root, day)
+    return C.label_clicks(ev, load_page_labels(spark, root))
 
 
-def page_dwell(spark: SparkSession, root: str, day: str | None = None) -> DataFrame:
+def page_dwell(spark: SparkSession, root: str, day: str | None = None,
+               events: DataFrame | None = None) -> DataFrame:
     """Dwell of D's unlabelled web leave events per mapped page, under the map's label."""
     day = business_day(spark, root, M.MESSAGES, day)
-    return C.page_dwell(unified_events(spark, root, day), load_page_labels(spark, root))
+    ev = events if events is not None else unified_events(spark, root, day)
+    return C.page_dwell(ev, load_page_labels(spark, root))
 
 
-def mobile_clicks(spark: SparkSession, root: str, day: str | None = None) -> DataFrame:
+def mobile_clicks(spark: SparkSession, root: str, day: str | None = None,
+                  events: DataFrame | None = None) -> DataFrame:
     """Mobile clicks of D per data-package label."""
     day = business_day(spark, root, M.MESSAGES, day)
-    return C.mobile_clicks(unified_events(spark, root, day), load_page_labels(spark, root))
+    ev = events if events is not None else unified_events(spark, root, day)
+    return C.mobile_clicks(ev, load_page_labels(spark, root))
 
 
 def package_order_sales(spark: SparkSession, root: str, day: str | None = None) -> DataFrame:
@@ -62,12 +69,16 @@ def package_order_sales(spark: SparkSession, root: str, day: str | None = None)
     return C.package_order_sales(load_order_lines_day(spark, root, day), load_page_labels(spark, root))
 
 
-def package_conversion_report(spark: SparkSession, root: str, day: str | None = None) -> DataFrame:
+def package_conversion_report(spark: SparkSession, root: str, day: str | None = None,
+                              events: DataFrame | None = None) -> DataFrame:
     """Every data-package label with D's web and mobile clicks, dwell, paid
-    orders and revenue (0 when absent)."""
+    orders and revenue (0 when absent). The day's unified events feed three
+    metrics; unless given, they are built once and materialized, so the
+    message log is parsed once."""
     day = business_day(spark, root, M.MESSAGES, day)
     labels = load_page_labels(spark, root)
-    events = unified_events(spark, root, day)
+    if events is None:
+        events = materialize(unified_events(spark, root, day))
     names = labels.select("labelname").distinct()
     web = C.label_clicks(events, labels).groupBy("labelname").agg(F.sum("clicks").alias("web_clicks"))
     mob = C.mobile_clicks(events, labels).withColumnRenamed("clicks", "mobile_clicks")

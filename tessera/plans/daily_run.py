@@ -33,6 +33,7 @@ class _Run:
     def __init__(self, spark: SparkSession, root: str, day: str, location: str, database: str):
         self.spark, self.root, self.day, self.location, self.db = spark, root, day, location, database
         self.tables: list[str] = []
+        self.parts: dict[str, list[str]] = {}
 
     def name(self, table: str) -> str:
         return f"{self.db}.{table}"
@@ -41,8 +42,15 @@ class _Run:
         name = self.name(table)
         K.ensure_table(df, name, f"{self.location}/{table}", parts)
         self.tables.append(table)
+        self.parts[table] = parts
         return name
 
+    def read(self, table: str, keep: tuple[str, ...] | list[str] = ()) -> DataFrame:
+        """Day D's rows of a table written earlier in this run, without its
+        partition columns (except ``keep``), so later steps consume earlier outputs."""
+        df = self.spark.table(self.name(table)).where(F.col("etl_dt") == self.day)
+        return df.drop(*[c for c in self.parts.get(table, []) if c not in keep and c != "etl_dt"])
+
     def partition(self, table: str, df: DataFrame, extra: dict | None = None) -> None:
         """Replace partition D (and the ``extra`` sub-partition) of ``table``."""
         df = _with_day(df, self.day)
@@ -112,7 +120,8 @@ def daily_warehouse_run(spark: SparkSession, root: str, day: str | None = None,
         lambda: r.partition("material_dimension", masterdata.material_dimension(spark, root, day)),
         # marts
         lambda: r.partition("quote_outliers", prices.quote_outliers(spark, root, day)),
-        lambda: r.partition("quotes_without_outliers", prices.quotes_without_outliers(spark, root, day)),
+        lambda: r.partition("quotes_without_outliers",
+                            prices.quotes_without_outliers(spark, root, day, r.read("quote_outliers"))),
         lambda: r.partition("price_bands", prices.price_bands(spark, root, day)),
         lambda: r.partition("price_histogram", prices.price_histogram(spark, root, day)),
         lambda: r.partition("category_unit_range", prices.category_unit_range(spark, root, day)),
@@ -120,18 +129,21 @@ def daily_warehouse_run(spark: SparkSession, root: str, day: str | None = None,
         lambda: r.partition("search_detail", search.search_detail(spark, root, day)),
         lambda: r.partition("search_trailing_counts", search.search_trailing_counts(spark, root, day)),
         lambda: r.partition("unified_events", clickstream.unified_events(spark, root, day)),
-        lambda: r.partition("package_report", clickstream.package_conversion_report(spark, root, day)),
+        lambda: r.partition("package_report",
+                            clickstream.package_conversion_report(spark, root, day, r.read("unified_events"))),
         # quality
-        lambda: r.partition("ledger", quality.supplier_rule_violations(spark, root, day).drop("table_name"),
-                            {"table_name": "supplier"}),
-        lambda: r.partition("ledger", quality.product_rule_violations(spark, root, day).drop("table_name"),
-                            {"table_name": "product"}),
-        lambda: r.partition("ledger", quality.price_rule_violations(spark, root, day).drop("table_name"),
-                            {"table_name": "price"}),
-        lambda: r.partition("ledger", quality.contact_ledger(spark, root, day).drop("table_name"),
-                            {"table_name": "contact"}),
-        lambda: r.partition("failing_suppliers", quality.failing_supplier_rows(spark, root, day)),
-        lambda: r.partition("violation_summary", quality.violation_summary(spark, root, day)),
+        lambda: r.partition("ledger", quality.supplier_rule_violations(
+            spark, root, day, r.read("supplier_master")).drop("table_name"), {"table_name": "supplier"}),
+        lambda: r.partition("ledger", quality.product_rule_violations(
+            spark, root, day, r.read("product_master")).drop("table_name"), {"table_name": "product"}),
+        lambda: r.partition("ledger", quality.price_rule_violations(
+            spark, root, day, r.read("market_price_fact")).drop("table_name"), {"table_name": "price"}),
+        lambda: r.partition("ledger", quality.contact_ledger(
+            spark, root, day, r.read("person_contacts")).drop("table_name"), {"table_name": "contact"}),
+        lambda: r.partition("failing_suppliers", quality.failing_supplier_rows(
+            spark, root, day, r.read("supplier_master"))),
+        lambda: r.partition("violation_summary", quality.violation_summary(
+            spark, root, day, r.read("ledger", keep=["table_name"]))),
     ]
     for step in steps:
         step()

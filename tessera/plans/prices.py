@@ -29,10 +29,13 @@ def quote_outliers(spark: SparkSession, root: str, day: str | None = None) -> Da
         "etl_dt")
 
 
-def quotes_without_outliers(spark: SparkSession, root: str, day: str | None = None) -> DataFrame:
-    """Day D's quote snapshot without any quote whose material code was flagged."""
+def quotes_without_outliers(spark: SparkSession, root: str, day: str | None = None,
+                            flagged: DataFrame | None = None) -> DataFrame:
+    """Day D's quote snapshot without any quote whose material code was
+    flagged (``flagged``: D's outliers, if already written)."""
     day = business_day(spark, root, QUOTES, day)
-    return P.remove_flagged(read_day(spark, root, QUOTES, day), quote_outliers(spark, root, day), "code")
+    flagged = flagged if flagged is not None else quote_outliers(spark, root, day)
+    return P.remove_flagged(read_day(spark, root, QUOTES, day), flagged, "code")
 
 
 def _active_day(spark, root, day):

@@ -13,29 +13,37 @@ from tessera.plans.common import business_day
 SHOPS = "shop_changes"
 
 
-def supplier_rule_violations(spark: SparkSession, root: str, day: str | None = None) -> DataFrame:
-    """Ledger rows for suppliers without legal representative, status or resolved city."""
+def supplier_rule_violations(spark: SparkSession, root: str, day: str | None = None,
+                             master: DataFrame | None = None) -> DataFrame:
+    """Ledger rows for suppliers without legal representative, status or
+    resolved city (``master``: D's supplier master, if already built)."""
     day = business_day(spark, root, SHOPS, day)
-    return Q.violations(MD.supplier_master(spark, root, day), Q.supplier_rules(), "id", "supplier", day)
+    master = master if master is not None else MD.supplier_master(spark, root, day)
+    return Q.violations(master, Q.supplier_rules(), "id", "supplier", day)
 
 
-def failing_supplier_rows(spark: SparkSession, root: str, day: str | None = None) -> DataFrame:
+def failing_supplier_rows(spark: SparkSession, root: str, day: str | None = None,
+                          master: DataFrame | None = None) -> DataFrame:
     """Whole supplier master rows that break at least one supplier rule."""
     day = business_day(spark, root, SHOPS, day)
-    return Q.failing_rows(MD.supplier_master(spark, root, day), Q.supplier_rules())
+    master = master if master is not None else MD.supplier_master(spark, root, day)
+    return Q.failing_rows(master, Q.supplier_rules())
 
 
-def product_rule_violations(spark: SparkSession, root: str, day: str | None = None) -> DataFrame:
+def product_rule_violations(spark: SparkSession, root: str, day: str | None = None,
+                            products: DataFrame | None = None) -> DataFrame:
     """Ledger rows for active products without a material code (E0005)."""
     day = business_day(spark, root, "material_quotes", day)
-    products = MD.product_master(spark, root, day).select("id", "code").distinct()
+    products = products if products is not None else MD.product_master(spark, root, day)
+    products = products.select("id", "code").distinct()
     return Q.violations(products, {"E0005": is_blank("code")}, "id", "product", day).distinct()
 
 
-def price_rule_violations(spark: SparkSession, root: str, day: str | None = None) -> DataFrame:
+def price_rule_violations(spark: SparkSession, root: str, day: str | None = None,
+                          facts: DataFrame | None = None) -> DataFrame:
     """Ledger rows for market prices whose city was not resolved to an area code (E0004)."""
     day = business_day(spark, root, "material_quotes", day)
-    facts = MD.market_price_fact(spark, root, day).select("id", "area_cd")
+    facts = (facts if facts is not None else MD.market_price_fact(spark, root, day)).select("id", "area_cd")
     return Q.violations(facts, {"E0004": Q.unresolved_code("area_cd")}, "id", "price", day).distinct()
 
 
@@ -51,25 +59,30 @@ def _contact_rules():
     }
 
 
-def contact_rule_violations(spark: SparkSession, root: str, day: str | None = None) -> DataFrame:
+def contact_rule_violations(spark: SparkSession, root: str, day: str | None = None,
+                            contacts: DataFrame | None = None) -> DataFrame:
     """Contact persons' mobile, phone, QQ and mail values that break their format rule."""
     day = business_day(spark, root, SHOPS, day)
-    contacts = MD.person_contacts(spark, root, day)
+    contacts = contacts if contacts is not None else MD.person_contacts(spark, root, day)
     return (contacts.select("supplier_id", "channel_cd", "contact_value",
                             F.explode(Q.broken_codes(_contact_rules())).alias("error_id"))
             .withColumn("etl_dt", F.lit(day)))
 
 
-def contact_ledger(spark: SparkSession, root: str, day: str) -> DataFrame:
+def contact_ledger(spark: SparkSession, root: str, day: str, contacts: DataFrame | None = None) -> DataFrame:
     """Contact violations in the shared ledger shape."""
-    return contact_rule_violations(spark, root, day).select(
+    return contact_rule_violations(spark, root, day, contacts).select(
         F.lit("contact").alias("table_name"), F.lit("supplier_id").alias("pk_name"),
         F.col("supplier_id").cast("string").alias("pk_value"), "error_id", "etl_dt")
 
 
-def violation_summary(spark: SparkSession, root: str, day: str | None = None) -> DataFrame:
-    """Violations per checked table and error code on D."""
+def violation_summary(spark: SparkSession, root: str, day: str | None = None,
+                      ledger: DataFrame | None = None) -> DataFrame:
+    """Violations per checked table and error code on D (``ledger``: D's
+    shared ledger, if already written)."""
     day = business_day(spark, root, SHOPS, day)
+    if ledger is not None:
+        return Q.violation_summary(ledger, day).select("table_name", "error_id", "violations", "etl_dt")
     ledger = (supplier_rule_violations(spark, root, day)
               .unionByName(product_rule_violations(spark, root, day))
               .unionByName(price_rule_violations(spark, root, day))
