@@ -59,19 +59,18 @@ def risk_events(change_rows: DataFrame) -> DataFrame:
 
 def column_audit(lines: DataFrame) -> DataFrame:
     """One row per message column: before and after values and whether an
-    update changed it; a schema change is one row carrying its statement."""
+    update changed it; a schema change is one row carrying its statement.
+    One pass: a schema change explodes to a single empty element, so both
+    kinds of rows come out of the same parse."""
     msgs = parse_credit(lines)
-    ddl = F.lower(F.col("_m.isDdl")) == "true"
-    base = ["msg_id", F.col("_m.type").alias("type"), F.col("_m.database").alias("database"),
-            F.col("_m.table").alias("table_name")]
-    ddl_rows = msgs.where(ddl).select(
-        "msg_id", F.lit(None).cast("int").alias("pos"), *base[1:], F.lit(None).cast("string").alias("column_name"),
-        F.lit(None).cast("string").alias("before_value"), F.lit(None).cast("string").alias("after_value"),
-        F.lit(None).cast("boolean").alias("changed"), F.col("_m.sql").alias("sql"))
-    rows = (msgs.where(~ddl | F.col("_m.isDdl").isNull())
-            .select(*base, F.col("_m.old").alias("_old"), F.posexplode("_m.data").alias("pos", "_d"))
-            .select("msg_id", "type", "database", "table_name", F.col("pos").cast("int").alias("pos"),
-                    F.get(F.col("_old"), F.col("pos")).alias("_o"), F.explode("_d").alias("column_name", "_v")))
+    ddl = F.coalesce(F.lower(F.col("_m.isDdl")) == "true", F.lit(False))
+    rows = (msgs.select("msg_id", ddl.alias("_ddl"), F.col("_m.type").alias("type"),
+                        F.col("_m.database").alias("database"), F.col("_m.table").alias("table_name"),
+                        F.col("_m.sql").alias("_sql"), F.col("_m.old").alias("_old"),
+                        F.posexplode_outer(F.when(~ddl, F.col("_m.data"))).alias("pos", "_d"))
+            .select("*", F.get(F.col("_old"), F.col("pos")).alias("_o"),
+                    F.explode_outer("_d").alias("column_name", "_v"))
+            .where(F.col("_ddl") | F.col("column_name").isNotNull()))
     t = F.col("type")
     has_old = F.coalesce(F.map_contains_key(F.col("_o"), F.col("column_name")), F.lit(False))
     old_v = F.try_element_at(F.col("_o"), F.col("column_name"))
@@ -79,9 +78,11 @@ def column_audit(lines: DataFrame) -> DataFrame:
               .when(t == "UPDATE", F.when(has_old, old_v).otherwise(F.col("_v"))))
     after = F.when(t != "DELETE", F.col("_v"))
     changed = F.when(t == "UPDATE", has_old)
-    return rows.select("msg_id", "pos", "type", "database", "table_name", "column_name",
-                       before.alias("before_value"), after.alias("after_value"), changed.alias("changed"),
-                       F.lit(None).cast("string").alias("sql")).unionByName(ddl_rows)
+    d = F.col("_ddl")
+    return rows.select(
+        "msg_id", F.when(~d, F.col("pos")).cast("int").alias("pos"), "type", "database", "table_name",
+        "column_name", F.when(~d, before).alias("before_value"), F.when(~d, after).alias("after_value"),
+        F.when(~d, changed).alias("changed"), F.when(d, F.col("_sql")).alias("sql"))
 
 
 def batch_summary(lines: DataFrame) -> DataFrame:
