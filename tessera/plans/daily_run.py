@@ -16,8 +16,9 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tessera.plans import clickstream, exports, loads, masterdata, prices, quality, search
+from tessera.operators import history
 from tessera.plans.common import business_day
-from tessera.session import run_dir
+from tessera.session import materialize, run_dir
 from tessera.sinks import catalog as K
 from tessera.sinks.stores import write_by_value, write_cells, write_documents
 from tessera.sources.tables import shift_day
@@ -78,6 +79,20 @@ class _Run:
         K.write_version(df, self.name(table), f"{self.location}/{table}")
         self.tables.append(table)
 
+    def history(self, table: str, full: Callable[[], DataFrame], delta: Callable[[], DataFrame],
+                keys: list[str]) -> None:
+        """Merges day D's delta into the current history version and switches
+        to the result; the first run builds the history from all deltas up to
+        D. A day older than the newest merged day is rejected."""
+        name = self.name(table)
+        if not self.spark.catalog.tableExists(name):
+            self.version(table, full())
+            return
+        current = self.spark.table(name)
+        history.check_merge_day(current, self.day)
+        merged = history.scd2_merge(current, delta(), keys, self.day)
+        self.version(table, materialize(merged))
+
 
 def daily_warehouse_run(spark: SparkSession, root: str, day: str | None = None, location: str | None = None,
                         database: str | None = None, mask_rate: str = exports.DEFAULT_MASK_RATE) -> DataFrame:
@@ -105,8 +120,10 @@ def daily_warehouse_run(spark: SparkSession, root: str, day: str | None = None,
         lambda: r.partition("steel_feed", loads.clean_steel_feed_day(spark, root, day)),
         lambda: r.partition("shop_delta", loads.incremental_shop_extract(spark, root, day)),
         # histories
-        lambda: r.version("shop_history", masterdata.shop_history_merge(spark, root, day)),
-        lambda: r.version("registry_history", masterdata.registry_history_merge(spark, root, day)),
+        lambda: r.history("shop_history", lambda: masterdata.shop_history_merge(spark, root, day),
+                          lambda: masterdata.shop_delta(spark, root, day), ["id"]),
+        lambda: r.history("registry_history", lambda: masterdata.registry_history_merge(spark, root, day),
+                          lambda: masterdata.registry_delta(spark, root, day), ["search_name"]),
         # conformed master data
         lambda: r.partition("registry_companies", masterdata.registry_companies(spark, root, day).drop("etl_dt")),
         lambda: r.partition("area_snapshot", masterdata.area_snapshot(spark, root, day)),

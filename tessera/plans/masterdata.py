@@ -33,6 +33,17 @@ def shop_history_merge(spark: SparkSession, root: str, day: str | None = None) -
     return hist.select(*SHOP_COLUMNS, "start_dt", "end_dt")
 
 
+def shop_delta(spark: SparkSession, root: str, day: str) -> DataFrame:
+    """The supplier delta of load day D (one row per supplier; repeats are copies)."""
+    return read_day(spark, root, SHOPS, day).dropDuplicates(["id"]).select(*SHOP_COLUMNS)
+
+
+def registry_delta(spark: SparkSession, root: str, day: str) -> DataFrame:
+    """The registry delta of load day D: per searched name, the lookup with the highest id."""
+    rows = read_day(spark, root, REGISTRY, day).select(*REGISTRY_COLUMNS)
+    return H.latest_per_key(rows, ["search_name"], "id")
+
+
 def latest_shops(spark: SparkSession, root: str, day: str) -> DataFrame:
     """Per supplier, the delta row of its newest load day up to D."""
     return H.latest_per_key(read_until(spark, root, SHOPS, day), ["id"], "etl_dt")
