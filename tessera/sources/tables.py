@@ -38,8 +38,26 @@ def read_until(spark: SparkSession, root: str, name: str, day: str, column: str
     return load(spark, root, name, columns).where(F.col(column) <= F.lit(day))
 
 
+def _partition_values(spark: SparkSession, path: str, column: str) -> list[str]:
+    """Values of ``column`` from ``column=value`` folder names directly below
+    ``path`` (a listing of folder names only; no data file is opened)."""
+    jvm = spark.sparkContext._jvm
+    p = jvm.org.apache.hadoop.fs.Path(path)
+    fs = p.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+    if not fs.exists(p) or not fs.getFileStatus(p).isDirectory():
+        return []
+    prefix = f"{column}="
+    return [st.getPath().getName()[len(prefix):] for st in fs.listStatus(p)
+            if st.isDirectory() and st.getPath().getName().startswith(prefix)]
+
+
 def latest_load_day(spark: SparkSession, root: str, name: str, column: str = "etl_dt") -> str:
-    """The newest load day of a table: the default business day of a job."""
+    """The newest load day of a table: the default business day of a job.
+    A table partitioned by day answers from its folder names; otherwise the
+    column is aggregated."""
+    days = _partition_values(spark, table_path(root, name), column)
+    if days:
+        return max(days)
     value = load(spark, root, name, [column]).agg(F.max(column)).first()[0]
     if value is None:
         raise ValueError(f"{name} has no load day")

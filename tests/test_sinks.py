@@ -140,3 +140,13 @@ def test_keyed_operators(spark):
                 {"price": ("p", "decimal(14,4)"), "name": ("n", "string"), "rate": (None, "decimal(6,4)")},
                 constants={"currency_cd": "CNY"}, audit_user="sys")
     assert c.columns == ["price", "name", "rate", "currency_cd", "create_user"]
+
+
+def test_latest_day_from_partition_folders(spark, place):
+    from tessera.sources.tables import latest_load_day
+
+    df = spark.createDataFrame([(1, "2019-12-30"), (2, "2019-12-31")], "v int, etl_dt string")
+    df.write.partitionBy("etl_dt").parquet(f"{place}/events.parquet")
+    assert latest_load_day(spark, place, "events") == "2019-12-31"
+    df.write.parquet(f"{place}/flat.parquet")
+    assert latest_load_day(spark, place, "flat") == "2019-12-31"
