@@ -9,8 +9,10 @@ are below ``location``.
 
 from __future__ import annotations
 
+import threading
 import uuid
 from collections.abc import Callable
+from concurrent.futures import ThreadPoolExecutor
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -35,15 +37,17 @@ class _Run:
         self.spark, self.root, self.day, self.location, self.db = spark, root, day, location, database
         self.tables: list[str] = []
         self.parts: dict[str, list[str]] = {}
+        self._lock = threading.Lock()
 
     def name(self, table: str) -> str:
         return f"{self.db}.{table}"
 
     def _ensure(self, df: DataFrame, table: str, parts: list[str]) -> str:
         name = self.name(table)
-        K.ensure_table(df, name, f"{self.location}/{table}", parts)
-        self.tables.append(table)
-        self.parts[table] = parts
+        with self._lock:
+            K.ensure_table(df, name, f"{self.location}/{table}", parts)
+            self.tables.append(table)
+            self.parts[table] = parts
         return name
 
     def read(self, table: str, keep: tuple[str, ...] | list[str] = ()) -> DataFrame:
@@ -77,7 +81,8 @@ class _Run:
 
     def version(self, table: str, df: DataFrame) -> None:
         K.write_version(df, self.name(table), f"{self.location}/{table}")
-        self.tables.append(table)
+        with self._lock:
+            self.tables.append(table)
 
     def history(self, table: str, full: Callable[[], DataFrame], delta: Callable[[], DataFrame],
                 keys: list[str]) -> None:
@@ -94,6 +99,19 @@ class _Run:
         self.version(table, materialize(merged))
 
 
+def _run_chain(chain: list[Callable[[], None]]) -> None:
+    for step in chain:
+        step()
+
+
+def _run_concurrently(chains: list[list[Callable[[], None]]], workers: int = 4) -> None:
+    """Runs independent chains of steps from several driver threads; the
+    first failure is raised after all started chains finish."""
+    with ThreadPoolExecutor(max_workers=workers) as pool:
+        for future in [pool.submit(_run_chain, c) for c in chains]:
+            future.result()
+
+
 def daily_warehouse_run(spark: SparkSession, root: str, day: str | None = None, location: str | None = None,
                         database: str | None = None, mask_rate: str = exports.DEFAULT_MASK_RATE) -> DataFrame:
     """Runs every daily job for D and returns (table, rows) for each written
@@ -104,66 +122,75 @@ def daily_warehouse_run(spark: SparkSession, root: str, day: str | None = None,
     database = database or f"tessera_{uuid.uuid4().hex[:8]}"
     spark.sql(f"CREATE DATABASE IF NOT EXISTS {database} LOCATION '{location}/_db'")
     r = _Run(spark, root, day, location, database)
-    steps: list[Callable[[], None]] = [
-        # raw loads and snapshots
-        lambda: r.whole("page_labels", loads.load_page_labels(spark, root)),
-        lambda: r.snapshot("quote_snapshot", loads.load_quote_snapshot(spark, root, day)),
-        lambda: r.snapshot("official_prices", loads.load_official_prices_snapshot(spark, root, day)),
-        lambda: r.snapshot("official_price_ext", loads.load_official_extension_snapshot(spark, root, day)),
-        lambda: r.partition("search_log", loads.load_search_day(spark, root, day)),
-        lambda: r.partition("orders", loads.load_orders_day(spark, root, day)),
-        lambda: r.partition("order_lines", loads.load_order_lines_day(spark, root, day)),
-        lambda: r.partition("web_events", loads.load_web_events_day(spark, root, day)),
-        lambda: r.partition("web_event_quarantine", loads.web_events_day(spark, root, day)[1]),
-        lambda: r.partition("mobile_events", loads.load_mobile_events_day(spark, root, day)),
-        lambda: r.partition("mobile_event_quarantine", loads.mobile_events_day(spark, root, day)[1]),
-        lambda: r.partition("steel_feed", loads.clean_steel_feed_day(spark, root, day)),
-        lambda: r.partition("shop_delta", loads.incremental_shop_extract(spark, root, day)),
-        # histories
-        lambda: r.history("shop_history", lambda: masterdata.shop_history_merge(spark, root, day),
-                          lambda: masterdata.shop_delta(spark, root, day), ["id"]),
-        lambda: r.history("registry_history", lambda: masterdata.registry_history_merge(spark, root, day),
-                          lambda: masterdata.registry_delta(spark, root, day), ["search_name"]),
-        # conformed master data
-        lambda: r.partition("registry_companies", masterdata.registry_companies(spark, root, day).drop("etl_dt")),
-        lambda: r.partition("area_snapshot", masterdata.area_snapshot(spark, root, day)),
-        lambda: r.partition("supplier_master", masterdata.supplier_master(spark, root, day)),
-        lambda: r.partition("person_contacts", masterdata.person_contacts(spark, root, day)),
-        lambda: r.partition("company_contacts", masterdata.company_contacts(spark, root, day)),
-        lambda: r.partition("product_master", masterdata.product_master(spark, root, day)),
-        lambda: r.partition("product_attributes", masterdata.product_attributes(spark, root, day)),
-        lambda: r.partition("market_price_fact", masterdata.market_price_fact(spark, root, day)),
-        lambda: r.slices("official_price_fact", masterdata.official_price_fact(spark, root, day), ["region"]),
-        lambda: r.partition("material_dimension", masterdata.material_dimension(spark, root, day)),
-        # marts
-        lambda: r.partition("quote_outliers", prices.quote_outliers(spark, root, day)),
-        lambda: r.partition("quotes_without_outliers",
-                            prices.quotes_without_outliers(spark, root, day, r.read("quote_outliers"))),
-        lambda: r.partition("price_bands", prices.price_bands(spark, root, day)),
-        lambda: r.partition("price_histogram", prices.price_histogram(spark, root, day)),
-        lambda: r.partition("category_unit_range", prices.category_unit_range(spark, root, day)),
-        lambda: r.partition("steel_price_change", prices.steel_price_change(spark, root, day)),
-        lambda: r.partition("search_detail", search.search_detail(spark, root, day)),
-        lambda: r.partition("search_trailing_counts", search.search_trailing_counts(spark, root, day)),
-        lambda: r.partition("unified_events", clickstream.unified_events(spark, root, day)),
-        lambda: r.partition("package_report",
-                            clickstream.package_conversion_report(spark, root, day, r.read("unified_events"))),
-        # quality
-        lambda: r.partition("ledger", quality.supplier_rule_violations(
-            spark, root, day, r.read("supplier_master")).drop("table_name"), {"table_name": "supplier"}),
-        lambda: r.partition("ledger", quality.product_rule_violations(
-            spark, root, day, r.read("product_master")).drop("table_name"), {"table_name": "product"}),
-        lambda: r.partition("ledger", quality.price_rule_violations(
-            spark, root, day, r.read("market_price_fact")).drop("table_name"), {"table_name": "price"}),
-        lambda: r.partition("ledger", quality.contact_ledger(
-            spark, root, day, r.read("person_contacts")).drop("table_name"), {"table_name": "contact"}),
-        lambda: r.partition("failing_suppliers", quality.failing_supplier_rows(
-            spark, root, day, r.read("supplier_master"))),
-        lambda: r.partition("violation_summary", quality.violation_summary(
-            spark, root, day, r.read("ledger", keep=["table_name"]))),
+    # Layers run in dependency order; inside a layer, each inner list is a
+    # chain of dependent steps, and the chains run concurrently as separate
+    # Spark jobs, so small steps do not leave the cluster idle.
+    layers: list[list[list[Callable[[], None]]]] = [
+        [  # raw loads and snapshots
+            [lambda: r.whole("page_labels", loads.load_page_labels(spark, root))],
+            [lambda: r.snapshot("quote_snapshot", loads.load_quote_snapshot(spark, root, day))],
+            [lambda: r.snapshot("official_prices", loads.load_official_prices_snapshot(spark, root, day)),
+             lambda: r.snapshot("official_price_ext", loads.load_official_extension_snapshot(spark, root, day))],
+            [lambda: r.partition("search_log", loads.load_search_day(spark, root, day))],
+            [lambda: r.partition("orders", loads.load_orders_day(spark, root, day)),
+             lambda: r.partition("order_lines", loads.load_order_lines_day(spark, root, day))],
+            [lambda: r.partition("web_events", loads.load_web_events_day(spark, root, day)),
+             lambda: r.partition("web_event_quarantine", loads.web_events_day(spark, root, day)[1])],
+            [lambda: r.partition("mobile_events", loads.load_mobile_events_day(spark, root, day)),
+             lambda: r.partition("mobile_event_quarantine", loads.mobile_events_day(spark, root, day)[1])],
+            [lambda: r.partition("steel_feed", loads.clean_steel_feed_day(spark, root, day))],
+            [lambda: r.partition("shop_delta", loads.incremental_shop_extract(spark, root, day))],
+        ],
+        [  # histories
+            [lambda: r.history("shop_history", lambda: masterdata.shop_history_merge(spark, root, day),
+                               lambda: masterdata.shop_delta(spark, root, day), ["id"])],
+            [lambda: r.history("registry_history", lambda: masterdata.registry_history_merge(spark, root, day),
+                               lambda: masterdata.registry_delta(spark, root, day), ["search_name"])],
+        ],
+        [  # conformed master data
+            [lambda: r.partition("registry_companies",
+                                 masterdata.registry_companies(spark, root, day).drop("etl_dt"))],
+            [lambda: r.partition("area_snapshot", masterdata.area_snapshot(spark, root, day))],
+            [lambda: r.partition("supplier_master", masterdata.supplier_master(spark, root, day))],
+            [lambda: r.partition("person_contacts", masterdata.person_contacts(spark, root, day)),
+             lambda: r.partition("company_contacts", masterdata.company_contacts(spark, root, day))],
+            [lambda: r.partition("product_master", masterdata.product_master(spark, root, day)),
+             lambda: r.partition("product_attributes", masterdata.product_attributes(spark, root, day))],
+            [lambda: r.partition("market_price_fact", masterdata.market_price_fact(spark, root, day))],
+            [lambda: r.slices("official_price_fact", masterdata.official_price_fact(spark, root, day), ["region"])],
+            [lambda: r.partition("material_dimension", masterdata.material_dimension(spark, root, day))],
+        ],
+        [  # marts
+            [lambda: r.partition("quote_outliers", prices.quote_outliers(spark, root, day)),
+             lambda: r.partition("quotes_without_outliers",
+                                 prices.quotes_without_outliers(spark, root, day, r.read("quote_outliers")))],
+            [lambda: r.partition("price_bands", prices.price_bands(spark, root, day)),
+             lambda: r.partition("price_histogram", prices.price_histogram(spark, root, day))],
+            [lambda: r.partition("category_unit_range", prices.category_unit_range(spark, root, day))],
+            [lambda: r.partition("steel_price_change", prices.steel_price_change(spark, root, day))],
+            [lambda: r.partition("search_detail", search.search_detail(spark, root, day)),
+             lambda: r.partition("search_trailing_counts", search.search_trailing_counts(spark, root, day))],
+            [lambda: r.partition("unified_events", clickstream.unified_events(spark, root, day)),
+             lambda: r.partition("package_report",
+                                 clickstream.package_conversion_report(spark, root, day, r.read("unified_events")))],
+        ],
+        [  # quality: the shared ledger is written slice by slice, then summarised
+            [lambda: r.partition("ledger", quality.supplier_rule_violations(
+                spark, root, day, r.read("supplier_master")).drop("table_name"), {"table_name": "supplier"}),
+             lambda: r.partition("ledger", quality.product_rule_violations(
+                 spark, root, day, r.read("product_master")).drop("table_name"), {"table_name": "product"}),
+             lambda: r.partition("ledger", quality.price_rule_violations(
+                 spark, root, day, r.read("market_price_fact")).drop("table_name"), {"table_name": "price"}),
+             lambda: r.partition("ledger", quality.contact_ledger(
+                 spark, root, day, r.read("person_contacts")).drop("table_name"), {"table_name": "contact"}),
+             lambda: r.partition("violation_summary", quality.violation_summary(
+                 spark, root, day, r.read("ledger", keep=["table_name"])))],
+            [lambda: r.partition("failing_suppliers", quality.failing_supplier_rows(
+                spark, root, day, r.read("supplier_master")))],
+        ],
     ]
-    for step in steps:
-        step()
+    for layer in layers:
+        _run_concurrently(layer)
     # exports to stores outside the catalog
     write_cells(exports.quote_cells_export(spark, root, day), f"{location}/exports/quote_cells")
     write_documents(masterdata.supplier_search_documents(spark, root, day), f"{location}/exports/supplier_index")
