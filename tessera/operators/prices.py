@@ -134,13 +134,14 @@ def remove_flagged(df: DataFrame, flagged: DataFrame, key: str = "code") -> Data
 def price_bands(df: DataFrame, keys: list[str] = PRODUCT_KEY, price: str = "pricem",
                 z: tuple[float, float, float] = BAND_Z, digits: int = 4) -> DataFrame:
     """Min, max, mean, sample deviation and variance, row count, the three
-    ``mean -/+ z*sd`` bands and the gaps between neighbouring bands."""
+    ``mean -/+ z*sd`` bands and the gaps between neighbouring bands. The mean
+    is the exact decimal average, so rounding it is exact too."""
     p = F.col(price)
     agg = df.groupBy(*keys).agg(
         F.min(p).alias("min_price"), F.max(p).alias("max_price"),
-        F.avg(p.cast("double")).alias("_mean"), F.stddev_samp(p.cast("double")).alias("_sd"),
+        F.avg(p).alias("_mean_exact"), F.stddev_samp(p.cast("double")).alias("_sd"),
         F.var_samp(p.cast("double")).alias("_var"), F.count(F.lit(1)).alias("cnt"))
-    mean, sd = F.col("_mean"), F.col("_sd")
+    mean, sd = F.col("_mean_exact").cast("double"), F.col("_sd")
     lo = [mean - F.lit(zk) * sd for zk in z]
     hi = [mean + F.lit(zk) * sd for zk in z]
 
@@ -148,7 +149,8 @@ def price_bands(df: DataFrame, keys: list[str] = PRODUCT_KEY, price: str = "pric
         return F.round(c, digits)
 
     return agg.select(
-        *keys, "min_price", "max_price", r(mean).alias("mean"), r(sd).alias("sd"), r(F.col("_var")).alias("var"),
+        *keys, "min_price", "max_price", F.round(F.col("_mean_exact"), digits).cast("double").alias("mean"),
+        r(sd).alias("sd"), r(F.col("_var")).alias("var"),
         "cnt",
         r(lo[0]).alias("lo1"), r(hi[0]).alias("hi1"), r(lo[1]).alias("lo2"), r(hi[1]).alias("hi2"),
         r(lo[2]).alias("lo3"), r(hi[2]).alias("hi3"),

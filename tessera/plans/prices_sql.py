@@ -67,10 +67,12 @@ WHERE etl_dt = {QUOTE_DAY}
 PRICE_BANDS = f"""
 WITH a AS (SELECT * FROM material_quotes WHERE etl_dt = {QUOTE_DAY} AND {ACTIVE}),
 s AS (
-  SELECT {G}, min(pricem) AS min_price, max(pricem) AS max_price, avg(CAST(pricem AS DOUBLE)) AS m,
+  SELECT {G}, min(pricem) AS min_price, max(pricem) AS max_price,
+         CAST({half_up_div('sum(pricem)', 'count(pricem)', 4, 8)} AS DOUBLE) AS m,
+         CAST({half_up_div('sum(pricem)', 'count(pricem)', 4, 4)} AS DOUBLE) AS mean4,
          stddev_samp(CAST(pricem AS DOUBLE)) AS sd, var_samp(CAST(pricem AS DOUBLE)) AS v, count(*) AS cnt
   FROM a GROUP BY {G})
-SELECT {G}, min_price, max_price, round(m, 4) AS mean, round(sd, 4) AS sd, round(v, 4) AS var, cnt,
+SELECT {G}, min_price, max_price, mean4 AS mean, round(sd, 4) AS sd, round(v, 4) AS var, cnt,
   round(m - 1.5 * sd, 4) AS lo1, round(m + 1.5 * sd, 4) AS hi1,
   round(m - 1.28 * sd, 4) AS lo2, round(m + 1.28 * sd, 4) AS hi2,
   round(m - 1.04 * sd, 4) AS lo3, round(m + 1.04 * sd, 4) AS hi3,
