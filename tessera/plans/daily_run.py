@@ -19,13 +19,25 @@ from pyspark.sql import functions as F
 
 from tessera.plans import clickstream, exports, loads, masterdata, prices, quality, search
 from tessera.operators import history
+from tessera.operators.cells import merge_cell_versions, table_to_cells
+from tessera.operators.history import upsert_by_key
 from tessera.plans.common import business_day
 from tessera.session import materialize, run_dir
 from tessera.sinks import catalog as K
+from tessera.sinks import jdbc
 from tessera.sinks.stores import write_by_value, write_cells, write_documents
 from tessera.sources.tables import shift_day
 
 QUOTES = "material_quotes"
+_QUOTE_COLUMNS = ["id", "code", "code2012", "cid", "subcid", "province", "city", "name", "stdname", "spec", "unit",
+                  "brand", "pricem", "pricej", "priceg", "features", "fid", "isaudit", "isdeleted", "issuedate",
+                  "sourcetype", "etl_dt"]
+
+
+def _ranges_of_day(spark: SparkSession, root: str, day: str) -> DataFrame:
+    """D's per-product price ranges in the shape of the keyed range table."""
+    return (prices.daily_price_ranges(spark, root, day).where(F.col("etl_dt") == day)
+            .withColumnRenamed("etl_dt", "last_day"))
 
 
 def _with_day(df: DataFrame, day: str) -> DataFrame:
@@ -84,6 +96,25 @@ class _Run:
         with self._lock:
             self.tables.append(table)
 
+    def keyed(self, table: str, full: Callable[[], DataFrame], updates: Callable[[], DataFrame],
+              keys: list[str]) -> None:
+        """Upserts D's rows into a keyed table (NULL keys match NULL): a new
+        version is written and switched to; the first run builds it whole."""
+        name = self.name(table)
+        if not self.spark.catalog.tableExists(name):
+            self.version(table, full())
+            return
+        self.version(table, materialize(upsert_by_key(self.spark.table(name), updates(), keys)))
+
+    def cell_versions(self, table: str, puts: DataFrame, max_versions: int = 3) -> None:
+        """Puts D's cells into the versioned cell store, keeping the newest versions."""
+        name = self.name(table)
+        if self.spark.catalog.tableExists(name):
+            current = self.spark.table(name)
+        else:
+            current = self.spark.createDataFrame([], puts.schema)
+        self.version(table, materialize(merge_cell_versions(current, puts, max_versions)))
+
     def history(self, table: str, full: Callable[[], DataFrame], delta: Callable[[], DataFrame],
                 keys: list[str]) -> None:
         """Merges day D's delta into the current history version and switches
@@ -112,11 +143,32 @@ def _run_concurrently(chains: list[list[Callable[[], None]]], workers: int = 4)
             future.result()
 
 
+def publish(r: "_Run", url: str, props: dict | None = None, quote: str = '"',
+            day_type: str = "VARCHAR(10)") -> None:
+    """Publishes D's marts to the serving database: whole marts are replaced,
+    the category ranges are emptied and reloaded keeping the table definition,
+    day-keyed marts have day D deleted and appended (so a rerun leaves one
+    copy), and unmatched suppliers are appended for registry lookups."""
+    props = dict(props or {})
+    day_props = {**props, "createTableColumnTypes": f"etl_dt {day_type}"}
+    jdbc.jdbc_overwrite(r.read("price_bands"), url, "price_bands", props)
+    jdbc.jdbc_overwrite(r.read("price_histogram"), url, "price_histogram", props)
+    jdbc.jdbc_overwrite(r.read("package_report"), url, "package_report", props)
+    jdbc.jdbc_overwrite(r.spark.table(r.name("publication_calendar")), url, "publication_calendar", props)
+    jdbc.jdbc_reload(r.read("category_unit_range").drop("etl_dt"), url, "category_unit_range", props)
+    jdbc.jdbc_replace_day(r.read("quote_outliers"), url, "quote_outliers", "etl_dt", r.day, day_props, quote=quote)
+    jdbc.jdbc_replace_day(r.read("top_official_searches"), url, "top_official_searches", "etl_dt", r.day,
+                          day_props, quote=quote)
+    jdbc.jdbc_append(r.read("unmatched_suppliers"), url, "unmatched_suppliers", props)
+
+
 def daily_warehouse_run(spark: SparkSession, root: str, day: str | None = None, location: str | None = None,
-                        database: str | None = None, mask_rate: str = exports.DEFAULT_MASK_RATE) -> DataFrame:
+                        database: str | None = None, mask_rate: str = exports.DEFAULT_MASK_RATE,
+                        serving: dict | None = None) -> DataFrame:
     """Runs every daily job for D and returns (table, rows) for each written
     table, counted by Spark from the written tables (for partitioned tables:
-    the rows of D)."""
+    the rows of D). ``serving`` (``url``, optional ``props`` and identifier
+    ``quote``) also publishes the marts to a relational serving database."""
     day = business_day(spark, root, QUOTES, day)
     location = location or run_dir(spark, "warehouse")
     database = database or f"tessera_{uuid.uuid4().hex[:8]}"
@@ -171,8 +223,26 @@ def daily_warehouse_run(spark: SparkSession, root: str, day: str | None = None,
             [lambda: r.partition("search_detail", search.search_detail(spark, root, day)),
              lambda: r.partition("search_trailing_counts", search.search_trailing_counts(spark, root, day))],
             [lambda: r.partition("unified_events", clickstream.unified_events(spark, root, day)),
+             lambda: r.partition("label_clicks", clickstream.label_clicks(spark, root, day, r.read("unified_events"))),
+             lambda: r.partition("page_dwell", clickstream.page_dwell(spark, root, day, r.read("unified_events"))),
+             lambda: r.partition("mobile_clicks", clickstream.mobile_clicks(spark, root, day, r.read("unified_events"))),
              lambda: r.partition("package_report",
                                  clickstream.package_conversion_report(spark, root, day, r.read("unified_events")))],
+            [lambda: r.partition("package_order_sales", clickstream.package_order_sales(spark, root, day))],
+            [lambda: r.keyed("price_range", lambda: prices.price_range_upsert(spark, root, day),
+                             lambda: _ranges_of_day(spark, root, day), prices.P.PRODUCT_KEY)],
+            [lambda: r.partition("mean_partials", prices.daily_mean_partials(spark, root)
+                                 .where(F.col("etl_dt") == day))],
+            [lambda: r.partition("approx_quartiles", prices.approx_price_quartiles(spark, root, day))],
+            [lambda: r.whole("feature_dictionary", prices.feature_dictionary(spark, root))],
+            [lambda: r.whole("official_price_change", prices.official_price_change(spark, root))],
+            [lambda: r.whole("publication_calendar", prices.publication_calendar(spark, root, day))],
+            [lambda: r.partition("search_demand", search.search_demand(spark, root, day))],
+            [lambda: r.partition("top_official_searches", search.top_official_searches(spark, root, day))],
+            [lambda: r.partition("unmatched_suppliers", masterdata.unmatched_suppliers(spark, root, day))],
+            [lambda: r.cell_versions("quote_cell_versions", table_to_cells(
+                loads.load_quote_snapshot(spark, root, day).withColumn("version", F.to_date(F.lit(day))), "id",
+                columns=_QUOTE_COLUMNS, extra=["version"]).drop("family"))],
         ],
         [  # quality: the shared ledger is written slice by slice, then summarised
             [lambda: r.partition("ledger", quality.supplier_rule_violations(
@@ -191,6 +261,8 @@ def daily_warehouse_run(spark: SparkSession, root: str, day: str | None = None,
     ]
     for layer in layers:
         _run_concurrently(layer)
+    if serving:
+        publish(r, serving["url"], serving.get("props"), serving.get("quote", '"'))
     # exports to stores outside the catalog
     write_cells(exports.quote_cells_export(spark, root, day), f"{location}/exports/quote_cells")
     write_documents(masterdata.supplier_search_documents(spark, root, day), f"{location}/exports/supplier_index")

@@ -68,7 +68,8 @@ def jdbc_replace_day(df: DataFrame, url: str, table: str, day_column: str, day:
     rerun of a day leaves one copy. ``quote`` is the database's identifier
     quote (Spark's writer creates quoted column names)."""
     column = f"{quote}{day_column}{quote}"
-    execute(df.sparkSession, url, f"DELETE FROM {table} WHERE {column} = ?", [day], props)
+    if table_exists(df.sparkSession, url, table, props):
+        execute(df.sparkSession, url, f"DELETE FROM {table} WHERE {column} = ?", [day], props)
     jdbc_append(df, url, table, props, batch_size)
 
 

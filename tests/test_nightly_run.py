@@ -25,3 +25,22 @@ def test_two_days_then_rerun(spark, tables):
     assert sorted(map(str, merged.select(*built.columns).collect())) == sorted(map(str, built.collect()))
     snapshot_days = [r[0] for r in spark.table(f"{db}.quote_snapshot").select("etl_dt").distinct().collect()]
     assert len(snapshot_days) == 1
+
+
+def test_publish_to_serving_database(spark, tables):
+    root = tables("sf0.001")
+    url = f"jdbc:derby:memory:serve{uuid.uuid4().hex[:8]};create=true"
+    serving = {"url": url, "props": {"driver": "org.apache.derby.iapi.jdbc.AutoloadedDriver"}}
+    where = tempfile.mkdtemp(prefix="wh-", dir="/tmp")
+    db = f"p_{uuid.uuid4().hex[:8]}"
+    counts = {r.table: r.rows for r in daily_warehouse_run(spark, root, None, where, db, serving=serving).collect()}
+    daily_warehouse_run(spark, root, None, where, db, serving=serving).collect()
+
+    def served(table):
+        return (spark.read.format("jdbc").option("url", url).option("dbtable", table.upper())
+                .option("driver", serving["props"]["driver"]).load().count())
+
+    assert served("quote_outliers") == counts["quote_outliers"]
+    assert served("top_official_searches") == counts["top_official_searches"]
+    assert served("price_bands") == counts["price_bands"]
+    assert served("unmatched_suppliers") == 2 * counts["unmatched_suppliers"]
