@@ -30,9 +30,12 @@ def table_to_cells(df: DataFrame, key: str, family: str = FAMILY, columns: list[
 def merge_cell_versions(cells: DataFrame, puts: DataFrame, max_versions: int = 3,
                         version: str = "version") -> DataFrame:
     """Puts new cell versions into a versioned store and keeps, per cell, the
-    ``max_versions`` newest. A cell has at most one row per version, so the
-    ranking window holds a bounded number of rows per cell."""
-    both = cells.unionByName(puts)
+    ``max_versions`` newest. A put of an existing version overwrites it, so a
+    cell has at most one row per version and the ranking window holds a
+    bounded number of rows per cell."""
+    keys = ["row_key", "qualifier", version]
+    kept = cells.join(puts.select(*keys).distinct(), keys, "left_anti").select(*cells.columns)
+    both = kept.unionByName(puts)
     w = Window.partitionBy("row_key", "qualifier").orderBy(F.col(version).desc())
     return both.withColumn("_n", F.row_number().over(w)).where(F.col("_n") <= max_versions).drop("_n")
 
