@@ -248,3 +248,9 @@ def test_sessionize_hot_key_across_partitions(spark):
     got = sorted((r.session_id, r.session_start.replace(tzinfo=None), r.session_end.replace(tzinfo=None),
                   r.num_events) for r in sessionize(df, "session_id", "t", 10, partitions=16).collect())
     assert got == brute_sessions(events, dt.timedelta(seconds=10))
+
+
+def test_group_count_on_each_row(spark):
+    df = spark.createDataFrame([("a", 1), ("a", 2), (None, 3), (None, 4), ("b", 5)], "k string, v int")
+    got = sorted(((r.k or ""), r.v, r.cnt) for r in ranking.with_group_count(df, ["k"]).collect())
+    assert got == [("", 3, 2), ("", 4, 2), ("a", 1, 2), ("a", 2, 2), ("b", 5, 1)]
