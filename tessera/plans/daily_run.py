@@ -148,7 +148,8 @@ def publish(r: "_Run", url: str, props: dict | None = None, quote: str = '"',
     """Publishes D's marts to the serving database: whole marts are replaced,
     the category ranges are emptied and reloaded keeping the table definition,
     day-keyed marts have day D deleted and appended (so a rerun leaves one
-    copy), and unmatched suppliers are appended for registry lookups."""
+    copy), unmatched suppliers are appended for registry lookups, and the
+    day's price ranges are upserted into the keyed range table."""
     props = dict(props or {})
     day_props = {**props, "createTableColumnTypes": f"etl_dt {day_type}"}
     jdbc.jdbc_overwrite(r.read("price_bands"), url, "price_bands", props)
@@ -160,6 +161,9 @@ def publish(r: "_Run", url: str, props: dict | None = None, quote: str = '"',
     jdbc.jdbc_replace_day(r.read("top_official_searches"), url, "top_official_searches", "etl_dt", r.day,
                           day_props, quote=quote)
     jdbc.jdbc_append(r.read("unmatched_suppliers"), url, "unmatched_suppliers", props)
+    key_props = {**props, "createTableColumnTypes": ", ".join(f"{k} VARCHAR(512)" for k in prices.P.PRODUCT_KEY)}
+    jdbc.jdbc_upsert(_ranges_of_day(r.spark, r.root, r.day), url, "price_range", prices.P.PRODUCT_KEY, key_props,
+                     quote=quote)
 
 
 def daily_warehouse_run(spark: SparkSession, root: str, day: str | None = None, location: str | None = None,

@@ -79,3 +79,30 @@ def jdbc_replace_partitions(df: DataFrame, url_of: dict[str, str], table: str, c
     each emptied and reloaded with its own rows only."""
     for value, url in url_of.items():
         jdbc_reload(df.where(df[column] == value), url, table, props)
+
+
+def jdbc_upsert(df: DataFrame, url: str, table: str, keys: list[str], props: dict | None = None,
+                quote: str = '"', batch_size: int = 1000) -> None:
+    """Upserts ``df`` into a keyed target: rows are staged in parallel into
+    ``<table>_stage``, then one standard ``MERGE`` updates matching keys (NULL
+    matches NULL) and inserts new ones; other target rows are not touched.
+    The first call creates the target."""
+    spark = df.sparkSession
+    if not table_exists(spark, url, table, props):
+        jdbc_overwrite(df, url, table, props, batch_size)
+        return
+    stage = f"{table}_stage"
+    jdbc_overwrite(df, url, stage, props, batch_size)
+
+    def q(c: str) -> str:
+        return f"{quote}{c}{quote}"
+
+    on = " AND ".join(f"(t.{q(k)} = s.{q(k)} OR (t.{q(k)} IS NULL AND s.{q(k)} IS NULL))" for k in keys)
+    rest = [c for c in df.columns if c not in keys]
+    update = ", ".join(f"{q(c)} = s.{q(c)}" for c in rest)
+    cols = ", ".join(q(c) for c in df.columns)
+    values = ", ".join(f"s.{q(c)}" for c in df.columns)
+    statement = (f"MERGE INTO {table} t USING {stage} s ON {on} "
+                 + (f"WHEN MATCHED THEN UPDATE SET {update} " if rest else "")
+                 + f"WHEN NOT MATCHED THEN INSERT ({cols}) VALUES ({values})")
+    execute(spark, url, statement, [], props)

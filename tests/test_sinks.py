@@ -150,3 +150,15 @@ def test_latest_day_from_partition_folders(spark, place):
     assert latest_load_day(spark, place, "events") == "2019-12-31"
     df.write.parquet(f"{place}/flat.parquet")
     assert latest_load_day(spark, place, "flat") == "2019-12-31"
+
+
+def test_jdbc_upsert_touches_only_given_keys(spark):
+    url = f"jdbc:derby:memory:u{uuid.uuid4().hex[:8]};create=true"
+    props = {"driver": "org.apache.derby.iapi.jdbc.AutoloadedDriver"}
+    first = spark.createDataFrame([(1, 7, 1), (2, 7, 2), (None, 7, 3)], "k int, g int, v int")
+    jdbc.jdbc_upsert(first, url, "RANGES", ["k", "g"], props)
+    jdbc.jdbc_upsert(spark.createDataFrame([(2, 7, 20), (None, 7, 30), (3, 7, 40)], "k int, g int, v int"), url,
+                     "RANGES", ["k", "g"], props)
+    back = spark.read.format("jdbc").option("url", url).option("dbtable", "RANGES").option(
+        "driver", props["driver"]).load()
+    assert sorted(((r.k or 0), r.v) for r in back.collect()) == [(0, 30), (1, 1), (2, 20), (3, 40)]
