@@ -240,9 +240,11 @@ def official_price_change(prices: DataFrame, ext: DataFrame, result_type: str =
     joined = prices.select("id", *keys, utc_date("issuedate").alias("issue_date")).join(
         ext.select(F.col("pid").alias("id"), "tax_price", "no_tax_price"), "id")
     zero = F.lit(0).cast(PRICE)
-    daily = joined.groupBy(*keys, "issue_date").agg(
+    # The daily averages feed three branches (current, a month and a year
+    # earlier); computing them once keeps the raw tables to a single scan.
+    daily = materialize(joined.groupBy(*keys, "issue_date").agg(
         F.round(F.avg(F.coalesce("tax_price", zero)), 4).cast("decimal(18,4)").alias("avg_tax"),
-        F.round(F.avg(F.coalesce("no_tax_price", zero)), 4).cast("decimal(18,4)").alias("avg_notax"))
+        F.round(F.avg(F.coalesce("no_tax_price", zero)), 4).cast("decimal(18,4)").alias("avg_notax")))
     vals = ["avg_tax", "avg_notax"]
     month = period_change(daily, keys, "issue_date", vals, 1, "inner")
     month = month.select(*keys, "issue_date", *vals,

@@ -12,6 +12,7 @@ from tessera.functions.text import split_tokens
 from tessera.functions.urls import url_fields
 from tessera.operators.ranking import top_k_dense
 from tessera.plans.common import business_day
+from tessera.session import materialize
 from tessera.sources.tables import as_date, day_start, load, read_day, read_until, shift_day
 
 SEARCHES = "search_log"
@@ -127,7 +128,10 @@ def top_official_searches(spark: SparkSession, root: str, day: str | None = None
     day = business_day(spark, root, SEARCHES, day)
     ts = F.col("action_time")
     searches = read_until(spark, root, SEARCHES, day).where(ts >= F.lit(day_start(SINCE)))
-    detail = search_details(searches, spark, root).where(F.col("price_type") == "gov")
+    # The detail rows are counted per group and then joined to their group's
+    # rank: build them once instead of parsing every URL twice.
+    detail = materialize(search_details(searches, spark, root).where(F.col("price_type") == "gov")
+                         .select("id", "stdname", "province_name"))
     groups = detail.groupBy("stdname", "province_name").agg(F.count(F.lit(1)).alias("cnt"))
     ranked = top_k_dense(groups, ["province_name"], "cnt", k, "rnk")
     return (detail.select("id", "stdname", "province_name").join(ranked, ["stdname", "province_name"])
