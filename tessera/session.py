@@ -29,6 +29,8 @@ def build_session(master: str = "local[*]", app: str = "tessera", shuffle_partit
         .config("spark.sql.adaptive.skewJoin.enabled", "true")
         .config("spark.ui.enabled", "false")
         .config("spark.sql.execution.arrow.pyspark.enabled", "true")
+        # merge event-time sessions inside each partition before the shuffle
+        .config("spark.sql.streaming.sessionWindow.merge.sessions.in.local.partition", "true")
     )
     for key, value in (extra or {}).items():
         builder = builder.config(key, value)
