@@ -62,6 +62,10 @@ class _Run:
             self.parts[table] = parts
         return name
 
+    def current(self, table: str) -> DataFrame:
+        """The current version of a history table written by this run."""
+        return self.spark.table(self.name(table))
+
     def read(self, table: str, keep: tuple[str, ...] | list[str] = ()) -> DataFrame:
         """Day D's rows of a table written earlier in this run, without its
         partition columns (except ``keep``), so later steps consume earlier outputs."""
@@ -204,12 +208,15 @@ def daily_warehouse_run(spark: SparkSession, root: str, day: str | None = None,
                                lambda: masterdata.registry_delta(spark, root, day), ["search_name"])],
         ],
         [  # conformed master data
-            [lambda: r.partition("registry_companies",
-                                 masterdata.registry_companies(spark, root, day).drop("etl_dt"))],
+            [lambda: r.partition("registry_companies", masterdata.registry_companies(
+                spark, root, day, r.current("registry_history")).drop("etl_dt"))],
             [lambda: r.partition("area_snapshot", masterdata.area_snapshot(spark, root, day))],
-            [lambda: r.partition("supplier_master", masterdata.supplier_master(spark, root, day))],
-            [lambda: r.partition("person_contacts", masterdata.person_contacts(spark, root, day)),
-             lambda: r.partition("company_contacts", masterdata.company_contacts(spark, root, day))],
+            [lambda: r.partition("supplier_master", masterdata.supplier_master(
+                spark, root, day, r.current("shop_history"), r.current("registry_history")))],
+            [lambda: r.partition("person_contacts", masterdata.person_contacts(
+                spark, root, day, r.current("shop_history"))),
+             lambda: r.partition("company_contacts", masterdata.company_contacts(
+                 spark, root, day, r.current("shop_history")))],
             [lambda: r.partition("product_master", masterdata.product_master(spark, root, day)),
              lambda: r.partition("product_attributes", masterdata.product_attributes(spark, root, day))],
             [lambda: r.partition("market_price_fact", masterdata.market_price_fact(spark, root, day))],
@@ -243,7 +250,8 @@ def daily_warehouse_run(spark: SparkSession, root: str, day: str | None = None,
             [lambda: r.whole("publication_calendar", prices.publication_calendar(spark, root, day))],
             [lambda: r.partition("search_demand", search.search_demand(spark, root, day))],
             [lambda: r.partition("top_official_searches", search.top_official_searches(spark, root, day))],
-            [lambda: r.partition("unmatched_suppliers", masterdata.unmatched_suppliers(spark, root, day))],
+            [lambda: r.partition("unmatched_suppliers", masterdata.unmatched_suppliers(
+                spark, root, day, r.current("shop_history")))],
             [lambda: r.cell_versions("quote_cell_versions", table_to_cells(
                 loads.load_quote_snapshot(spark, root, day).withColumn("version", F.to_date(F.lit(day))), "id",
                 columns=_QUOTE_COLUMNS, extra=["version"]).drop("family"))],
@@ -269,7 +277,8 @@ def daily_warehouse_run(spark: SparkSession, root: str, day: str | None = None,
         publish(r, serving["url"], serving.get("props"), serving.get("quote", '"'))
     # exports to stores outside the catalog
     write_cells(exports.quote_cells_export(spark, root, day), f"{location}/exports/quote_cells")
-    write_documents(masterdata.supplier_search_documents(spark, root, day), f"{location}/exports/supplier_index")
+    write_documents(masterdata.supplier_search_documents(spark, root, day, r.current("shop_history")),
+                    f"{location}/exports/supplier_index")
     write_by_value(exports.masked_official_export(spark, root, day, mask_rate), f"{location}/exports/official",
                    "region")
     write_by_value(exports.masked_extension_export(spark, root, day, mask_rate).where(F.col("region").isNotNull()),

@@ -44,8 +44,13 @@ def registry_delta(spark: SparkSession, root: str, day: str) -> DataFrame:
     return H.latest_per_key(rows, ["search_name"], "id")
 
 
-def latest_shops(spark: SparkSession, root: str, day: str) -> DataFrame:
-    """Per supplier, the delta row of its newest load day up to D."""
+def latest_shops(spark: SparkSession, root: str, day: str, history: DataFrame | None = None) -> DataFrame:
+    """Per supplier, the delta row of its newest load day up to D. With the
+    supplier ``history`` (as of D) its open versions are read instead of
+    every delta, so the cost follows the number of suppliers, not of days."""
+    if history is not None:
+        return H.open_versions(history).select(
+            *SHOP_COLUMNS, F.date_format("start_dt", "yyyy-MM-dd").alias("etl_dt"))
     return H.latest_per_key(read_until(spark, root, SHOPS, day), ["id"], "etl_dt")
 
 
@@ -59,8 +64,8 @@ def supplier_snapshot(spark: SparkSession, root: str, day: str | None = None) ->
             .select(*SHOP_COLUMNS, F.to_date("etl_dt").alias("start_dt"), F.lit(OPEN_END).alias("end_dt")))
 
 
-def active_suppliers(spark: SparkSession, root: str, day: str) -> DataFrame:
-    return latest_shops(spark, root, day).where((F.col("isdeleted") == 0) & (F.col("isaudit") == 1))
+def active_suppliers(spark: SparkSession, root: str, day: str, history: DataFrame | None = None) -> DataFrame:
+    return latest_shops(spark, root, day, history).where((F.col("isdeleted") == 0) & (F.col("isaudit") == 1))
 
 
 def registry_history_merge(spark: SparkSession, root: str, day: str | None = None) -> DataFrame:
@@ -72,16 +77,21 @@ def registry_history_merge(spark: SparkSession, root: str, day: str | None = Non
     return hist.select(*REGISTRY_COLUMNS, "start_dt", "end_dt")
 
 
-def current_registry(spark: SparkSession, root: str, day: str) -> DataFrame:
-    """Per searched name, the newest lookup up to D (highest id within a day)."""
+def current_registry(spark: SparkSession, root: str, day: str, history: DataFrame | None = None) -> DataFrame:
+    """Per searched name, the newest lookup up to D (highest id within a day);
+    from the open versions of the registry ``history`` when given."""
+    if history is not None:
+        return H.open_versions(history).select(
+            *REGISTRY_COLUMNS, F.date_format("start_dt", "yyyy-MM-dd").alias("etl_dt"))
     return H.latest_per_key(read_until(spark, root, REGISTRY, day), ["search_name"], ["etl_dt", "id"])
 
 
-def registry_companies(spark: SparkSession, root: str, day: str | None = None) -> DataFrame:
+def registry_companies(spark: SparkSession, root: str, day: str | None = None,
+                       history: DataFrame | None = None) -> DataFrame:
     """Current registry records with capital split into amount and currency and
     the status as a standard code."""
     day = business_day(spark, root, REGISTRY, day)
-    reg = current_registry(spark, root, day)
+    reg = current_registry(spark, root, day, history)
     amount, currency = split_amount_currency(F.col("registered_capital"))
     return reg.select("search_name", "company_name", amount.alias("reg_amount"), currency.alias("reg_currency"),
                       status_code(F.col("status")).alias("status_cd"), "tax_reg_num", "organization_code",
@@ -151,17 +161,18 @@ def material_dimension(spark: SparkSession, root: str, day: str | None = None) -
 
 # --- conformed suppliers -----------------------------------------------------------
 
-def supplier_master(spark: SparkSession, root: str, day: str | None = None) -> DataFrame:
+def supplier_master(spark: SparkSession, root: str, day: str | None = None, shop_history: DataFrame | None = None,
+                    registry_history: DataFrame | None = None) -> DataFrame:
     """Golden supplier record on D: own account data, region codes and the
     registry record whose searched name is both the supplier's and its own
     company name. Own capital wins over the registry's; the currency follows."""
     day = business_day(spark, root, SHOPS, day)
-    shops = active_suppliers(spark, root, day).select("id", "name", "corpn", "province", "city", "regcapital",
-                                                        "regcapitalunit")
+    shops = active_suppliers(spark, root, day, shop_history).select(
+        "id", "name", "corpn", "province", "city", "regcapital", "regcapitalunit")
     areas = areas_on(spark, root, day)
     provinces = code_by_name(areas, 2, "province", "province_cd")
     cities = code_by_name(areas, 4, "city", "_city_cd")
-    reg = (registry_companies(spark, root, day)
+    reg = (registry_companies(spark, root, day, registry_history)
            .where(F.col("search_name") == F.col("company_name"))
            .select(F.col("search_name").alias("name"), "reg_amount", "reg_currency", "status_cd"))
     joined = (shops.join(provinces, "province", "left").join(cities, "city", "left").join(reg, "name", "left"))
@@ -173,19 +184,22 @@ def supplier_master(spark: SparkSession, root: str, day: str | None = None) -> D
         "status_cd")
 
 
-def unmatched_suppliers(spark: SparkSession, root: str, day: str | None = None) -> DataFrame:
+def unmatched_suppliers(spark: SparkSession, root: str, day: str | None = None,
+                        shop_history: DataFrame | None = None) -> DataFrame:
     """Active suppliers whose name matches no searched or found registry name so far."""
     day = business_day(spark, root, SHOPS, day)
     reg = read_until(spark, root, REGISTRY, day, columns=["search_name", "company_name", "etl_dt"])
     names = reg.select(F.explode(F.array("search_name", "company_name")).alias("name")).distinct()
-    return active_suppliers(spark, root, day).select("id", "name").join(names, "name", "left_anti").select("id", "name")
+    return (active_suppliers(spark, root, day, shop_history).select("id", "name")
+            .join(names, "name", "left_anti").select("id", "name"))
 
 
-def supplier_search_documents(spark: SparkSession, root: str, day: str | None = None) -> DataFrame:
+def supplier_search_documents(spark: SparkSession, root: str, day: str | None = None,
+                              shop_history: DataFrame | None = None) -> DataFrame:
     """One search document per supplier from its newest known state on D:
     every non-NULL column as a JSON string value."""
     day = business_day(spark, root, SHOPS, day)
-    latest = latest_shops(spark, root, day)
+    latest = latest_shops(spark, root, day, shop_history)
     fields = []
     for f in latest.schema.fields:
         c = F.col(f.name)
@@ -211,21 +225,23 @@ def _filled(c: str):
     return F.trim(F.col(c)) != ""
 
 
-def person_contacts(spark: SparkSession, root: str, day: str | None = None) -> DataFrame:
+def person_contacts(spark: SparkSession, root: str, day: str | None = None,
+                    shop_history: DataFrame | None = None) -> DataFrame:
     """Channels of named contact persons of active suppliers, one row per
     non-blank channel, values whole and unchanged."""
     day = business_day(spark, root, SHOPS, day)
-    named = active_suppliers(spark, root, day).where(clean_contact("contact") != "")
+    named = active_suppliers(spark, root, day, shop_history).where(clean_contact("contact") != "")
     keep = {cd: _filled(c) for cd, c in PERSON_CHANNELS.items()}
     rows = unpivot_channels(named.withColumnRenamed("id", "supplier_id").withColumnRenamed("contact", "contact_name"),
                             ["supplier_id", "contact_name"], PERSON_CHANNELS, keep)
     return rows.select("supplier_id", "contact_name", "channel_cd", "contact_value")
 
 
-def company_contacts(spark: SparkSession, root: str, day: str | None = None) -> DataFrame:
+def company_contacts(spark: SparkSession, root: str, day: str | None = None,
+                     shop_history: DataFrame | None = None) -> DataFrame:
     """Company-level channels: those of suppliers without a named contact, plus every fax."""
     day = business_day(spark, root, SHOPS, day)
-    sup = active_suppliers(spark, root, day).withColumnRenamed("id", "supplier_id")
+    sup = active_suppliers(spark, root, day, shop_history).withColumnRenamed("id", "supplier_id")
     unnamed = clean_contact("contact") == ""
     channels = {**PERSON_CHANNELS, **FAX_CHANNEL}
     keep = {cd: unnamed & _filled(c) for cd, c in PERSON_CHANNELS.items()}

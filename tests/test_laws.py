@@ -111,3 +111,18 @@ def test_batch_counts_add_up_to_stream_counts(spark, tables):
                .select(F.explode(streams.split_tokens(F.trim(F.col("keyword")))).alias("token"))
                .groupBy("token").agg(F.count(F.lit(1)).alias("cnt")))
     assert per_batch.exceptAll(trimmed).count() == 0 and trimmed.exceptAll(per_batch).count() == 0
+
+
+def test_master_data_from_history_equals_from_deltas(spark, tables):
+    root = tables("odd")
+    shops = masterdata.shop_history_merge(spark, root)
+    registry = masterdata.registry_history_merge(spark, root, "2019-12-31")
+    for job, extra in [(masterdata.supplier_master, (shops, registry)), (masterdata.person_contacts, (shops,)),
+                       (masterdata.company_contacts, (shops,)), (masterdata.unmatched_suppliers, (shops,)),
+                       (masterdata.supplier_search_documents, (shops,))]:
+        direct = sorted(job(spark, root).collect(), key=_text)
+        via_history = sorted(job(spark, root, None, *extra).collect(), key=_text)
+        assert direct == via_history, job.__name__
+    reg_direct = sorted(masterdata.registry_companies(spark, root, "2019-12-31").collect(), key=_text)
+    reg_hist = sorted(masterdata.registry_companies(spark, root, "2019-12-31", registry).collect(), key=_text)
+    assert reg_direct == reg_hist
