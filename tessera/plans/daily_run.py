@@ -62,6 +62,22 @@ class _Run:
             self.parts[table] = parts
         return name
 
+    def partials(self, table: str, backfill: Callable[[], DataFrame], today: Callable[[], DataFrame]) -> None:
+        """Day-partitioned partials: the first run writes every load day up to D
+        in one pass; later runs replace partition D."""
+        name = self.name(table)
+        if self.spark.catalog.tableExists(name):
+            self.partition(table, today())
+            return
+        df = backfill()
+        location = f"{self.location}/{table}/v_{uuid.uuid4().hex[:12]}"
+        df.write.mode("errorifexists").partitionBy("etl_dt").parquet(location)
+        with self._lock:
+            K.ensure_table(df, name, location, ["etl_dt"])
+            self.tables.append(table)
+            self.parts[table] = ["etl_dt"]
+        self.spark.sql(f"MSCK REPAIR TABLE {name}")
+
     def current(self, table: str) -> DataFrame:
         """The current version of a history table written by this run."""
         return self.spark.table(self.name(table))
@@ -231,8 +247,13 @@ def daily_warehouse_run(spark: SparkSession, root: str, day: str | None = None,
              lambda: r.partition("price_histogram", prices.price_histogram(spark, root, day))],
             [lambda: r.partition("category_unit_range", prices.category_unit_range(spark, root, day))],
             [lambda: r.partition("steel_price_change", prices.steel_price_change(spark, root, day))],
-            [lambda: r.partition("search_detail", search.search_detail(spark, root, day)),
-             lambda: r.partition("search_trailing_counts", search.search_trailing_counts(spark, root, day))],
+            [lambda: r.partition("search_detail", search.search_detail(spark, root, day))],
+            [lambda: r.partials("search_day_counts", lambda: search.search_day_counts(spark, root, day, True),
+                                lambda: search.search_day_counts(spark, root, day)),
+             lambda: r.partition("search_trailing_counts", search.search_trailing_counts(
+                 spark, root, day, r.current("search_day_counts"))),
+             lambda: r.partition("search_demand", search.search_demand(
+                 spark, root, day, r.current("search_day_counts")))],
             [lambda: r.partition("unified_events", clickstream.unified_events(spark, root, day)),
              lambda: r.partition("label_clicks", clickstream.label_clicks(spark, root, day, r.read("unified_events"))),
              lambda: r.partition("page_dwell", clickstream.page_dwell(spark, root, day, r.read("unified_events"))),
@@ -248,7 +269,6 @@ def daily_warehouse_run(spark: SparkSession, root: str, day: str | None = None,
             [lambda: r.whole("feature_dictionary", prices.feature_dictionary(spark, root))],
             [lambda: r.whole("official_price_change", prices.official_price_change(spark, root))],
             [lambda: r.whole("publication_calendar", prices.publication_calendar(spark, root, day))],
-            [lambda: r.partition("search_demand", search.search_demand(spark, root, day))],
             [lambda: r.partition("top_official_searches", search.top_official_searches(spark, root, day))],
             [lambda: r.partition("unmatched_suppliers", masterdata.unmatched_suppliers(
                 spark, root, day, r.current("shop_history")))],

@@ -93,18 +93,53 @@ def _year_window(spark, root, day, columns):
             .withColumn("_t", utc_date("action_time")))
 
 
-def search_trailing_counts(spark: SparkSession, root: str, day: str | None = None) -> DataFrame:
-    """Searches per keyword on D and over the trailing week, month and year."""
+DEMAND_KEY = ["keyword", "stdname", "province"]
+
+
+def search_day_counts(spark: SparkSession, root: str, day: str | None = None, all_days: bool = False) -> DataFrame:
+    """Mergeable partials of the trailing counts: searches loaded on D per
+    keyword, standard name, province and UTC action day. Kept partitioned by
+    load day, they replace a year-long scan of raw searches. ``all_days``
+    builds the partials of every load day up to D in one pass (a backfill)."""
+    day = business_day(spark, root, SEARCHES, day)
+    cols = [*DEMAND_KEY, "action_time", "etl_dt"]
+    rows = read_until(spark, root, SEARCHES, day, columns=cols) if all_days else read_day(
+        spark, root, SEARCHES, day, columns=cols)
+    return (rows.groupBy(*DEMAND_KEY, utc_date("action_time").alias("action_day"), "etl_dt")
+            .agg(F.count(F.lit(1)).alias("cnt")))
+
+
+def trailing_from_partials(partials: DataFrame, keys: list[str], day: str) -> DataFrame:
+    """Trailing counts on D summed from daily partials (any load days)."""
+    d = F.lit(as_date(day))
+    t, c = F.col("action_day"), F.col("cnt")
+    year = partials.where((t > F.lit(as_date(_add_months(day, -12)))) & (t <= d))
+    return year.groupBy(*keys).agg(
+        F.sum(F.when(t == d, c).otherwise(0)).cast("bigint").alias("cnt_day"),
+        F.sum(F.when(t > F.lit(as_date(shift_day(day, -7))), c).otherwise(0)).cast("bigint").alias("cnt_week"),
+        F.sum(F.when(t > F.lit(as_date(_add_months(day, -1))), c).otherwise(0)).cast("bigint").alias("cnt_month"),
+        F.sum(c).cast("bigint").alias("cnt_year"))
+
+
+def search_trailing_counts(spark: SparkSession, root: str, day: str | None = None,
+                           partials: DataFrame | None = None) -> DataFrame:
+    """Searches per keyword on D and over the trailing week, month and year
+    (from the daily ``partials`` when given)."""
     day = business_day(spark, root, SEARCHES, day)
+    if partials is not None:
+        return trailing_from_partials(partials, ["keyword"], day)
     return _trailing(_year_window(spark, root, day, ["keyword"]), ["keyword"], day)
 
 
-def search_demand(spark: SparkSession, root: str, day: str | None = None) -> DataFrame:
+def search_demand(spark: SparkSession, root: str, day: str | None = None,
+                  partials: DataFrame | None = None) -> DataFrame:
     """Trailing counts per keyword, standard name and province, with the three
     category levels of the standard name."""
     day = business_day(spark, root, SEARCHES, day)
-    counts = _trailing(_year_window(spark, root, day, ["keyword", "stdname", "province"]),
-                       ["keyword", "stdname", "province"], day)
+    if partials is not None:
+        counts = trailing_from_partials(partials, DEMAND_KEY, day)
+    else:
+        counts = _trailing(_year_window(spark, root, day, DEMAND_KEY), DEMAND_KEY, day)
     cats = load(spark, root, "categories", ["id", "code", "name", "pid"])
     leaf = (load(spark, root, "categories", ["id", "code", "name", "pid", "is_leaf"]).where(F.col("is_leaf") == "1")
             .groupBy(F.col("name").alias("stdname"))

@@ -126,3 +126,14 @@ def test_master_data_from_history_equals_from_deltas(spark, tables):
     reg_direct = sorted(masterdata.registry_companies(spark, root, "2019-12-31").collect(), key=_text)
     reg_hist = sorted(masterdata.registry_companies(spark, root, "2019-12-31", registry).collect(), key=_text)
     assert reg_direct == reg_hist
+
+
+def test_trailing_counts_from_daily_partials(spark, tables):
+    root = tables("odd")
+    partials = search.search_day_counts(spark, root, all_days=True)
+    one_day = search.search_day_counts(spark, root)
+    assert one_day.select("etl_dt").distinct().count() == 1
+    for job in (search.search_trailing_counts, search.search_demand):
+        direct = sorted(job(spark, root).collect(), key=_text)
+        merged = sorted(job(spark, root, None, partials).collect(), key=_text)
+        assert direct == merged, job.__name__

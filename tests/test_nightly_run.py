@@ -44,3 +44,17 @@ def test_publish_to_serving_database(spark, tables):
     assert served("top_official_searches") == counts["top_official_searches"]
     assert served("price_bands") == counts["price_bands"]
     assert served("unmatched_suppliers") == 2 * counts["unmatched_suppliers"]
+
+
+def test_trailing_counts_from_partials_match_direct(spark, tables):
+    from tessera.plans import search
+
+    root = tables("sf0.001")
+    where = tempfile.mkdtemp(prefix="wh-", dir="/tmp")
+    db = f"s_{uuid.uuid4().hex[:8]}"
+    daily_warehouse_run(spark, root, None, where, db).collect()
+    written = spark.table(f"{db}.search_trailing_counts")
+    day = written.select("etl_dt").first()[0]
+    direct = search.search_trailing_counts(spark, root, day)
+    written = written.drop("etl_dt")
+    assert sorted(map(str, written.collect())) == sorted(map(str, direct.collect()))
