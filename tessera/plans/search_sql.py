@@ -64,6 +64,13 @@ def trailing(keys: str, day: str = SEARCH_DAY) -> str:
 
 SEARCH_TRAILING_COUNTS = trailing("keyword")
 
+SEARCH_DAY_COUNTS = f"""
+SELECT keyword, stdname, province, CAST(action_time AT TIME ZONE 'UTC' AS DATE) AS action_day, etl_dt,
+  count(*) AS cnt
+FROM search_log WHERE etl_dt = {SEARCH_DAY}
+GROUP BY keyword, stdname, province, CAST(action_time AT TIME ZONE 'UTC' AS DATE), etl_dt
+"""
+
 SEARCH_DEMAND = f"""
 WITH c AS ({trailing("keyword, stdname, province")}),
 leaf AS (SELECT name AS stdname, code AS cat3_code, name AS cat3_name, pid AS p3 FROM (
