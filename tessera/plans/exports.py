@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from tessera.functions.keys import md5_key
@@ -26,13 +26,18 @@ def quote_cells_export(spark: SparkSession, root: str, day: str | None = None) -
 
 def merge_cell_versions(spark: SparkSession, root: str, max_versions: int = 3) -> DataFrame:
     """The versioned cell store after putting every load day's quote cells
-    (version = load day); each cell keeps its three newest versions."""
+    (version = load day); each cell keeps its three newest versions.
+
+    Every put writes all cells of a quote row, so a cell's versions are its
+    row's load days: the newest days are chosen per quote (a window over at
+    most one row per load day) before the rows are turned into cells."""
     use_utc(spark)
-    quotes = load(spark, root, QUOTES).withColumn("version", F.to_date("etl_dt"))
-    columns = [c for c in quotes.columns if c != "version"]
-    puts = K.table_to_cells(quotes, "id", columns=columns, extra=["version"])
-    empty = spark.createDataFrame([], puts.schema)
-    return K.merge_cell_versions(empty, puts, max_versions).select("row_key", "qualifier", "version", "value")
+    quotes = load(spark, root, QUOTES).dropDuplicates(["id", "etl_dt"])
+    newest = (quotes.withColumn("_n", F.row_number().over(Window.partitionBy("id").orderBy(F.col("etl_dt").desc())))
+              .where(F.col("_n") <= max_versions).drop("_n").withColumn("version", F.to_date("etl_dt")))
+    columns = [c for c in quotes.columns]
+    cells = K.table_to_cells(newest, "id", columns=columns, extra=["version"])
+    return cells.select("row_key", "qualifier", "version", "value")
 
 
 def lookup_cells(spark: SparkSession, root: str, day: str | None = None) -> DataFrame:
