@@ -155,7 +155,7 @@ def _run_chain(chain: list[Callable[[], None]]) -> None:
         step()
 
 
-def _run_concurrently(chains: list[list[Callable[[], None]]], workers: int = 4) -> None:
+def _run_concurrently(chains: list[list[Callable[[], None]]], workers: int = 6) -> None:
     """Runs independent chains of steps from several driver threads; the
     first failure is raised after all started chains finish."""
     with ThreadPoolExecutor(max_workers=workers) as pool:
