@@ -247,7 +247,10 @@ def daily_warehouse_run(spark: SparkSession, root: str, day: str | None = None,
              lambda: r.partition("price_histogram", prices.price_histogram(spark, root, day))],
             [lambda: r.partition("category_unit_range", prices.category_unit_range(spark, root, day))],
             [lambda: r.partition("steel_price_change", prices.steel_price_change(spark, root, day))],
-            [lambda: r.partition("search_detail", search.search_detail(spark, root, day))],
+            [lambda: r.partials("search_detail", lambda: search.search_details_until(spark, root, day),
+                                lambda: search.search_detail(spark, root, day)),
+             lambda: r.partition("top_official_searches", search.top_official_searches(
+                 spark, root, day, details=r.current("search_detail")))],
             [lambda: r.partials("search_day_counts", lambda: search.search_day_counts(spark, root, day, True),
                                 lambda: search.search_day_counts(spark, root, day)),
              lambda: r.partition("search_trailing_counts", search.search_trailing_counts(
@@ -269,7 +272,6 @@ def daily_warehouse_run(spark: SparkSession, root: str, day: str | None = None,
             [lambda: r.whole("feature_dictionary", prices.feature_dictionary(spark, root))],
             [lambda: r.whole("official_price_change", prices.official_price_change(spark, root))],
             [lambda: r.whole("publication_calendar", prices.publication_calendar(spark, root, day))],
-            [lambda: r.partition("top_official_searches", search.top_official_searches(spark, root, day))],
             [lambda: r.partition("unmatched_suppliers", masterdata.unmatched_suppliers(
                 spark, root, day, r.current("shop_history")))],
             [lambda: r.cell_versions("quote_cell_versions", table_to_cells(

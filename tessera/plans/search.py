@@ -156,17 +156,27 @@ def search_demand(spark: SparkSession, root: str, day: str | None = None,
                     "cat1_code", "cat1_name", "cat2_code", "cat2_name", "cat3_code", "cat3_name"))
 
 
+def search_details_until(spark: SparkSession, root: str, day: str | None = None) -> DataFrame:
+    """The search detail rows of every load day up to D (a backfill of the daily mart)."""
+    day = business_day(spark, root, SEARCHES, day)
+    return search_details(read_until(spark, root, SEARCHES, day), spark, root)
+
+
 def top_official_searches(spark: SparkSession, root: str, day: str | None = None,
-                          k: int = TOP_RANKS) -> DataFrame:
+                          k: int = TOP_RANKS, details: DataFrame | None = None) -> DataFrame:
     """Official-price searches since 2018 with their (name, province) count and
-    the dense rank of that count within the province; ranks up to ``k`` kept."""
+    the dense rank of that count within the province; ranks up to ``k`` kept.
+    ``details``: the search detail mart of every load day, if already kept."""
     day = business_day(spark, root, SEARCHES, day)
     ts = F.col("action_time")
-    searches = read_until(spark, root, SEARCHES, day).where(ts >= F.lit(day_start(SINCE)))
+    if details is None:
+        details = search_details(read_until(spark, root, SEARCHES, day).where(ts >= F.lit(day_start(SINCE))),
+                                 spark, root)
+    else:
+        details = details.where((F.col("etl_dt") <= F.lit(day)) & (ts >= F.lit(day_start(SINCE))))
     # The detail rows are counted per group and then joined to their group's
-    # rank: build them once instead of parsing every URL twice.
-    detail = materialize(search_details(searches, spark, root).where(F.col("price_type") == "gov")
-                         .select("id", "stdname", "province_name"))
+    # rank: build them once instead of reading them twice.
+    detail = materialize(details.where(F.col("price_type") == "gov").select("id", "stdname", "province_name"))
     groups = detail.groupBy("stdname", "province_name").agg(F.count(F.lit(1)).alias("cnt"))
     ranked = top_k_dense(groups, ["province_name"], "cnt", k, "rnk")
     return (detail.select("id", "stdname", "province_name").join(ranked, ["stdname", "province_name"])

@@ -58,3 +58,13 @@ def test_trailing_counts_from_partials_match_direct(spark, tables):
     direct = search.search_trailing_counts(spark, root, day)
     written = written.drop("etl_dt")
     assert sorted(map(str, written.collect())) == sorted(map(str, direct.collect()))
+
+
+def test_top_searches_from_kept_details_match_direct(spark, tables):
+    from tessera.plans import search
+
+    root = tables("odd")
+    details = search.search_details_until(spark, root)
+    direct = sorted(map(str, search.top_official_searches(spark, root).collect()))
+    kept = sorted(map(str, search.top_official_searches(spark, root, details=details).collect()))
+    assert direct == kept
