@@ -63,7 +63,7 @@ def split_tokens(c: Column | str) -> Column:
     c = col_(c)
     # Trailing spaces only ever produce trailing empty tokens; a text that is
     # empty once they are gone has no token at all.
-    trimmed = F.regexp_replace(c, " +$", "")
+    trimmed = F.regexp_replace(c, " +\\z", "")
     return F.when(trimmed == "", F.array().cast("array<string>")).otherwise(F.split(trimmed, " "))
 
 
