@@ -40,7 +40,11 @@ def history_from_deltas(deltas: DataFrame, keys: list[str], load_day: str = "etl
     load day must be copies. A key's versions number at most its load days."""
     if until is not None:
         deltas = deltas.where(F.col(load_day) <= F.lit(until))
-    rows = deltas.dropDuplicates([*keys, load_day])
+    # One shuffle by key serves both windows: copies of a (key, day) are
+    # dropped, then each day's version ends where the next day's begins.
+    by_key = deltas.repartition(*keys)
+    first = F.row_number().over(Window.partitionBy(*keys, load_day).orderBy(F.lit(1)))
+    rows = by_key.withColumn("_copy", first).where(F.col("_copy") == 1).drop("_copy")
     w = Window.partitionBy(*keys).orderBy(load_day)
     start = F.to_date(F.col(load_day))
     nxt = F.lead(start).over(w)
