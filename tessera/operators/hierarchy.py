@@ -5,6 +5,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from tessera.session import shared_dir
+
 
 def _node(df: DataFrame, key: str, cols: list[str], prefix: str) -> DataFrame:
     return df.select(*[F.col(c).alias(f"{prefix}{c}") for c in cols])
@@ -42,9 +44,10 @@ def ancestor_paths(nodes: DataFrame, key: str, parent: str, labels: list[str],
 
     ``nodes`` are the rows to resolve (``node_id``, ``key``, ``parent`` and the
     ``labels``); ``lookup`` holds one row per ``key`` to follow (default:
-    ``nodes``). Each round joins the open ends of all paths to their parents
-    and checkpoints the result, so lineage stays flat; a link back into the
-    path (a cycle) or to a missing key ends the walk. Output per node:
+    ``nodes``). Each round joins the paths still open to their parents and
+    checkpoints the result, so lineage stays flat; finished paths leave the
+    walk. A link back into the path (a cycle) or to a missing key ends a
+    path. Output per node:
     ``node_id``, ``depth``, ``root_key`` and, per label, the labels from the
     root down to the node joined by '/'.
     """
@@ -55,13 +58,12 @@ def ancestor_paths(nodes: DataFrame, key: str, parent: str, labels: list[str],
         F.col(node_id).alias("_node"), F.col(key).alias("_top"), F.col(parent).alias("_next"),
         F.array(F.col(key)).alias("_seen"), F.lit(1).alias("depth"),
         *[F.array(F.col(x)).alias(f"_path_{x}") for x in labels])
-    spark = nodes.sparkSession
-    from tessera.session import shared_dir
-    shared_dir(spark)
+    shared_dir(nodes.sparkSession)
+    done = None
     while True:
         step = cur.join(look, cur["_next"] == look["_k"], "left")
         go = F.col("_k").isNotNull() & ~F.array_contains(F.col("_seen"), F.col("_k"))
-        cur = step.select(
+        walked = step.select(
             "_node",
             F.when(go, F.col("_k")).otherwise(F.col("_top")).alias("_top"),
             F.when(go, F.col("_kp")).alias("_next"),
@@ -69,8 +71,13 @@ def ancestor_paths(nodes: DataFrame, key: str, parent: str, labels: list[str],
             (F.col("depth") + F.when(go, 1).otherwise(0)).alias("depth"),
             *[F.when(go, F.concat(F.array(F.col(f"_l_{x}")), F.col(f"_path_{x}")))
               .otherwise(F.col(f"_path_{x}")).alias(f"_path_{x}") for x in labels]).checkpoint()
-        if cur.where(F.col("_next").isNotNull()).isEmpty():
+        # Finished paths leave the walk; only open ends are joined again.
+        finished = walked.where(F.col("_next").isNull())
+        done = finished if done is None else done.unionByName(finished)
+        cur = walked.where(F.col("_next").isNotNull())
+        if cur.isEmpty():
             break
+    cur = done
     return cur.select(F.col("_node").alias(node_id), F.col("depth").cast("int").alias("depth"),
                       F.col("_top").alias("root_key"),
                       *[F.array_join(F.col(f"_path_{x}"), "/").alias(f"path_{x}") for x in labels])

@@ -92,10 +92,9 @@ def replace_slices(df: DataFrame, table: str, static: dict, dynamic: list[str])
     for row in df.select(*dynamic).distinct().collect():
         values = row.asDict()
         if any(v is None for v in values.values()):
-            sub = "/".join(f"{k}=__HIVE_DEFAULT_PARTITION__" if v is None else f"{k}={v}" for k, v in values.items())
-        else:
-            sub = "/".join(f"{k}={v}" for k, v in values.items())
-        _point_partition(spark, table, {**static, **{k: v for k, v in values.items()}}, f"{base}/{sub}")
+            raise ValueError(f"{table}: a slice column is NULL in {values}; slices need a value to be replaced")
+        sub = "/".join(f"{k}={v}" for k, v in values.items())
+        _point_partition(spark, table, {**static, **values}, f"{base}/{sub}")
     spark.catalog.refreshTable(table)
 
 
