@@ -208,7 +208,7 @@ f AS (SELECT * FROM e WHERE session_id IS NOT NULL AND session_id <> '' AND t IS
 g AS (SELECT *, CASE WHEN t - lag(t) OVER (PARTITION BY session_id ORDER BY t) <= INTERVAL 10 SECOND THEN 0 ELSE 1 END
         AS new_session FROM f),
 n AS (SELECT *, sum(new_session) OVER (PARTITION BY session_id ORDER BY t ROWS UNBOUNDED PRECEDING) AS sn FROM g)
-SELECT session_id, min(t) AS session_start, max(t) AS session_end,
+SELECT session_id, min(t) AT TIME ZONE 'UTC' AS session_start, max(t) AT TIME ZONE 'UTC' AS session_end,
   CAST(epoch_ms(max(t)) - epoch_ms(min(t)) AS BIGINT) AS duration_ms, count(*) AS num_events
 FROM n GROUP BY session_id, sn
 """
