@@ -162,3 +162,16 @@ def test_jdbc_upsert_touches_only_given_keys(spark):
     back = spark.read.format("jdbc").option("url", url).option("dbtable", "RANGES").option(
         "driver", props["driver"]).load()
     assert sorted(((r.k or 0), r.v) for r in back.collect()) == [(0, 30), (1, 1), (2, 20), (3, 40)]
+
+
+def test_parallel_jdbc_extract(spark):
+    from tessera.sources.tables import extract_jdbc
+
+    url = f"jdbc:derby:memory:x{uuid.uuid4().hex[:8]};create=true"
+    props = {"driver": "org.apache.derby.iapi.jdbc.AutoloadedDriver"}
+    jdbc.jdbc_overwrite(spark.range(1000).select(F.col("id").cast("int").alias("id"),
+                                                 (F.col("id") % 7).cast("int").alias("g")), url, "SRC", props)
+    df = extract_jdbc(spark, url, 'SELECT "id", "g" FROM SRC WHERE "g" <> 3', props, partition_column="id", lower=0,
+                      upper=1000, partitions=4)
+    assert df.rdd.getNumPartitions() == 4
+    assert df.count() == sum(1 for i in range(1000) if i % 7 != 3)
