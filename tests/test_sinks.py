@@ -175,3 +175,21 @@ def test_parallel_jdbc_extract(spark):
                       upper=1000, partitions=4)
     assert df.rdd.getNumPartitions() == 4
     assert df.count() == sum(1 for i in range(1000) if i % 7 != 3)
+
+
+def test_one_jdbc_target_per_region(spark):
+    props = {"driver": "org.apache.derby.iapi.jdbc.AutoloadedDriver"}
+    urls = {r: f"jdbc:derby:memory:{r}{uuid.uuid4().hex[:6]};create=true" for r in ["ah", "bj"]}
+    df = spark.createDataFrame([(1, "ah"), (2, "ah"), (3, "bj")], "id int, region string")
+    empty = spark.createDataFrame([], df.schema)
+    jdbc.jdbc_overwrite(empty, urls["ah"], "PRICES", props)
+    jdbc.jdbc_overwrite(empty, urls["bj"], "PRICES", props)
+    jdbc.jdbc_replace_partitions(df, urls, "PRICES", "region", props)
+    jdbc.jdbc_replace_partitions(df.where("id <> 2"), urls, "PRICES", "region", props)
+
+    def ids(url):
+        back = spark.read.format("jdbc").option("url", url).option("dbtable", "PRICES").option(
+            "driver", props["driver"]).load()
+        return sorted(r.id for r in back.collect())
+
+    assert ids(urls["ah"]) == [1] and ids(urls["bj"]) == [3]
