@@ -210,7 +210,7 @@ def test_cells_lookup_versions_and_sampling(spark):
     assert got == [("r2", "v2"), ("r3", None), ("r9", None)]
     puts = spark.createDataFrame([("r", "c1", dt.date(2019, 1, d), f"v{d}") for d in range(1, 6)],
                                  "row_key string, qualifier string, version date, value string")
-    kept = cells.merge_cell_versions(puts.limit(0), puts, 3)
+    kept = cells.merge_cell_versions(spark.createDataFrame([], puts.schema), puts, 3)
     assert sorted(r.value for r in kept.collect()) == ["v3", "v4", "v5"]
     many = spark.range(4000).select(F.md5(F.col("id").cast("string")).alias("row_key"),
                                     F.explode(F.array(F.lit("a"), F.lit("b"))).alias("qualifier"))
