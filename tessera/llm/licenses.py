@@ -21,7 +21,7 @@ SHINGLE = 5
 WINDOW = 2
 #: One MinHash value is a band. Equal windows share all 12 bands. A window that shares one of its two shingles with a template
 #: shares a band with probability 1 - 2 ** -12, and each shingle lies in two windows.
-BANDS = [0] + [(0x9E3779B97F4A7C15 * i) % 2**63 for i in range(1, 12)]
+BANDS = [(0x9E3779B97F4A7C15 * i) % 2**64 - 2**63 for i in range(12)]
 PUNCTUATION = ".,;:()[]{}\"'`*#/<>|_=+!?-–—“”‘’"
 
 
@@ -34,11 +34,19 @@ def shingles(text: Column) -> Column:
         lambda last, i: F.xxhash64(*(F.get(own, i + k) for k in range(SHINGLE - 1)), last))), 0)
 
 
+def _min_hash(window: Column, mask: int) -> Column:
+    """The key that comes first in the order that ``mask`` gives to all keys."""
+    return F.array_min(F.transform(window, lambda key: key.bitwiseXOR(F.lit(mask)))).bitwiseXOR(F.lit(mask))
+
+
 def band_keys(hashes: Column, step: int) -> Column:
-    """The MinHash values of all windows that begin at every ``step``-th shingle."""
-    starts = F.when(F.size(hashes) > 0, F.sequence(F.lit(0), F.size(hashes) - 1, F.lit(step))).otherwise(F.array().cast("array<int>"))
-    return F.array_distinct(F.flatten(F.transform(starts, lambda at: F.get(F.transform(F.array(F.slice(hashes, at + 1, F.lit(WINDOW))), lambda window: F.array(
-        *(F.array_min(F.transform(window, lambda key, mask=mask: key.bitwiseXOR(F.lit(mask)))).bitwiseXOR(F.lit(i)) for i, mask in enumerate(BANDS)))), 0))))
+    """The MinHash values of all windows that begin at every ``step``-th shingle, each with its band's number."""
+    def keys(at: Column) -> Column:
+        return F.get(F.transform(F.array(F.slice(hashes, at + 1, F.lit(WINDOW))), lambda window: F.array(
+            *(F.xxhash64(_min_hash(window, mask), F.lit(band)) for band, mask in enumerate(BANDS)))), 0)
+
+    starts = F.when(F.size(hashes) > 0, F.sequence(F.lit(0), F.size(hashes) - 1, F.lit(step)))
+    return F.array_distinct(F.flatten(F.transform(F.coalesce(starts, F.array().cast("array<int>")), keys)))
 
 
 def necessary_words(templates: dict[str, str], least: float) -> list[str]:

@@ -11,6 +11,7 @@ from __future__ import annotations
 
 import json
 import math
+from functools import reduce
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -22,12 +23,19 @@ POSITION_BITS = 26
 
 
 def _without(text: Column, characters: str) -> Column:
-    return F.translate(text, characters, "")
+    return reduce(lambda left, char: F.replace(left, F.lit(char)), characters, text)
 
 
 def words(text: Column) -> Column:
     """The runs of characters other than ASCII white space."""
-    return F.filter(F.split(F.translate(text, SPACES, " " * len(SPACES)), " "), lambda word: word != "")
+    spaced = reduce(lambda left, char: F.replace(left, F.lit(char), F.lit(" ")), SPACES[1:], text)
+    return F.filter(F.split(spaced, " "), lambda word: word != "")
+
+
+def _joined(keys: Column, hashes: Column, skipped: int) -> Column:
+    """Hashes of each key with the word ``skipped`` words after the key's first."""
+    return F.slice(F.zip_with(keys, F.slice(hashes, skipped + 1, F.size(hashes)), lambda key, word: F.xxhash64(key, word)),
+                   1, F.greatest(F.size(hashes) - skipped, F.lit(0)))
 
 
 def _repeat_words(keys: Column, ordered: Column) -> Column:
@@ -55,84 +63,75 @@ def _line_counts(text: Column) -> tuple[Column, Column]:
     return F.size(lines), F.size(F.array_distinct(lines))
 
 
-def with_measures(docs: DataFrame, text: str = "text") -> DataFrame:
-    """Adds the struct ``measures``; a null text is measured as an empty one.
+def measure(docs: DataFrame, text: str = "text", key: str = "doc_id") -> DataFrame:
+    """One row per document: ``key`` and the measures of its text; a null text is measured as an empty one.
 
-    Fields: ``n_words``; ``word_chars``, the characters in words;
-    ``n_symbols``; ``n_dup_lines``, lines with a word that equal an earlier
-    one; ``n_repeat_words``, words in three-word windows that the text holds
-    more than once; and ``hashes`` of the words.
+    ``n_words``; ``word_chars``, the characters in words; ``n_symbols``;
+    ``n_dup_lines``, lines with a word that equal an earlier one;
+    ``n_repeat_words``, words in three-word windows that the text holds more
+    than once; and ``grams``, the hashes of its words and pairs of words.
     """
     low = 2**POSITION_BITS - 1
-    body = F.coalesce(F.col(text), F.lit(""))
-    hashed = docs.withColumn("measures", F.struct(F.transform(words(body), lambda word: F.xxhash64(word)).alias("hashes")))
-    hashes = F.col("measures.hashes")
-    keyed = hashed.withColumn("measures", F.struct(hashes, F.transform(
-        F.slice(hashes, 3, F.size(hashes)), lambda third, i: F.xxhash64(F.get(hashes, i), F.get(hashes, i + 1), third)).alias("keys")))
-    keys = F.col("measures.keys")
-    ordered = keyed.withColumn("measures", F.struct(hashes, keys, F.sort_array(F.transform(
-        keys, lambda key, i: key.bitwiseAND(~low).bitwiseOR(i.cast("long")))).alias("ordered")))
-    lines, distinct_lines = _line_counts(body)
-    return ordered.withColumn("measures", F.struct(
-        F.size(hashes).cast("long").alias("n_words"),
-        F.length(_without(body, SPACES)).cast("long").alias("word_chars"),
-        (F.length(body) - F.length(_without(body, SYMBOLS))).cast("long").alias("n_symbols"),
+    lines, distinct_lines = _line_counts(F.col("body"))
+    # each step is a projection of its own, so that Spark computes every array once
+    own = docs.select(F.col(key).alias("key"), F.coalesce(F.col(text), F.lit("")).alias("body")).withColumn("words", words(F.col("body")))
+    own = own.select("key", "body", F.length(F.array_join("words", "")).cast("long").alias("word_chars"),
+                     F.transform("words", lambda word: F.xxhash64(word)).alias("hashes"))
+    own = own.withColumn("pairs", _joined(F.col("hashes"), F.col("hashes"), 1))
+    own = own.withColumn("windows", _joined(F.col("pairs"), F.col("hashes"), 2))
+    ordered = F.sort_array(F.transform("windows", lambda window, i: window.bitwiseAND(~low).bitwiseOR(i.cast("long"))))
+    repeated = F.get(F.transform(F.array(ordered), lambda keys: _repeat_words(F.col("windows"), keys)), 0)
+    return own.select(
+        F.col("key").alias(key), F.size("hashes").cast("long").alias("n_words"), "word_chars",
+        (F.length("body") - F.length(_without(F.col("body"), SYMBOLS))).cast("long").alias("n_symbols"),
         (lines - distinct_lines).cast("long").alias("n_dup_lines"),
-        _repeat_words(keys, F.col("measures.ordered")).alias("n_repeat_words"), hashes))
+        F.when(F.size(F.array_distinct("windows")) < F.size("windows"), repeated).otherwise(0).alias("n_repeat_words"),
+        F.concat("hashes", "pairs").alias("grams"))
 
 
-def ngram_buckets(hashes: Column, buckets: int) -> Column:
-    """Bucket numbers of all single words and word pairs."""
-    pairs = F.transform(F.slice(hashes, 2, F.size(hashes)), lambda word, i: F.xxhash64(F.get(hashes, i), word))
-    return F.transform(F.concat(hashes, pairs), lambda key: F.pmod(key, F.lit(buckets)).cast("int"))
+def _bucket(gram: Column, bits: int) -> Column:
+    return gram.bitwiseAND(2**bits - 1).cast("int")
 
 
 def looks_trusted(text: Column) -> Column:
-    """Texts of some length without symbols or repeated lines, mostly in lower case."""
+    """Texts of some length without symbols or repeated lines that are not all in capitals."""
     lines, distinct_lines = _line_counts(text)
-    chars = F.length(_without(text, SPACES))
-    return F.coalesce((chars >= 200) & (F.length(_without(text, SYMBOLS)) == F.length(text)) & (lines == distinct_lines)
-                      & (F.length(_without(text, "ABCDEFGHIJKLMNOPQRSTUVWXYZ")) >= 0.9 * F.length(text)), F.lit(False))
-
-
-def log_ratios(docs: DataFrame, trusted: Column, text: str = "text", buckets: int = 10_000, prior: float = 1.0) -> list[float]:
-    """Per bucket, the log of its share among trusted n-grams over its share among all n-grams."""
-    hashes = docs.select(F.transform(words(F.coalesce(F.col(text), F.lit(""))), lambda word: F.xxhash64(word)).alias("hashes"),
-                         trusted.cast("long").alias("trusted"))
-    rows = (hashes.select("trusted", F.explode(ngram_buckets(F.col("hashes"), buckets)).alias("bucket"))
-            .groupBy("bucket").agg(F.count("*").alias("every"), F.sum("trusted").alias("good")).collect())
-    every, good = [prior] * buckets, [prior] * buckets
+    return F.coalesce((F.length(text) >= 250) & (F.length(_without(text, SYMBOLS)) == F.length(text)) & (lines == distinct_lines)
+                      & (text != F.upper(text)), F.lit(False))
+
+
+def log_ratios(docs: DataFrame, trusted: Column, text: str = "text", bits: int = 14, prior: float = 1.0) -> list[float]:
+    """Per bucket of hashed words and word pairs, the log of its share among trusted texts over its share among all texts."""
+    own = docs.select(trusted.cast("long").alias("trusted"), F.transform(
+        words(F.coalesce(F.col(text), F.lit(""))), lambda word: F.xxhash64(word)).alias("hashes"))
+    grams = F.concat("hashes", _joined(F.col("hashes"), F.col("hashes"), 1))
+    rows = (own.select("trusted", F.explode(grams).alias("gram")).groupBy(_bucket(F.col("gram"), bits).alias("bucket"))
+            .agg(F.count("*").alias("every"), F.sum("trusted").alias("good")).collect())
+    every, good = [prior] * 2**bits, [prior] * 2**bits
     for row in rows:
         every[row.bucket] += row.every
         good[row.bucket] += row.good
-    if sum(good) == prior * buckets:
-        return [0.0] * buckets
+    if not any(row.good for row in rows):
+        return [0.0] * 2**bits
     shift = math.log(sum(every) / sum(good))
     return [math.log(g / e) + shift for g, e in zip(good, every, strict=True)]
 
 
-def judge(docs: DataFrame, ratios: list[float], text: str = "text", least: float = -0.06) -> DataFrame:
-    """Adds ``measures``, ``log_ratio``, ``base_failed`` and ``kept``.
+def judge(docs: DataFrame, ratios: list[float], text: str = "text", key: str = "doc_id", least: float = -0.07) -> DataFrame:
+    """The measures of every document with ``log_ratio``, ``base_failed`` and ``kept``.
 
-    ``log_ratio`` is the mean over the document's n-grams; null without any.
-    ``docs`` must not have columns of these names.
+    ``log_ratio`` is the mean over the document's words and word pairs, 0
+    without any. Rows with equal keys are judged one by one.
     """
-    taken = {"measures", "log_ratio", "base_failed", "kept"} & set(docs.columns)
-    if taken:
-        raise ValueError(f"documents already have columns {sorted(taken)}")
-    table = F.from_json(F.lit(json.dumps(ratios)), "array<double>")
-    measured = with_measures(docs, text)
-    found = F.transform(ngram_buckets(F.col("measures.hashes"), len(ratios)), lambda bucket: F.get(table, bucket))
-    n_words, repeated = F.col("measures.n_words"), F.col("measures.n_repeat_words")
-    total = F.aggregate(found, F.lit(0.0), lambda total, ratio: total + ratio)
-    failed = (n_words < 50) | (100 * repeated > 50 * n_words)
-    return (measured.withColumn("log_ratio", F.when(n_words > 0, total / (2 * n_words - 1)))
-            .withColumn("base_failed", failed)
-            .withColumn("kept", ~F.col("base_failed") & (F.col("log_ratio") >= least)))
+    table, bits = F.from_json(F.lit(json.dumps(ratios)), "array<double>"), len(ratios).bit_length() - 1
+    total = F.aggregate("grams", F.lit(0.0), lambda total, gram: total + F.get(table, _bucket(gram, bits)))
+    failed = (F.col("n_words") < 50) | (100 * F.col("n_repeat_words") > 50 * F.col("n_words"))
+    judged = measure(docs, text, key).withColumn("log_ratio", total / F.greatest(F.size("grams"), F.lit(1))).withColumn("base_failed", failed)
+    return judged.drop("grams").withColumn("kept", ~F.col("base_failed") & (F.col("log_ratio") >= least))
 
 
 def document_verdicts(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Measures and verdict of every document."""
     docs = spark.read.parquet(f"{sf_dir}/documents.parquet").select("doc_id", "text")
-    measures = [F.col(f"measures.{name}") for name in ("n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words")]
-    return judge(docs, log_ratios(docs, looks_trusted(F.col("text")))).select("doc_id", *measures, "base_failed", "kept", "log_ratio")
+    return judge(docs, log_ratios(docs, looks_trusted(F.col("text")))).select(
+        "doc_id", "n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words", "base_failed", "kept", "log_ratio")
