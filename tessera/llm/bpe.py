@@ -36,7 +36,7 @@ def read_ranks(path: str) -> dict[str, int]:
 
 
 def _bucketed(entries: dict, value_type: str) -> tuple[Column, int]:
-    count = max(1, len(entries) // BUCKET_ENTRIES)
+    count = 1 << max(0, (len(entries) // BUCKET_ENTRIES).bit_length())
     buckets: list[dict] = [{} for _ in range(count)]
     for key, value in entries.items():
         buckets[zlib.crc32(key.encode()) % count][key] = value
@@ -45,7 +45,7 @@ def _bucketed(entries: dict, value_type: str) -> tuple[Column, int]:
 
 def _find(table: Column, count: int, key: Column) -> Column:
     """The value of ``key``, or null."""
-    return F.try_element_at(F.get(table, (F.crc32(key) % count).cast("int")), key)
+    return F.try_element_at(F.get(table, F.crc32(key).bitwiseAND(count - 1).cast("int")), key)
 
 
 def _let(value: Column, use: Callable[[Column], Column]) -> Column:
@@ -88,13 +88,13 @@ class BytePairEncoder:
                 pieces, ranks = state["pieces"], state["ranks"]
 
                 def merged(joined: Column) -> Column:
-                    before = F.when(at > 1, rank(F.concat(F.get(pieces, at - 2), joined)))
-                    after = F.when(at < F.size(ranks), rank(F.concat(joined, F.get(pieces, at + 1))))
+                    before = F.when(at > 1, F.array(rank(F.concat(F.get(pieces, at - 2), joined)))).otherwise(F.slice(ranks, 1, 0))
+                    after = F.when(at < F.size(ranks), F.array(rank(F.concat(joined, F.get(pieces, at + 1))))).otherwise(F.slice(ranks, 1, 0))
                     return F.struct(
                         F.concat(F.slice(pieces, 1, at - 1), F.array(joined),
                                  F.slice(pieces, at + 2, F.size(pieces))).alias("pieces"),
                         F.concat(F.slice(ranks, 1, F.greatest(at - 2, F.lit(0))),
-                                 F.array_compact(F.array(before, after)),
+                                 before, after,
                                  F.slice(ranks, at + 2, F.size(pieces))).alias("ranks"))
 
                 return _let(F.concat(F.get(pieces, at - 1), F.get(pieces, at)), merged)
@@ -126,7 +126,7 @@ class BytePairEncoder:
         top = counts.orderBy(F.desc("count"), "word").limit(limit)
         return {row.word: row.ids for row in top.select("word", self.encode_word(F.col("word")).alias("ids")).collect()}
 
-    def encode(self, docs: DataFrame, text: str = "text", ids: str = "ids", cached_words: int = 200_000) -> DataFrame:
+    def encode(self, docs: DataFrame, text: str = "text", ids: str = "ids", cached_words: int = 400_000) -> DataFrame:
         """Adds the column ``ids`` (array<int>) with the ids of ``text``.
 
         A null or empty text has no ids. Special tokens are never produced:
