@@ -68,23 +68,28 @@ def _logistic(x: np.ndarray) -> np.ndarray:
     return 1 / (1 + np.exp(-np.clip(x, -35, 35)))
 
 
-def _choose_terms(texts: pa.Array, labels: np.ndarray, n_terms: int, min_texts: int) -> np.ndarray:
-    """Half of the terms are those most tied to either label, half the most widespread."""
-    held = []
-    for row, _, text, hashes in _terms(texts):
-        order = np.lexsort((np.tile(text, len(hashes)), flat := hashes.ravel()))
-        flat, owner = flat[order], np.tile(text, len(hashes))[order]
-        new = np.ones(len(flat), bool)
-        new[1:] = (flat[1:] != flat[:-1]) | (owner[1:] != owner[:-1])
-        held.append((flat[new], labels[owner[new] + row]))
-    terms, number = np.unique(np.concatenate([h for h, _ in held]), return_inverse=True)
-    texts_with, toxic_with = np.bincount(number), np.bincount(number, np.concatenate([y for _, y in held]))
-    enough = np.flatnonzero(texts_with >= min_texts)
-    texts_with, toxic_with = texts_with[enough], toxic_with[enough]
+def _choose_terms(texts: pa.Array, labels: np.ndarray, n_terms: int, min_texts: int, bits: int = 21) -> np.ndarray:
+    """Half of the terms are those most tied to either label, half the most widespread.
+
+    Terms are counted in 2 ** ``bits`` buckets, so the memory does not depend on the texts.
+    """
+    mask = np.uint64(2**bits - 1)
+    texts_with, toxic_with = np.zeros(2**bits, np.float32), np.zeros(2**bits, np.float32)
+    for row, end, text, hashes in _terms(texts):
+        for level in hashes:
+            held = np.unique((text.astype(np.uint64) << np.uint64(bits)) | (level & mask))
+            owner, bucket = (held >> np.uint64(bits)).astype(np.int64), (held & mask).astype(np.int64)
+            np.add.at(texts_with, bucket, np.float32(1))
+            np.add.at(toxic_with, bucket, labels[row:end][owner].astype(np.float32))
     share = labels.mean()
     tie = np.abs(toxic_with - share * texts_with) / np.sqrt(share * (1 - share) * texts_with + 1e-9)
-    chosen = np.union1d(np.argsort(-tie, kind="stable")[: n_terms // 2], np.argsort(-texts_with, kind="stable")[: n_terms // 2])
-    return terms[enough][chosen]
+    tie[texts_with < min_texts] = texts_with[texts_with < min_texts] = 0
+    chosen = np.zeros(2**bits, bool)
+    for value in (tie, texts_with):
+        chosen[np.argpartition(-value, n_terms // 2)[: n_terms // 2]] = True
+    chosen &= texts_with > 0
+    terms = [np.unique(level[chosen[(level & mask).astype(np.int64)]]) for *_, hashes in _terms(texts) for level in hashes]
+    return np.unique(np.concatenate(terms))
 
 
 def train(texts: pa.Array, labels: np.ndarray, n_terms: int = 2048, n_factors: int = 8, min_texts: int = 5,
@@ -95,17 +100,21 @@ def train(texts: pa.Array, labels: np.ndarray, n_terms: int = 2048, n_factors: i
     share of label 1 (0.5 without rows).
     """
     share = labels.mean() if len(labels) else 0.5
-    if not 0 < share < 1:
+    if not len(labels) or not 0 < share < 1:
         return FactorizationMachine(np.zeros(1, np.uint64), 35.0 * np.sign(share - 0.5), np.zeros(1), np.zeros((1, n_factors)))
     terms = _choose_terms(texts, labels, n_terms, min_texts)
     if not len(terms):
         return FactorizationMachine(np.zeros(1, np.uint64), float(np.log(share / (1 - share))), np.zeros(1), np.zeros((1, n_factors)))
     random = np.random.default_rng(seed)
-    model = FactorizationMachine(terms, float(np.log(share / (1 - share))), np.zeros(len(terms)),
-                                 random.normal(0, 0.01, (len(terms), n_factors)))
+    start = float(np.log(share / (1 - share)))
+    model = FactorizationMachine(terms, start, np.zeros(len(terms)), np.zeros((len(terms), n_factors)))
+    text, term = model.held_terms(texts)
+    support = np.bincount(term, minlength=len(terms)) >= min_texts  # drops rare terms that share a bucket with a chosen one
+    column = np.cumsum(support) - 1
+    terms, known = terms[support], support[term]
     held = np.zeros((len(texts), len(terms)), np.uint8)
-    held[model.held_terms(texts)] = 1
-    values = np.concatenate([[model.bias], model.weights, model.factors.ravel()])
+    held[text[known], column[term[known]]] = 1
+    values = np.concatenate([[start], np.zeros(len(terms)), random.normal(0, 0.01, len(terms) * n_factors)])
     mean, square, steps = np.zeros_like(values), np.zeros_like(values), 0
     for epoch in range(epochs):
         order = random.permutation(len(texts))
