@@ -46,11 +46,16 @@ def risk_rank(rate: Column) -> Column:
             .otherwise(F.lit("G1")))
 
 
+def plain_number(text: Column) -> Column:
+    """A decimal number as a double; NULL for any other text, such as NaN, Infinity or 0.8d."""
+    return F.when(text.rlike(r"^\s*[+-]?(\d+\.?\d*|\.\d+)([eE][+-]?\d+)?\s*$"), text.try_cast("double"))
+
+
 def risk_events(change_rows: DataFrame) -> DataFrame:
     """Rate, rate change (old rate 0 on insert; unchanged when an update lacks
     a numeric old rate) and risk band per changed row with a numeric rate."""
-    rate = F.col("mor_rate").try_cast("double")
-    old = F.col("old_mor_rate").try_cast("double")
+    rate = plain_number(F.col("mor_rate"))
+    old = plain_number(F.col("old_mor_rate"))
     prior = F.when(F.col("type") == "INSERT", F.lit(0.0)).otherwise(F.coalesce(old, rate))
     return (change_rows.where(rate.isNotNull())
             .select("msg_id", "pos", "p_num", risk_rank(rate).alias("risk_rank"), rate.alias("mor_rate"),

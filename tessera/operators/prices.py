@@ -222,9 +222,8 @@ def period_change(df: DataFrame, keys: list[str], date: str, values: list[str],
                   how: str) -> DataFrame:
     """Joins each row to the same key ``months`` months earlier. ``how`` is
     'inner' (rows without a comparison drop) or 'left' (previous value 0)."""
-    prev = df.select(*keys, F.add_months(F.col(date), months).alias(date),
-                     *[F.col(v).alias(f"_prev_{v}") for v in values])
-    joined = df.join(prev, [*keys, date], how)
+    prev = df.select(*keys, F.col(date).alias("_then"), *[F.col(v).alias(f"_prev_{v}") for v in values])
+    joined = df.withColumn("_then", F.add_months(date, -months)).join(prev, [*keys, "_then"], how).drop("_then")
     for v in values:
         joined = joined.withColumn(f"_prev_{v}", F.coalesce(F.col(f"_prev_{v}"), F.lit(0)))
     return joined
@@ -249,9 +248,8 @@ def official_price_change(prices: DataFrame, ext: DataFrame, result_type: str =
     month = period_change(daily, keys, "issue_date", vals, 1, "inner")
     month = month.select(*keys, "issue_date", *vals,
                          *[F.col(f"_prev_{v}").alias(f"_m_{v}") for v in vals])
-    prev_year = daily.select(*keys, F.add_months("issue_date", 12).alias("issue_date"),
-                             *[F.col(v).alias(f"_y_{v}") for v in vals])
-    both = month.join(prev_year, [*keys, "issue_date"], "left")
+    prev_year = daily.select(*keys, F.col("issue_date").alias("_then"), *[F.col(v).alias(f"_y_{v}") for v in vals])
+    both = month.withColumn("_then", F.add_months("issue_date", -12)).join(prev_year, [*keys, "_then"], "left")
 
     def ratio(v, tag):
         prev = F.coalesce(F.col(f"_{tag}_{v}"), F.lit(0).cast("decimal(18,4)"))

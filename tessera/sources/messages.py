@@ -46,14 +46,18 @@ def text_schema(fields: list[str]) -> T.StructType:
 
 
 def parse_json(line: Column, schema: T.StructType) -> Column:
-    return F.from_json(line, schema, {"mode": "PERMISSIVE", "columnNameOfCorruptRecord": CORRUPT})
+    return F.from_json(line, schema, {"mode": "PERMISSIVE", "columnNameOfCorruptRecord": CORRUPT, "allowSingleQuotes": "false"})
+
+
+def holds_one_object(line: Column) -> Column:
+    """The line is one JSON object: as the content of an array it is a single element."""
+    elements = F.json_array_length(F.concat(F.lit("["), line, F.lit("]")))
+    return line.rlike(r'^\s*\{\s*["}]') & F.coalesce(elements == 1, F.lit(False))
 
 
 def is_json_object(line: Column, parsed: Column) -> Column:
     """The line parsed as exactly one JSON object."""
-    stripped = F.trim(line)
-    return (parsed.isNotNull() & parsed[CORRUPT].isNull()
-            & stripped.startswith("{") & stripped.endswith("}"))
+    return parsed.isNotNull() & parsed[CORRUPT].isNull() & holds_one_object(line)
 
 
 def topic_lines(spark: SparkSession, root: str, topics: list[str], day: str | None = None) -> DataFrame:
