@@ -160,7 +160,9 @@ def replace_personal_data(docs: DataFrame, secret: str, text: str = "text") -> D
 
     Null and empty texts stay. Equal texts get equal results.
     """
-    key = "personal_text_key"
+    key, new_values = "text_key", "text_surrogates"
+    while {key, new_values} & set(docs.columns):
+        key, new_values = key + "_", new_values + "_"
     found = (docs.where(F.col(text).rlike(HINT)).select(F.md5(text).alias(key), F.regexp_extract_all(text, F.lit(PATTERN), F.lit(0)).alias("mentions"))
              .where(F.size("mentions") > 0).dropDuplicates([key]))
     mention, kind = F.col("mention"), F.col("mention_kind")
@@ -172,12 +174,12 @@ def replace_personal_data(docs: DataFrame, secret: str, text: str = "text") -> D
     new = (parts.join(assign_surrogates(parts.select("kind", "value"), secret), ["kind", "value"])
            .groupBy("mention", "mention_kind").agg(F.array_sort(F.collect_list(F.struct("part", "surrogate"))).alias("new"))
            .select("mention", _rebuilt(mention, kind, F.col("new.surrogate")).alias("surrogate")))
-    by_text = mentions.join(new, "mention").groupBy(key).agg(F.array_sort(F.collect_list(F.struct("place", "surrogate"))).alias("surrogates"))
+    by_text = mentions.join(new, "mention").groupBy(key).agg(F.array_sort(F.collect_list(F.struct("place", "surrogate"))).alias(new_values))
     between = F.split(F.col(text), PATTERN, -1)
-    rewritten = F.array_join(F.flatten(F.zip_with(between, F.col("surrogates.surrogate"), lambda kept, put: F.array(
+    rewritten = F.array_join(F.flatten(F.zip_with(between, F.col(new_values)["surrogate"], lambda kept, put: F.array(
         kept, F.coalesce(put, F.lit(""))))), "")
     joined = docs.withColumn(key, F.md5(text)).join(by_text, key, "left")
-    return joined.select(*(F.when(F.col("surrogates").isNull(), F.col(text)).otherwise(rewritten).alias(text) if name == text
+    return joined.select(*(F.when(F.col(new_values).isNull(), F.col(text)).otherwise(rewritten).alias(text) if name == text
                            else F.col(name) for name in docs.columns))
 
 

@@ -101,7 +101,10 @@ def test_personal_data_is_replaced_consistently(spark):
     # the persons, numbers and passwords are made up for the test
     texts = ["Mr. John Smith, +1 (988) 555-2485", "Call 988-555-2485 or mail a.b@host.example.com", "Mrs. Anna SMITH of 10.2.3.4",
              "password=cd5c291ad0fad3 4041894974608795", "nothing 12 here", None, ""]
-    new = [row.text for row in personal.replace_personal_data(rows(spark, texts), "key").orderBy("doc_id").collect()]
+    docs = rows(spark, texts).withColumns({"text_key": F.lit(1), "text_surrogates": F.lit(2)})  # names that the operator uses itself
+    replaced = personal.replace_personal_data(docs, "key")
+    assert replaced.columns == docs.columns
+    new = [row.text for row in replaced.orderBy("doc_id").collect()]
     assert new[4:] == texts[4:]
     for old in ("John", "Smith", "555-2485", "a.b@", "SMITH", "10.2.3.4", "cd5c291ad0fad3", "4041894974608795"):
         assert not any(old in text for text in new[:4])
