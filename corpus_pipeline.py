@@ -20,8 +20,11 @@ from tessera.session import run_dir
 
 def keep_good_quality(spark: SparkSession, docs: DataFrame, sf_dir: str, least: float = 0.3) -> DataFrame:
     """Drops documents that are probably of bad quality."""
-    scored = score_quality(docs, quality_model(spark, docs, sf_dir), score="quality_score")
-    return scored.where(F.col("quality_score") >= least).select(*docs.columns)
+    score = "quality_score"
+    while score in docs.columns:
+        score += "_"
+    scored = score_quality(docs, quality_model(spark, docs, sf_dir), score=score)
+    return scored.where(F.col(score) >= least).select(*docs.columns)
 
 
 def keep_one_of_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
