@@ -31,10 +31,9 @@ def unescape(text: Column) -> Column:
 
 
 def _conversations(turns: DataFrame) -> DataFrame:
-    """Per conversation its formatted turns, and per turn the path of its node in the tree.
+    """Per conversation its formatted turns, the tree node of each, and where each ends in the conversation.
 
-    A path has 32 characters for each turn up to its own, so a parent's path
-    begins its children's paths.
+    A node's name is a digest of its turn and its parent's name.
     """
     ordered = F.array_sort(F.collect_list(F.struct(
         F.coalesce(F.col("turn").cast("long"), F.lit(2**63 - 1)).alias("turn"), F.coalesce("role", F.lit("")).alias("role"),
@@ -43,12 +42,42 @@ def _conversations(turns: DataFrame) -> DataFrame:
     parts = grouped.select("conv_id", F.transform("turns", lambda t: F.struct(
         F.concat(F.lit(TURN), escape(t["role"]), F.lit(TEXT)).alias("head"), escape(t["text"]).alias("body"),
         (t["role"] == "assistant").alias("learn"))).alias("parts"))
-    keyed = parts.withColumn("keys", F.transform("parts", lambda p: F.md5(F.concat(p["head"], p["body"]))))
-    return keyed.withColumn("paths", F.transform("keys", lambda _, i: F.array_join(F.slice("keys", 1, i + 1), "")))
+
+    def follow(path: Column, part: Column) -> Column:
+        name = F.md5(F.concat(F.coalesce(F.try_element_at(path["nodes"], F.lit(-1)), F.lit("")), part["head"], part["body"]))
+        end = F.coalesce(F.try_element_at(path["ends"], F.lit(-1)), F.lit(0)) + F.length(part["head"]) + F.length(part["body"]) + len(END)
+        return F.struct(F.array_append(path["nodes"], name).alias("nodes"), F.array_append(path["ends"], end.cast("long")).alias("ends"))
+
+    nothing = F.struct(F.array().cast("array<string>").alias("nodes"), F.array().cast("array<bigint>").alias("ends"))
+    return parts.withColumn("path", F.aggregate("parts", nothing, follow)).select("conv_id", "parts", "path.nodes", "path.ends")
+
+
+def _branches(conversations: DataFrame) -> DataFrame:
+    """The depth-first layout: per distinct conversation, the turns that it adds to the stream and where they start.
+
+    In the order of their nodes, a conversation shares with the one before it
+    all the turns that it shares with any earlier one. What follows these
+    ``shared`` turns is new and lies in one piece at ``start``.
+    """
+    distinct = conversations.select("nodes", "ends", F.element_at("nodes", -1).alias("branch")).dropDuplicates(["branch"])
+    spread = distinct.repartitionByRange("nodes").sortWithinPartitions("nodes")
+    spread = materialize(spread.withColumn("row", F.monotonically_increasing_id()).withColumn("part", F.shiftright("row", 33)))
+    in_order = Window.partitionBy("part").orderBy("row")
+    edges = spread.groupBy("part").agg(F.max_by("nodes", "row").alias("last")).select(
+        "part", F.lag("last").over(Window.orderBy("part")).alias("edge"))
+    before = F.coalesce(F.lag("nodes").over(in_order), "edge")
+    compared = spread.join(F.broadcast(edges), "part").withColumn("shared", F.coalesce(F.size(F.array_intersect("nodes", before)), F.lit(0)))
+    skipped = compared.withColumn("skipped", F.coalesce(F.get("ends", F.col("shared") - 1), F.lit(0)))
+    added = F.element_at("ends", -1) - F.col("skipped")
+    laid = materialize(skipped.withColumn("added", added).withColumn("reached", F.sum("added").over(in_order)).drop("edge"))
+    offsets = laid.groupBy("part").agg(F.sum("added").alias("total")).select("part", F.coalesce(F.sum("total").over(
+        Window.orderBy("part").rowsBetween(Window.unboundedPreceding, -1)), F.lit(0)).alias("offset"))
+    return laid.join(F.broadcast(offsets), "part").select(
+        "branch", "nodes", "ends", "shared", "skipped", (F.col("offset") + F.col("reached") - F.col("added")).alias("start"))
 
 
 def prefix_tree(turns: DataFrame) -> tuple[DataFrame, DataFrame]:
-    """The tree's nodes and, per conversation, its last node.
+    """The tree's nodes and, per conversation, its way through them.
 
     ``turns`` has the columns conv_id, turn, role and text. Turns are ordered
     by turn (null last), then role and text; repeated rows are repeated turns.
@@ -56,46 +85,42 @@ def prefix_tree(turns: DataFrame) -> tuple[DataFrame, DataFrame]:
     Nodes: ``node``; ``content``, the formatted turn; ``start`` and ``end`` in
     the stream; ``position``, the position id of the first character;
     ``loss_start`` and ``loss_end`` in the stream (the text of an assistant
-    turn, else null); and ``attends``, an array of (start, end).
-    Conversations: ``conv_id``, ``node`` and ``n_turns``.
-
-    A conversation of n turns needs paths of n² / 2 keys.
+    turn, else null); and ``attends``, an array of (start, end) in which
+    neighbouring ancestors share one interval.
+    Conversations: ``conv_id`` and ``nodes``, first turn first.
     """
-    conversations = _conversations(turns)
+    conversations = materialize(_conversations(turns))
+    branches = _branches(conversations)
+    own = F.expr("slice(transform(nodes, (node, i) -> struct(node, ifnull(get(ends, i - 1), 0) as position, ends[i] as reach)), shared + 1, size(nodes))")
+    placed = branches.select("branch", F.col("start").alias("branch_start"), "skipped", F.explode(own).alias("n")).select(
+        "branch", "branch_start", "n.node", "n.position", (F.col("branch_start") + F.col("n.position") - F.col("skipped")).alias("start"),
+        (F.col("branch_start") + F.col("n.reach") - F.col("skipped")).alias("end"))
+    above = branches.select("branch", F.explode(F.slice("nodes", F.lit(1), F.col("shared"))).alias("node"))
+    spans = above.join(placed.select("node", "start", "end"), "node").groupBy("branch").agg(
+        F.collect_list("start").alias("starts"), F.collect_list("end").alias("ends"))
+
+    def attended(start: Column, end: Column) -> Column:
+        """Joins intervals that touch: a start that is also an end is inside."""
+        starts, ends = (F.coalesce(F.col(name), F.array().cast("array<bigint>")) for name in ("starts", "ends"))
+        starts, ends = F.array_append(starts, start), F.array_append(ends, end)
+        return F.arrays_zip(F.array_sort(F.array_except(starts, ends)).alias("start"), F.array_sort(F.array_except(ends, starts)).alias("end"))
+
     content = F.concat("part.head", "part.body", F.lit(END))
-    length = F.length(content).cast("long")
-    placed = conversations.select("paths", F.posexplode("parts").alias("depth", "part")).select(
-        F.get("paths", F.col("depth")).alias("path"), content.alias("content"),
-        F.length("part.head").alias("head"), F.length("part.body").alias("body"), F.col("part.learn").alias("learn"))
-    nodes = placed.dropDuplicates(["path"]).withColumn("length", F.length("content").cast("long"))
-    spread = nodes.repartitionByRange("path").sortWithinPartitions("path")
-    spread = materialize(spread.withColumn("row", F.monotonically_increasing_id()).withColumn("part", F.shiftright("row", 33)))
-    parts = spread.groupBy("part").agg(F.sum("length").alias("total"))
-    before = parts.select("part", F.coalesce(F.sum("total").over(
-        Window.orderBy("part").rowsBetween(Window.unboundedPreceding, -1)), F.lit(0)).alias("before"))
-    here = F.sum("length").over(Window.partitionBy("part").orderBy("row").rowsBetween(Window.unboundedPreceding, 0))
-    laid = materialize(spread.join(F.broadcast(before), "part").withColumn("end", F.col("before") + here)
-                       .withColumn("start", F.col("end") - F.col("length")).withColumn("node", F.md5("path")))
-    levels = F.sequence(F.lit(32), F.length("path"), F.lit(32))
-    reach = laid.select("node", F.explode(F.transform(levels, lambda n: F.md5(F.substring(F.col("path"), F.lit(1), n)))).alias("ancestor"))
-    spans = laid.select(F.col("node").alias("ancestor"), "start", "end")
-    attends = reach.join(spans, "ancestor").groupBy("node").agg(F.array_sort(F.collect_list(F.struct("start", "end"))).alias("attends"))
-    loss_start = F.when(F.col("learn"), F.col("start") + F.col("head"))
-    tree = laid.join(attends, "node").select(
-        "node", "content", "start", "end",
-        F.aggregate("attends", -F.col("length"), lambda total, span: total + span["end"] - span["start"]).alias("position"),
-        loss_start.alias("loss_start"), (loss_start + F.col("body")).alias("loss_end"), "attends")
-    last = conversations.select("conv_id", F.md5(F.element_at("paths", -1)).alias("node"), F.size("paths").cast("long").alias("n_turns"))
-    return tree, last
+    texts = conversations.select(F.explode(F.arrays_zip("nodes", "parts")).alias("n")).select(
+        F.col("n.nodes").alias("node"), F.col("n.parts").alias("part")).dropDuplicates(["node"])
+    loss_start = F.when(F.col("part.learn"), F.col("start") + F.length("part.head"))
+    tree = placed.join(spans, "branch", "left").withColumn("attends", attended(F.col("branch_start"), F.col("end"))).join(texts, "node").select(
+        "node", content.alias("content"), "start", "end", "position", loss_start.alias("loss_start"),
+        (loss_start + F.length("part.body")).alias("loss_end"), "attends")
+    return tree, conversations.select("conv_id", "nodes")
 
 
 def read_back(tree: DataFrame, conversations: DataFrame) -> DataFrame:
     """Per conversation the ``formatted`` text, and its ``turns`` and ``learnt`` texts as they were before formatting."""
-    ends = conversations.join(tree.select("node", "attends"), "node")
-    spans = ends.select("conv_id", F.explode("attends.start").alias("start"))
     learnt = F.expr("substring(content, loss_start - start + 1, loss_end - loss_start)")
-    parts = spans.join(tree.select("start", "content", F.when(F.col("loss_start").isNotNull(), learnt).alias("learnt")), "start")
-    joined = parts.groupBy("conv_id").agg(F.array_sort(F.collect_list(F.struct("start", "content", "learnt"))).alias("parts"))
+    parts = conversations.select("conv_id", F.posexplode("nodes").alias("depth", "node")).join(
+        tree.select("node", "content", F.when(F.col("loss_start").isNotNull(), learnt).alias("learnt")), "node")
+    joined = parts.groupBy("conv_id").agg(F.array_sort(F.collect_list(F.struct("depth", "content", "learnt"))).alias("parts"))
     pattern = F.lit(rf"(?s)\Q{TURN}\E(.*?)\Q{TEXT}\E(.*?)\Q{END}\E")
     formatted = joined.select("conv_id", F.array_join("parts.content", "").alias("formatted"),
                               F.transform(F.array_compact("parts.learnt"), unescape).alias("learnt"))
@@ -109,7 +134,7 @@ def conversation_digests(turns: DataFrame) -> DataFrame:
     tree, conversations = prefix_tree(turns)
     said = F.array_join(F.transform("turns", lambda t: F.concat(t["role"], F.lit("\n"), t["text"], F.lit("\n"))), "")
     learnt = F.array_join("learnt", "")
-    return read_back(materialize(tree), conversations).select(
+    return read_back(tree, conversations).select(
         "conv_id", F.size("turns").cast("long").alias("n_turns"), F.sha2(said, 256).alias("turns_sha256"),
         F.length(learnt).cast("long").alias("loss_chars"), F.sha2(learnt, 256).alias("loss_sha256"),
         F.length("formatted").cast("long").alias("formatted_chars"))
