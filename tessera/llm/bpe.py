@@ -9,7 +9,9 @@ where it occurs, so the lookup changes the cost and never the ids.
 Bytes are written as the characters U+0000 to U+00FF (ISO-8859-1), because
 Spark compares and joins strings natively. The rank table is a literal of the
 plan: Spark searches a map from its first key to its last, so the table is an
-array of small maps, chosen by the checksum of the piece.
+array of small maps, chosen by the checksum of the piece. The looked-up words
+come from a scalar subquery instead, whose value reaches each task as one
+block of bytes; as a literal it would be a million objects.
 """
 
 from __future__ import annotations
@@ -19,13 +21,17 @@ import json
 import os
 import zlib
 from collections.abc import Callable
+from itertools import accumulate
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tessera.session import materialize
+
 SPLIT_PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
 NO_RANK = 2**31 - 1
 BUCKET_ENTRIES = 3
+WORDS_PER_TASK = 50_000
 
 
 def read_ranks(path: str) -> dict[str, int]:
@@ -35,12 +41,13 @@ def read_ranks(path: str) -> dict[str, int]:
         return {base64.b64decode(piece).decode("latin-1"): int(rank) for piece, rank in pairs}
 
 
-def _bucketed(entries: dict, value_type: str) -> tuple[Column, int]:
+def _bucketed(entries: dict, value_type: str) -> tuple[str, str, int]:
+    """``entries`` as JSON, its type, and the number of small maps in it."""
     count = 1 << max(0, (len(entries) // BUCKET_ENTRIES).bit_length())
     buckets: list[dict] = [{} for _ in range(count)]
     for key, value in entries.items():
         buckets[zlib.crc32(key.encode()) % count][key] = value
-    return F.from_json(F.lit(json.dumps(buckets)), f"array<map<string,{value_type}>>"), count
+    return json.dumps(buckets), f"array<map<string,{value_type}>>", count
 
 
 def _find(table: Column, count: int, key: Column) -> Column:
@@ -49,8 +56,8 @@ def _find(table: Column, count: int, key: Column) -> Column:
 
 
 def _let(value: Column, use: Callable[[Column], Column]) -> Column:
-    """``use(value)`` with ``value`` computed once."""
-    return F.get(F.transform(F.array(value), use), 0)
+    """``use(value)`` with ``value`` computed once: a fold over no elements, which ends in ``use``."""
+    return F.aggregate(F.array().cast("array<int>"), value, lambda same, _: same, use)
 
 
 def _byte_string(text: Column) -> Column:
@@ -70,7 +77,8 @@ class BytePairEncoder:
     """Encodes and decodes columns by one vocabulary of ranks."""
 
     def __init__(self, ranks: dict[str, int]):
-        self.ranks, self.rank_buckets = _bucketed(ranks, "int")
+        table, table_type, self.rank_buckets = _bucketed(ranks, "int")
+        self.ranks = F.from_json(F.lit(table), table_type)
         pieces = [""] * (max(ranks.values()) + 1)
         for piece, rank in ranks.items():
             pieces[rank] = piece
@@ -121,10 +129,15 @@ class BytePairEncoder:
         return _let(self.ranks, with_table)
 
     def frequent_words(self, docs: DataFrame, text: str, limit: int) -> dict[str, list[int]]:
-        """Ids of the ``limit`` most frequent distinct words of all texts."""
+        """Ids of the most frequent distinct words of all texts, at most ``limit``."""
         counts = docs.select(F.explode(split_words(F.col(text))).alias("word")).groupBy("word").count()
-        top = counts.orderBy(F.desc("count"), "word").limit(limit)
-        return {row.word: row.ids for row in top.select("word", self.encode_word(F.col("word")).alias("ids")).collect()}
+        counts = materialize(counts.select("word", F.floor(F.log2("count") * 8).alias("level")))
+        levels = sorted(counts.groupBy("level").count().collect(), reverse=True)
+        within = [row.level for row, total in zip(levels, accumulate(words for _, words in levels), strict=True) if total <= limit]
+        if not within:
+            return {}
+        chosen = counts.where(F.col("level") >= within[-1]).select("word").repartition(max(1, limit // WORDS_PER_TASK))
+        return {row.word: row.ids for row in chosen.select("word", self.encode_word(F.col("word")).alias("ids")).collect()}
 
     def encode(self, docs: DataFrame, text: str = "text", ids: str = "ids", cached_words: int = 400_000) -> DataFrame:
         """Adds the column ``ids`` (array<int>) with the ids of ``text``.
@@ -133,10 +146,15 @@ class BytePairEncoder:
         their strings are ordinary text. ``cached_words`` bounds the words
         that are looked up instead of folded in place (about 100 bytes each).
         """
-        known, buckets = _bucketed(self.frequent_words(docs, text, cached_words), "array<int>")
-        encoded = F.transform(split_words(F.col(text)), lambda word: F.coalesce(
-            _find(known, buckets, word), self.encode_word(word)))
-        return docs.withColumn(ids, F.flatten(encoded))
+        table, table_type, buckets = _bucketed(self.frequent_words(docs, text, cached_words), "array<int>")
+        row = docs.sparkSession.createDataFrame([(table,)], "words string").select(F.from_json("words", table_type))
+        known = "known_words"
+        while known in docs.columns:
+            known += "_"
+        # the optimizer puts the subquery in the place of the column, so no row carries the table
+        encoded = _let(F.col(known), lambda words: F.transform(split_words(F.col(text)), lambda word: F.coalesce(
+            _find(words, buckets, word), self.encode_word(word))))
+        return docs.withColumn(known, materialize(row).scalar()).withColumn(ids, F.flatten(encoded)).drop(known)
 
     def decode(self, ids: Column) -> Column:
         """The bytes of the ids' pieces, joined; null for null ids."""
