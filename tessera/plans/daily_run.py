@@ -19,25 +19,22 @@ from pyspark.sql import functions as F
 
 from tessera.plans import clickstream, exports, loads, masterdata, prices, quality, search
 from tessera.operators import history
-from tessera.operators.cells import merge_cell_versions, table_to_cells
+from tessera.operators.cells import merge_cell_versions
 from tessera.operators.history import upsert_by_key
 from tessera.plans.common import business_day
-from tessera.session import materialize, run_dir
+from tessera.session import run_dir
 from tessera.sinks import catalog as K
 from tessera.sinks import jdbc
 from tessera.sinks.stores import write_by_value, write_cells, write_documents
-from tessera.sources.tables import shift_day
+from tessera.sources.tables import load, shift_day
 
 QUOTES = "material_quotes"
-_QUOTE_COLUMNS = ["id", "code", "code2012", "cid", "subcid", "province", "city", "name", "stdname", "spec", "unit",
-                  "brand", "pricem", "pricej", "priceg", "features", "fid", "isaudit", "isdeleted", "issuedate",
-                  "sourcetype", "etl_dt"]
 
 
-def _ranges_of_day(spark: SparkSession, root: str, day: str) -> DataFrame:
-    """D's per-product price ranges in the shape of the keyed range table."""
-    return (prices.daily_price_ranges(spark, root, day).where(F.col("etl_dt") == day)
-            .withColumnRenamed("etl_dt", "last_day"))
+def _ranges_since(spark: SparkSession, root: str, first: str, day: str) -> DataFrame:
+    """Per product, the price range of its latest load day from ``first`` to D, in the shape of the keyed range table."""
+    ranges = prices.daily_price_ranges(spark, root, day).where(F.col("etl_dt") >= first)
+    return history.latest_per_key(ranges, prices.P.PRODUCT_KEY, "etl_dt").withColumnRenamed("etl_dt", "last_day")
 
 
 def _with_day(df: DataFrame, day: str) -> DataFrame:
@@ -64,9 +61,12 @@ class _Run:
 
     def partials(self, table: str, backfill: Callable[[], DataFrame], today: Callable[[], DataFrame]) -> None:
         """Day-partitioned partials: the first run writes every load day up to D
-        in one pass; later runs replace partition D."""
+        in one pass; later runs add the load days since the last run and
+        replace partition D."""
         name = self.name(table)
         if self.spark.catalog.tableExists(name):
+            skipped = backfill().where((F.col("etl_dt") > self.newest(table, "etl_dt")) & (F.col("etl_dt") < self.day))
+            K.replace_slices(skipped, name, {}, ["etl_dt"])
             self.partition(table, today())
             return
         df = backfill()
@@ -82,6 +82,10 @@ class _Run:
         """The current version of a history table written by this run."""
         return self.spark.table(self.name(table))
 
+    def newest(self, table: str, column: str) -> str:
+        """The newest day in ``column``, or a day before all others if the table is empty."""
+        return str(self.current(table).agg(F.max(column)).first()[0] or "0001-01-01")
+
     def read(self, table: str, keep: tuple[str, ...] | list[str] = ()) -> DataFrame:
         """Day D's rows of a table written earlier in this run, without its
         partition columns (except ``keep``), so later steps consume earlier outputs."""
@@ -100,7 +104,9 @@ class _Run:
 
     def snapshot(self, table: str, df: DataFrame) -> None:
         name = self._ensure(df, table, ["etl_dt"])
-        K.rolling_snapshot(df, name, self.day, shift_day(self.day, -1))
+        held = [row.partition.removeprefix("etl_dt=") for row in self.spark.sql(f"SHOW PARTITIONS {name}").collect()]
+        previous = max((day for day in held if day < self.day), default=shift_day(self.day, -1))
+        K.rolling_snapshot(df, name, self.day, previous)
 
     def slices(self, table: str, df: DataFrame, dynamic: list[str]) -> None:
         df = _with_day(df, self.day)
@@ -116,38 +122,40 @@ class _Run:
         with self._lock:
             self.tables.append(table)
 
-    def keyed(self, table: str, full: Callable[[], DataFrame], updates: Callable[[], DataFrame],
+    def keyed(self, table: str, full: Callable[[], DataFrame], updates: Callable[[str], DataFrame],
               keys: list[str]) -> None:
-        """Upserts D's rows into a keyed table (NULL keys match NULL): a new
-        version is written and switched to; the first run builds it whole."""
-        name = self.name(table)
-        if not self.spark.catalog.tableExists(name):
+        """Upserts the rows of every load day since the last run into a keyed
+        table (NULL keys match NULL): a new version is written and switched
+        to; the first run builds it whole. ``updates`` takes the newest day
+        already held."""
+        if not self.spark.catalog.tableExists(self.name(table)):
             self.version(table, full())
             return
-        self.version(table, materialize(upsert_by_key(self.spark.table(name), updates(), keys)))
-
-    def cell_versions(self, table: str, puts: DataFrame, max_versions: int = 3) -> None:
-        """Puts D's cells into the versioned cell store, keeping the newest versions."""
-        name = self.name(table)
-        if self.spark.catalog.tableExists(name):
-            current = self.spark.table(name)
-        else:
-            current = self.spark.createDataFrame([], puts.schema)
-        self.version(table, materialize(merge_cell_versions(current, puts, max_versions)))
+        self.version(table, upsert_by_key(self.current(table), updates(self.newest(table, "last_day")), keys))
+
+    def cell_versions(self, table: str, puts: Callable[[str], DataFrame], max_versions: int = 3) -> None:
+        """Puts the cells of every load day since the last run into the
+        versioned cell store, keeping the newest versions. ``puts`` takes the
+        first day wanted."""
+        if not self.spark.catalog.tableExists(self.name(table)):
+            self.version(table, puts("0001-01-01"))
+            return
+        self.version(table, merge_cell_versions(self.current(table), puts(self.newest(table, "version")), max_versions))
 
-    def history(self, table: str, full: Callable[[], DataFrame], delta: Callable[[], DataFrame],
+    def history(self, table: str, source: str, full: Callable[[], DataFrame], delta: Callable[[str], DataFrame],
                 keys: list[str]) -> None:
-        """Merges day D's delta into the current history version and switches
-        to the result; the first run builds the history from all deltas up to
-        D. A day older than the newest merged day is rejected."""
-        name = self.name(table)
-        if not self.spark.catalog.tableExists(name):
+        """Merges the delta of every load day of ``source`` since the last run,
+        in day order, into the current history version and switches to the
+        result; the first run builds the history from all deltas up to D. A
+        day older than the newest merged day is rejected."""
+        if not self.spark.catalog.tableExists(self.name(table)):
             self.version(table, full())
             return
-        current = self.spark.table(name)
-        history.check_merge_day(current, self.day)
-        merged = history.scd2_merge(current, delta(), keys, self.day)
-        self.version(table, materialize(merged))
+        history.check_merge_day(self.current(table), self.day)
+        late = (F.col("etl_dt") > self.newest(table, "start_dt")) & (F.col("etl_dt") < self.day)
+        skipped = load(self.spark, self.root, source, ["etl_dt"]).where(late).distinct().collect()
+        for day in [*sorted(row.etl_dt for row in skipped), self.day]:
+            self.version(table, history.scd2_merge(self.current(table), delta(day), keys, day))
 
 
 def _run_chain(chain: list[Callable[[], None]]) -> None:
@@ -182,7 +190,7 @@ def publish(r: "_Run", url: str, props: dict | None = None, quote: str = '"',
                           day_props, quote=quote)
     jdbc.jdbc_append(r.read("unmatched_suppliers"), url, "unmatched_suppliers", props)
     key_props = {**props, "createTableColumnTypes": ", ".join(f"{k} VARCHAR(512)" for k in prices.P.PRODUCT_KEY)}
-    jdbc.jdbc_upsert(_ranges_of_day(r.spark, r.root, r.day), url, "price_range", prices.P.PRODUCT_KEY, key_props,
+    jdbc.jdbc_upsert(_ranges_since(r.spark, r.root, r.day, r.day), url, "price_range", prices.P.PRODUCT_KEY, key_props,
                      quote=quote)
 
 
@@ -218,10 +226,10 @@ def daily_warehouse_run(spark: SparkSession, root: str, day: str | None = None,
             [lambda: r.partition("shop_delta", loads.incremental_shop_extract(spark, root, day))],
         ],
         [  # histories
-            [lambda: r.history("shop_history", lambda: masterdata.shop_history_merge(spark, root, day),
-                               lambda: masterdata.shop_delta(spark, root, day), ["id"])],
-            [lambda: r.history("registry_history", lambda: masterdata.registry_history_merge(spark, root, day),
-                               lambda: masterdata.registry_delta(spark, root, day), ["search_name"])],
+            [lambda: r.history("shop_history", masterdata.SHOPS, lambda: masterdata.shop_history_merge(spark, root, day),
+                               lambda d: masterdata.shop_delta(spark, root, d), ["id"])],
+            [lambda: r.history("registry_history", masterdata.REGISTRY, lambda: masterdata.registry_history_merge(spark, root, day),
+                               lambda d: masterdata.registry_delta(spark, root, d), ["search_name"])],
         ],
         [  # conformed master data
             [lambda: r.partition("registry_companies", masterdata.registry_companies(
@@ -265,7 +273,7 @@ def daily_warehouse_run(spark: SparkSession, root: str, day: str | None = None,
                                  clickstream.package_conversion_report(spark, root, day, r.read("unified_events")))],
             [lambda: r.partition("package_order_sales", clickstream.package_order_sales(spark, root, day))],
             [lambda: r.keyed("price_range", lambda: prices.price_range_upsert(spark, root, day),
-                             lambda: _ranges_of_day(spark, root, day), prices.P.PRODUCT_KEY)],
+                             lambda first: _ranges_since(spark, root, first, day), prices.P.PRODUCT_KEY)],
             [lambda: r.partition("mean_partials", prices.daily_mean_partials(spark, root)
                                  .where(F.col("etl_dt") == day))],
             [lambda: r.partition("approx_quartiles", prices.approx_price_quartiles(spark, root, day))],
@@ -274,9 +282,8 @@ def daily_warehouse_run(spark: SparkSession, root: str, day: str | None = None,
             [lambda: r.whole("publication_calendar", prices.publication_calendar(spark, root, day))],
             [lambda: r.partition("unmatched_suppliers", masterdata.unmatched_suppliers(
                 spark, root, day, r.current("shop_history")))],
-            [lambda: r.cell_versions("quote_cell_versions", table_to_cells(
-                loads.load_quote_snapshot(spark, root, day).withColumn("version", F.to_date(F.lit(day))), "id",
-                columns=_QUOTE_COLUMNS, extra=["version"]).drop("family"))],
+            [lambda: r.cell_versions("quote_cell_versions", lambda first: exports.merge_cell_versions(
+                spark, root, first=first, last=day))],
         ],
         [  # quality: the shared ledger is written slice by slice, then summarised
             [lambda: r.partition("ledger", quality.supplier_rule_violations(
@@ -303,7 +310,7 @@ def daily_warehouse_run(spark: SparkSession, root: str, day: str | None = None,
                     f"{location}/exports/supplier_index")
     write_by_value(exports.masked_official_export(spark, root, day, mask_rate), f"{location}/exports/official",
                    "region")
-    write_by_value(exports.masked_extension_export(spark, root, day, mask_rate).where(F.col("region").isNotNull()),
+    write_by_value(exports.masked_extension_export(spark, root, day, mask_rate),
                    f"{location}/exports/official_ext", "region")
     counts = None
     for table in dict.fromkeys(r.tables):

@@ -24,15 +24,22 @@ def quote_cells_export(spark: SparkSession, root: str, day: str | None = None) -
     return K.table_to_cells(read_day(spark, root, QUOTES, day), "id")
 
 
-def merge_cell_versions(spark: SparkSession, root: str, max_versions: int = 3) -> DataFrame:
+def merge_cell_versions(spark: SparkSession, root: str, max_versions: int = 3, first: str | None = None,
+                        last: str | None = None) -> DataFrame:
     """The versioned cell store after putting every load day's quote cells
     (version = load day); each cell keeps its three newest versions.
+    ``first`` and ``last`` bound the load days.
 
     Every put writes all cells of a quote row, so a cell's versions are its
     row's load days: the newest days are chosen per quote (a window over at
     most one row per load day) before the rows are turned into cells."""
     use_utc(spark)
-    quotes = load(spark, root, QUOTES).dropDuplicates(["id", "etl_dt"])
+    quotes = load(spark, root, QUOTES)
+    if first:
+        quotes = quotes.where(F.col("etl_dt") >= first)
+    if last:
+        quotes = quotes.where(F.col("etl_dt") <= last)
+    quotes = quotes.dropDuplicates(["id", "etl_dt"])
     newest = (quotes.withColumn("_n", F.row_number().over(Window.partitionBy("id").orderBy(F.col("etl_dt").desc())))
               .where(F.col("_n") <= max_versions).drop("_n").withColumn("version", F.to_date("etl_dt")))
     columns = [c for c in quotes.columns]

@@ -1,28 +1,36 @@
-"""The nightly run: rerunning a day changes nothing, and a history merged day
-by day equals the history built from all deltas."""
+"""The nightly run: rerunning a day changes nothing, and after skipped load days
+the kept tables equal those built from all days."""
 
 import tempfile
 import uuid
 
 from pyspark.sql import functions as F
 
-from tessera.plans import masterdata
+from tessera.plans import exports, masterdata, prices, search
 from tessera.plans.daily_run import daily_warehouse_run
 
 
-def test_two_days_then_rerun(spark, tables):
+def test_skipped_days_then_rerun(spark, tables):
     root = tables("sf0.001")
-    days = sorted(r[0] for r in spark.read.parquet(f"{root}/shop_changes.parquet").select("etl_dt").distinct()
-                  .orderBy(F.col("etl_dt").desc()).limit(2).collect())
+    loaded = sorted(r[0] for r in spark.read.parquet(f"{root}/material_quotes.parquet").select("etl_dt").distinct().collect())
+    days = [loaded[-6], loaded[-1]]
     where = tempfile.mkdtemp(prefix="wh-", dir="/tmp")
     db = f"t_{uuid.uuid4().hex[:8]}"
     first = {r.table: r.rows for r in daily_warehouse_run(spark, root, days[0], where, db).collect()}
     second = {r.table: r.rows for r in daily_warehouse_run(spark, root, days[1], where, db).collect()}
     again = {r.table: r.rows for r in daily_warehouse_run(spark, root, days[1], where, db).collect()}
     assert first and second == again
-    merged = spark.table(f"{db}.shop_history")
-    built = masterdata.shop_history_merge(spark, root, days[1])
-    assert sorted(map(str, merged.select(*built.columns).collect())) == sorted(map(str, built.collect()))
+    for table, built in {
+        "shop_history": masterdata.shop_history_merge(spark, root, days[1]),
+        "registry_history": masterdata.registry_history_merge(spark, root, days[1]),
+        "price_range": prices.price_range_upsert(spark, root, days[1]),
+        "search_day_counts": search.search_day_counts(spark, root, days[1], True),
+        "search_detail": search.search_details_until(spark, root, days[1]),
+        "quote_cell_versions": exports.merge_cell_versions(spark, root, last=days[1]),
+    }.items():
+        kept = spark.table(f"{db}.{table}").select(*[F.col(c).cast("string") for c in built.columns])
+        wanted = built.select(*[F.col(c).cast("string") for c in built.columns])
+        assert kept.exceptAll(wanted).count() == wanted.exceptAll(kept).count() == 0, table
     snapshot_days = [r[0] for r in spark.table(f"{db}.quote_snapshot").select("etl_dt").distinct().collect()]
     assert len(snapshot_days) == 1
 
