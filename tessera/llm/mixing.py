@@ -100,6 +100,21 @@ def _set_key(sources: Column) -> Column:
     return F.to_json(F.array_sort(F.array_distinct(F.coalesce(sources, F.array(F.lit(None).cast("string"))))))
 
 
+def _fitting(sizes: str, left: str) -> Column:
+    """How many documents of each size fit into ``left`` words when larger ones go first, as an array of (size, number).
+
+    Every size is tried with the words that the larger ones leave, so no other document fits at the end.
+    """
+    def add(done: Column, one: Column) -> Column:
+        number = F.least(one["number"], F.floor(done["left"] / one["size"]))
+        return F.struct((done["left"] - number * one["size"]).alias("left"),
+                        F.when(number > 0, F.array_append(done["taken"], F.struct(one["size"].alias("size"), number.alias("number"))))
+                        .otherwise(done["taken"]).alias("taken"))
+
+    start = F.struct(F.col(left).alias("left"), F.array().cast("array<struct<size: bigint, number: bigint>>").alias("taken"))
+    return F.aggregate(F.sort_array(sizes, asc=False), start, add, lambda done: done["taken"])
+
+
 def mix(docs: DataFrame, sources: Column, size: Column, targets: dict[str | None, float] | None = None,
         repeats: int = 3, seed: int = 1, key: str = "doc_id") -> DataFrame:
     """One row (``key``, ``size``, ``sources``, ``times``) per document: how often the mix uses it.
@@ -108,7 +123,8 @@ def mix(docs: DataFrame, sources: Column, size: Column, targets: dict[str | None
     ``targets`` default to ``target_sizes`` of the sources' sizes, where a
     document of several sources counts for each. No document is used more
     than ``repeats`` times. Each set gives documents in the seeded order while
-    they fit, and then the largest other one that fits. ``key`` must be unique; the choice depends only
+    they fit, and then the others from the largest to the smallest, each that
+    still fits, until none does. ``key`` must be unique; the choice depends only
     on ``seed``, the keys and the sizes. More than ``MAX_SETS`` different sets
     of sources are refused, because the flow is solved on the Spark driver.
     """
@@ -146,10 +162,18 @@ def mix(docs: DataFrame, sources: Column, size: Column, targets: dict[str | None
                        .withColumn("left", F.col("left") - F.coalesce("used", F.lit(0))))
     before = F.coalesce((F.col("slice") < F.col("edge")) | ((F.col("slice") == F.col("edge")) & (place <= F.col("last"))), F.lit(False))
     placed = rows.join(cuts, "sources").withColumn("before", before)
-    filler = (placed.where(~F.col("before") & (F.col("size") > 0) & (F.col("size") <= F.col("left")))
-              .groupBy("sources").agg(F.max_by("key", F.struct("size", "order", "key")).alias("filler")))
-    once_more = F.col("before") | F.coalesce(F.col("key") == F.col("filler"), F.lit(False))
-    placed = placed.join(F.broadcast(filler), "sources", "left")
+    others = placed.where(~F.col("before") & (F.col("size") > 0) & (F.col("size") <= F.col("left")))
+    fill = materialize(others.groupBy("sources", "size").agg(F.count("*").alias("number"), F.first("left").alias("left"))
+                       .groupBy("sources").agg(F.first("left").alias("left"), F.collect_list(F.struct("size", "number")).alias("sizes"))
+                       .select("sources", F.inline(_fitting("sizes", "left"))))
+    most = fill.agg(F.max("number")).first()[0] or 0
+    nth = F.row_number().over(Window.partitionBy("sources", "size").orderBy("order", "key"))
+    # the bound that holds for all groups lets Spark cut large groups before they are shuffled
+    fillers = (others.join(F.broadcast(fill), ["sources", "size"]).select("sources", "size", "order", "key", "number")
+               .withColumn("nth", nth).where(F.col("nth") <= most).where(F.col("nth") <= F.col("number"))
+               .select("key", F.lit(True).alias("filler")))
+    once_more = F.col("before") | F.coalesce("filler", F.lit(False))
+    placed = placed.join(fillers, "key", "left")
     return placed.select(
         F.col("key").alias(key), "size", F.from_json("sources", "array<string>").alias("sources"),
         F.when(F.col("size") > 0, F.col("whole") + once_more.cast("long")).otherwise(0).alias("times"))

@@ -150,6 +150,17 @@ def test_mix_meets_its_targets_and_repeats_itself(spark):
         assert sum(row.size * row.times for row in first if row.sources[0] == name) == pytest.approx(target, rel=0.01)
 
 
+def test_mix_fills_the_gap_before_a_long_document(spark):
+    sizes = [3000] * 3 + [40 + i % 50 for i in range(100)]
+    docs = spark.createDataFrame(list(enumerate(sizes)), "doc_id long, words long")
+    for seed in range(1, 5):
+        for target in (2500, 5000, 14000):
+            taken = mixing.mix(docs, F.array(F.lit("a")), F.col("words"), {"a": target}, seed=seed).collect()
+            left = target - sum(row.size * row.times for row in taken)
+            again = target // sum(sizes)
+            assert 0 <= left < min(row.size for row in taken if row.times == again)
+
+
 def test_factorization_machine_learns_a_pair():
     # made-up texts: only the two words together are labelled 1
     random = np.random.default_rng(5)
