@@ -274,8 +274,8 @@ def daily_warehouse_run(spark: SparkSession, root: str, day: str | None = None,
             [lambda: r.partition("package_order_sales", clickstream.package_order_sales(spark, root, day))],
             [lambda: r.keyed("price_range", lambda: prices.price_range_upsert(spark, root, day),
                              lambda first: _ranges_since(spark, root, first, day), prices.P.PRODUCT_KEY)],
-            [lambda: r.partition("mean_partials", prices.daily_mean_partials(spark, root)
-                                 .where(F.col("etl_dt") == day))],
+            [lambda: r.partials("mean_partials", lambda: prices.daily_mean_partials(spark, root).where(F.col("etl_dt") <= day),
+                                lambda: prices.daily_mean_partials(spark, root).where(F.col("etl_dt") == day))],
             [lambda: r.partition("approx_quartiles", prices.approx_price_quartiles(spark, root, day))],
             [lambda: r.whole("feature_dictionary", prices.feature_dictionary(spark, root))],
             [lambda: r.whole("official_price_change", prices.official_price_change(spark, root))],

@@ -26,6 +26,7 @@ def test_skipped_days_then_rerun(spark, tables):
         "price_range": prices.price_range_upsert(spark, root, days[1]),
         "search_day_counts": search.search_day_counts(spark, root, days[1], True),
         "search_detail": search.search_details_until(spark, root, days[1]),
+        "mean_partials": prices.daily_mean_partials(spark, root).where(F.col("etl_dt") <= days[1]),
         "quote_cell_versions": exports.merge_cell_versions(spark, root, last=days[1]),
     }.items():
         kept = spark.table(f"{db}.{table}").select(*[F.col(c).cast("string") for c in built.columns])
