@@ -17,20 +17,28 @@ from tessera.llm.near_duplicates import near_duplicates
 from tessera.llm.personal import replace_personal_data
 from tessera.session import run_dir
 
+#: Numbers the rows, because ids of documents may be null or repeat.
+ROW = "row_key"
+
+
+def with_row_keys(docs: DataFrame) -> DataFrame:
+    """Adds ``ROW``, which stays the same only once the result is written."""
+    return docs.withColumn(ROW, F.monotonically_increasing_id())
+
 
 def keep_good_quality(spark: SparkSession, docs: DataFrame, sf_dir: str, least: float = 0.3) -> DataFrame:
-    """Drops documents that are probably of bad quality."""
+    """Drops documents that are probably of bad quality, and gives the others row keys."""
     score = "quality_score"
     while score in docs.columns:
         score += "_"
     scored = score_quality(docs, quality_model(spark, docs, sf_dir), score=score)
-    return scored.where(F.col(score) >= least).select(*docs.columns)
+    return with_row_keys(scored.where(F.col(score) >= least).select(*docs.columns))
 
 
 def keep_one_of_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Keeps the document with the smallest id of each class."""
-    kept = near_duplicates(docs).where(F.col("doc_id") == F.col("class_id")).select("doc_id")
-    return docs.join(kept, "doc_id", "left_semi")
+    """Keeps the first document of each class."""
+    kept = near_duplicates(docs, key=ROW).where(F.col(ROW) == F.col("class_id")).select(ROW)
+    return docs.join(kept, ROW, "left_semi")
 
 
 def hide_personal_data(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -41,8 +49,8 @@ def hide_personal_data(spark: SparkSession, docs: DataFrame, sf_dir: str) -> Dat
 
 def mix_sources(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Repeats and drops documents so that the sources reach their shares; a document used n times has n rows."""
-    times = mix(docs, F.array("source"), F.regexp_count("text", F.lit(WORD))).where("times > 0").select("doc_id", "times")
-    repeated = docs.join(times, "doc_id").withColumn("use", F.explode(F.sequence(F.lit(1), F.col("times").cast("int"))))
+    times = mix(docs, F.array("source"), F.regexp_count("text", F.lit(WORD)), key=ROW).where("times > 0").select(ROW, "times")
+    repeated = docs.join(times, ROW).withColumn("use", F.explode(F.sequence(F.lit(1), F.col("times").cast("int"))))
     return repeated.select(*docs.columns)
 
 
