@@ -31,5 +31,16 @@ not distributed with this file, You can obtain one at https://mozilla.org/MPL/2.
     "CC-BY-SA-4.0#line": "Licensed under CC BY-SA 4.0.",
     "CC-BY-NC-4.0#line": "Licensed under CC BY-NC 4.0.",
     "CC-BY-4.0#long": "This work is licensed under a Creative Commons Attribution 4.0 International License.",
+    "CC0-1.0#line": "Licensed under CC0 1.0.",
+    "CC0-1.0#name": "CC0 1.0 Universal",
+    "CC0-1.0#waiver": """To the extent possible under law, the author(s) have dedicated all copyright and related and neighboring rights
+to this software to the public domain worldwide. This software is distributed without any warranty.""",
+    "CC0-1.0#work": """To the extent possible under law, the author has waived all copyright and related or neighboring rights to this
+work.""",
     "Unlicense#grant": "This is free and unencumbered software released into the public domain.",
+    "All rights reserved": "All rights reserved.",
 }
+#: The one-line notices of source files; the text before a colon names the license, the rest is its identifier.
+for name in ("MIT", "Apache-2.0", "GPL-3.0", "GPL-2.0", "LGPL-3.0", "LGPL-2.1", "LGPL-2.0", "AGPL-3.0", "BSD:BSD-2-Clause", "BSD:BSD-3-Clause",
+             "ISC", "MPL-2.0", "CC-BY-4.0", "CC-BY-SA-4.0", "CC-BY-NC-4.0", "CC0-1.0", "Unlicense"):
+    TEMPLATES[f"{name.split(':')[0]}#SPDX {name}"] = f"SPDX-License-Identifier: {name.split(':')[-1]}"

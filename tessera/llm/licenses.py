@@ -25,13 +25,17 @@ BANDS = [(0x9E3779B97F4A7C15 * i) % 2**64 - 2**63 for i in range(12)]
 PUNCTUATION = ".,;:()[]{}\"'`*#/<>|_=+!?-–—“”‘’"
 
 
-def shingles(text: Column) -> Column:
+def shingles(text: Column, n: int = SHINGLE) -> Column:
     """Hashes of the word n-grams of the lower-case text without punctuation."""
     plain = F.translate(F.lower(text), PUNCTUATION + "\t\n\x0b\f\r", " " * (len(PUNCTUATION) + 5))
     words = F.filter(F.split(plain, " "), lambda word: word != "")
     return F.get(F.transform(F.array(words), lambda own: F.transform(
-        F.slice(own, SHINGLE, F.size(own)),
-        lambda last, i: F.xxhash64(*(F.get(own, i + k) for k in range(SHINGLE - 1)), last))), 0)
+        F.slice(own, n, F.size(own)),
+        lambda last, i: F.xxhash64(*(F.get(own, i + k) for k in range(n - 1)), last))), 0)
+
+
+def _words(template: str) -> list[str]:
+    return "".join(" " if char in PUNCTUATION else char for char in template.lower()).split()
 
 
 def _min_hash(window: Column, mask: int) -> Column:
@@ -58,8 +62,9 @@ def necessary_words(templates: dict[str, str], least: float) -> list[str]:
     """
     needed = set()
     for text in templates.values():
-        words = "".join(" " if char in PUNCTUATION else char for char in text.lower()).split()
-        grams = [set(words[i: i + SHINGLE]) for i in range(len(words) - SHINGLE + 1)]
+        words = _words(text)
+        n = min(SHINGLE, len(words))
+        grams = [set(words[i: i + n]) for i in range(len(words) - n + 1)]
         held = Counter(word for gram in grams for word in gram)
         needed.add(max((word for word, n in held.items() if n > (1 - least) * len(grams)), key=lambda w: (len(w), w), default=""))
     return sorted(needed)
@@ -68,19 +73,23 @@ def necessary_words(templates: dict[str, str], least: float) -> list[str]:
 def find_licenses(docs: DataFrame, templates: dict[str, str] | None = None, text: str = "text", key: str = "doc_id", least: float = 0.8) -> DataFrame:
     """Rows (``key``, ``license``, ``containment``) for every template of which a text holds at least ``least``.
 
-    ``templates`` maps names to texts of five words or more; a name may be
-    followed by ``#`` and a variant, and the best variant counts. Null, empty
+    ``templates`` maps names to texts; a name may be followed by ``#`` and a
+    variant, and the best variant counts. A text of fewer than ``SHINGLE``
+    words is one shingle of its own length. Null, empty
     and short texts hold nothing. ``key`` may have any type and repeat;
     repeated rows give repeated results.
     """
     templates = templates or TEMPLATES
     spark = docs.sparkSession
-    known = spark.createDataFrame(list(templates.items()), "template string, body string")
-    known = known.select("template", F.array_distinct(shingles(F.col("body"))).alias("wanted"))
+    sized = [(name, body, min(SHINGLE, len(_words(body)))) for name, body in templates.items()]
+    lengths = sorted({n for *_, n in sized if n})
+    known = spark.createDataFrame(sized, "template string, body string, n int").where("n > 0")
+    wanted = F.coalesce(*(F.when(F.col("n") == n, shingles(F.col("body"), n)) for n in lengths))
+    known = known.select("template", F.array_distinct(wanted).alias("wanted"))
     known = known.select("template", "wanted", F.explode(band_keys(F.col("wanted"), 1)).alias("band"))
     pattern = "|".join(map(re.escape, necessary_words(templates, least)))
     rows = docs.where(F.lower(text).rlike(pattern)).select(F.struct(F.col(key).alias("key"), F.monotonically_increasing_id().alias("row")).alias("at"),
-                                                           shingles(F.col(text)).alias("held"))
+                                                           F.concat(*(shingles(F.col(text), n) for n in lengths)).alias("held"))
     found = (rows.select("at", "held", F.explode(band_keys(F.col("held"), WINDOW // 2)).alias("band"))
              .join(F.broadcast(known), "band").dropDuplicates(["at", "template"]))
     share = F.size(F.array_intersect("wanted", "held")) / F.size("wanted")

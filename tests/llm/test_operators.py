@@ -126,6 +126,13 @@ def test_licenses_are_found_in_any_layout(spark):
     assert found == {(0, "Apache-2.0"), (1, "MIT"), (6, "MIT")}
 
 
+def test_short_notices_are_found(spark):
+    texts = ["Foo (c) 2020. All rights reserved.", "// SPDX-License-Identifier: MIT\nint x;", "# SPDX-License-Identifier: LGPL-2.1-or-later",
+             "Licensed under CC0 1.0.", "all rights are reserved", "All Rights Reserved", "SPDX-License-Identifier: BSD-3-Clause"]
+    found = {(row.doc_id, row.license) for row in licenses.find_licenses(rows(spark, texts)).collect()}
+    assert found == {(0, "All rights reserved"), (1, "MIT"), (2, "LGPL-2.1"), (3, "CC0-1.0"), (5, "All rights reserved"), (6, "BSD")}
+
+
 def test_flow_reroutes_shared_documents():
     assert mixing.route({("a",): 10, ("a", "b"): 10}, {"a": 10, "b": 10}, repeats=1) == {("a",): 10, ("a", "b"): 10}
     assert sum(mixing.route({("a",): 10, ("b",): 4}, {"a": 50, "b": 4}).values()) == 34
