@@ -17,8 +17,24 @@ under the License.""",
     "GPL-3.0#line": "This work is licensed under the GNU General Public License, version 3.",
     "GPL-3.0#header": """This program is free software: you can redistribute it and/or modify it under the terms of the GNU General
 Public License as published by the Free Software Foundation, either version 3 of the License, or (at your option) any later version.""",
+    "GPL-2.0#line": "This work is licensed under the GNU General Public License, version 2.",
     "GPL-2.0#header": """This program is free software; you can redistribute it and/or modify it under the terms of the GNU General
 Public License as published by the Free Software Foundation; either version 2 of the License, or (at your option) any later version.""",
+    "LGPL-3.0#line": "This work is licensed under the GNU Lesser General Public License, version 3.",
+    "LGPL-3.0#header": """This program is free software: you can redistribute it and/or modify it under the terms of the GNU Lesser
+General Public License as published by the Free Software Foundation, either version 3 of the License, or (at your option) any later
+version.""",
+    "LGPL-2.1#line": "This work is licensed under the GNU Lesser General Public License, version 2.1.",
+    "LGPL-2.1#header": """This library is free software; you can redistribute it and/or modify it under the terms of the GNU Lesser
+General Public License as published by the Free Software Foundation; either version 2.1 of the License, or (at your option) any later
+version.""",
+    "LGPL-2.0#header": """This library is free software; you can redistribute it and/or modify it under the terms of the GNU Library
+General Public License as published by the Free Software Foundation; either version 2 of the License, or (at your option) any later
+version.""",
+    "AGPL-3.0#line": "This work is licensed under the GNU Affero General Public License, version 3.",
+    "AGPL-3.0#header": """This program is free software: you can redistribute it and/or modify it under the terms of the GNU Affero
+General Public License as published by the Free Software Foundation, either version 3 of the License, or (at your option) any later
+version.""",
     "BSD#terms": """Redistribution and use in source and binary forms, with or without modification, are permitted provided that the
 following conditions are met: Redistributions of source code must retain the above copyright notice, this list of conditions and the
 following disclaimer. Redistributions in binary form must reproduce the above copyright notice, this list of conditions and the

@@ -70,8 +70,25 @@ def necessary_words(templates: dict[str, str], least: float) -> list[str]:
     return sorted(needed)
 
 
+def _best(templates: str) -> Column:
+    """The templates of a text without those that only a closer one of another license brings in.
+
+    Notices of different licenses may differ in a word. A template goes if all
+    its shingles in the text also belong to a template with a higher
+    containment, or the same and more shingles. If the text holds both
+    notices, each has shingles of its own there, and both stay.
+    """
+    def rank(one: Column) -> Column:
+        return F.struct(one["containment"], F.size(one["wanted"]))
+
+    return F.filter(templates, lambda one: ~F.exists(templates, lambda other: (
+        (other["license"] != one["license"]) & (rank(other) > rank(one)) & (F.size(F.array_except(one["here"], other["wanted"])) == 0))))
+
+
 def find_licenses(docs: DataFrame, templates: dict[str, str] | None = None, text: str = "text", key: str = "doc_id", least: float = 0.8) -> DataFrame:
-    """Rows (``key``, ``license``, ``containment``) for every template of which a text holds at least ``least``.
+    """Rows (``key``, ``license``, ``containment``) for every license of which a text holds at least ``least`` of a template.
+
+    Of templates that overlap in the text only the closest counts.
 
     ``templates`` maps names to texts; a name may be followed by ``#`` and a
     variant, and the best variant counts. A text of fewer than ``SHINGLE``
@@ -86,15 +103,22 @@ def find_licenses(docs: DataFrame, templates: dict[str, str] | None = None, text
     known = spark.createDataFrame(sized, "template string, body string, n int").where("n > 0")
     wanted = F.coalesce(*(F.when(F.col("n") == n, shingles(F.col("body"), n)) for n in lengths))
     known = known.select("template", F.array_distinct(wanted).alias("wanted"))
+    every = known.agg(F.array_distinct(F.flatten(F.collect_list("wanted"))).alias("every"))
     known = known.select("template", "wanted", F.explode(band_keys(F.col("wanted"), 1)).alias("band"))
     pattern = "|".join(map(re.escape, necessary_words(templates, least)))
     rows = docs.where(F.lower(text).rlike(pattern)).select(F.struct(F.col(key).alias("key"), F.monotonically_increasing_id().alias("row")).alias("at"),
                                                            F.concat(*(shingles(F.col(text), n) for n in lengths)).alias("held"))
-    found = (rows.select("at", "held", F.explode(band_keys(F.col("held"), WINDOW // 2)).alias("band"))
+    # only shingles of templates count in the end, and a text without any holds no template
+    rows = rows.crossJoin(F.broadcast(every)).withColumn("known", F.array_intersect("held", "every")).where(F.size("known") > 0)
+    found = (rows.select("at", "known", F.explode(band_keys(F.col("held"), WINDOW // 2)).alias("band"))
              .join(F.broadcast(known), "band").dropDuplicates(["at", "template"]))
-    share = F.size(F.array_intersect("wanted", "held")) / F.size("wanted")
-    return (found.select("at", F.substring_index("template", "#", 1).alias("license"), share.alias("containment"))
-            .where(F.col("containment") >= least).groupBy("at", "license").agg(F.max("containment").alias("containment"))
+    here = F.array_intersect("wanted", "known")
+    held = (found.select("at", F.substring_index("template", "#", 1).alias("license"), (F.size(here) / F.size("wanted")).alias("containment"),
+                         here.alias("here"), "wanted")
+            .where(F.col("containment") >= least)
+            .groupBy("at").agg(F.collect_list(F.struct("license", "containment", "here", "wanted")).alias("all")))
+    return (held.select("at", F.explode(_best("all")).alias("one"))
+            .groupBy("at", "one.license").agg(F.max("one.containment").alias("containment"))
             .select(F.col("at.key").alias(key), "license", "containment"))
 
 

@@ -133,6 +133,15 @@ def test_short_notices_are_found(spark):
     assert found == {(0, "All rights reserved"), (1, "MIT"), (2, "LGPL-2.1"), (3, "CC0-1.0"), (5, "All rights reserved"), (6, "BSD")}
 
 
+def test_each_notice_gives_its_own_license(spark):
+    names = list(TEMPLATES)
+    both = TEMPLATES["GPL-2.0#header"] + " Other parts: " + TEMPLATES["GPL-3.0#header"]
+    found = {}
+    for row in licenses.find_licenses(rows(spark, [*TEMPLATES.values(), both])).collect():
+        found.setdefault(row.doc_id, set()).add(row.license)
+    assert found == {**{i: {name.split("#")[0]} for i, name in enumerate(names)}, len(names): {"GPL-2.0", "GPL-3.0"}}
+
+
 def test_flow_reroutes_shared_documents():
     assert mixing.route({("a",): 10, ("a", "b"): 10}, {"a": 10, "b": 10}, repeats=1) == {("a",): 10, ("a", "b"): 10}
     assert sum(mixing.route({("a",): 10, ("b",): 4}, {"a": 50, "b": 4}).values()) == 34
