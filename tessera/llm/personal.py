@@ -45,7 +45,7 @@ GIVEN = {
     "male cyrillic": "Антон Борис Виктор Глеб Денис Иван Кирилл Лев Максим Олег Павел Роман".split(),
     "female cyrillic": "Алина Вера Галина Дарья Елена Ирина Ксения Лидия Мария Нина Ольга Софья".split(),
 }
-#: Surnames are put together from these syllables.
+#: Surnames, and given names beyond those above, are put together from these syllables.
 SYLLABLES = {"latin": "bar ben dol fen gar hol kem lan lor mar nor pel ras sil tan ver wal zen".split(),
              "cyrillic": "бар бен дол гар кем лан лор мар нор пел рас сил тан вер зен".split()}
 
@@ -84,7 +84,13 @@ def _surrogate(kind: Column, value: Column, secret: str, attempt: int) -> Column
         surname = F.concat(*(_pick(seed, i, choices) for i in range(4 + longer)))
         made = made.when((kind == "surname") & (script == name), F.initcap(surname))
     for name, choices in GIVEN.items():
-        made = made.when(F.concat_ws(" ", kind, script) == name, _pick(seed, 0, choices))
+        if attempt:
+            letters = name.split()[1]
+            ending = {"female latin": "a", "female cyrillic": "а"}.get(name, "")
+            given = F.initcap(F.concat(*(_pick(seed, i, SYLLABLES[letters]) for i in range(2 + longer)), F.lit(ending)))
+        else:
+            given = _pick(seed, 0, choices)
+        made = made.when(F.concat_ws(" ", kind, script) == name, given)
     made = made.when(kind.isin("mailbox", "host"), _same_shape(F.concat(value, F.lit("x" * longer)), seed))
     return made.otherwise(_same_shape(value, seed))
 
@@ -135,12 +141,10 @@ def assign_surrogates(values: DataFrame, secret: str, rounds: int = 50) -> DataF
 
     Of the values that draw the same surrogate the first keeps it and the
     others draw again; so does a value whose surrogate is itself a value of
-    the corpus. Given names are exempt: people share them.
+    the corpus.
     """
-    shared = F.col("kind").isin("male", "female")
-    values = materialize(values.distinct())
-    done = [values.where(shared).withColumn("surrogate", _surrogate(F.col("kind"), F.col("value"), secret, 0))]
-    waiting = values.where(~shared)
+    waiting = materialize(values.distinct())
+    done = []
     taken = waiting.select("kind", F.col("value").alias("surrogate"))
     for i in range(rounds):
         drawn = waiting.withColumn("surrogate", _surrogate(F.col("kind"), F.col("value"), secret, i))

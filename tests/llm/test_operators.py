@@ -119,6 +119,13 @@ def test_surrogates_stay_distinct(spark):
     assert given.join(values.select(F.col("value").alias("surrogate")), "surrogate").count() == 0
 
 
+def test_given_names_stay_distinct(spark):
+    names = [(kind, f"{start}{end}") for kind in ("male", "female") for start in ("Mar", "An", "Йо") for end in map(chr, range(97, 123))]
+    given = personal.assign_surrogates(spark.createDataFrame([*names, ("female", "Maria")], "kind string, value string"), "key").collect()
+    assert len({row.surrogate for row in given}) == len(given) == len(names) + 1
+    assert not {row.surrogate for row in given} & {row.value for row in given}
+
+
 def test_licenses_are_found_in_any_layout(spark):
     texts = ["Foo.\nlicensed UNDER the apache license version 2.0 yes", "x " * 50 + TEMPLATES["MIT#grant"].upper() + " y" * 9,
              TEMPLATES["MIT#grant"][:150], "a license", None, "", "Released under the MIT License."]
