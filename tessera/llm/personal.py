@@ -20,8 +20,13 @@ from tessera.session import materialize
 #: Titles before a name, by the gender they tell.
 MALE_TITLES = "Mr|Herr|Señor|Sr|Monsieur|г-н|господин"
 FEMALE_TITLES = "Mrs|Ms|Miss|Frau|Señora|Sra|Madame|Mme|г-жа|госпожа"
-TITLE = rf"(?:{FEMALE_TITLES}|{MALE_TITLES})\.?"
-NAME_WORD = r"\p{Lu}[\p{L}'’-]+"
+#: Titles and phrases before a name that tell no gender.
+OTHER_TITLES = "Dr|Prof|Professor|[Mm]y name is|[Mm]ein Name ist|[Mm]e llamo|[Jj]e m'appelle|д-р|проф|[Мм]еня зовут"
+TITLE = rf"(?:{FEMALE_TITLES}|{MALE_TITLES}|{OTHER_TITLES})\.?"
+TITLES = rf"{TITLE}(?: {TITLE})*"
+#: A name may hold apostrophes and hyphens; a possessive ending is not part of it.
+NAME_WORD = r"\p{Lu}(?=\p{L}|['’-]\p{L})\p{L}*+(?:['’-](?![sS](?!\p{L}))\p{L}++)*+"
+BARE_NAME = rf"(?U)(?<!\p{{L}}){NAME_WORD}"
 
 #: What is looked for, in the order in which the kinds are tried.
 KINDS = {
@@ -31,7 +36,7 @@ KINDS = {
     "card": r"(?<!\d)\d{4}([ -]?)\d{4}\1\d{4}\1\d{4}(?!\d)|(?<!\d)3\d{3}[ -]?\d{6}[ -]?\d{5}(?!\d)",
     "phone": r"(?<![\w+])(?:\+\d{1,3}[ .-]?)?(?:\(\d{3}\) ?|\d{3}[ .-])\d{3}[ .-]\d{4}(?!\d)|(?<![\w+])\+\d{1,3}(?:[ .-]?\d{2,4}){3,4}(?!\d)",
     "number": r"(?<!\d)\d{3}-\d{2}-\d{4}(?!\d)",
-    "name": rf"(?<![\p{{L}}]){TITLE}(?: {NAME_WORD}){{1,3}}",
+    "name": rf"(?<![\p{{L}}]){TITLES}(?: {NAME_WORD}){{1,3}}",
 }
 #: Back references count groups over the whole pattern; only the card pattern has one.
 PATTERN = "(?U)" + "|".join(KINDS.values())
@@ -100,11 +105,33 @@ def _kind(mention: Column) -> Column:
     return F.coalesce(*tests)
 
 
+def _names(mention: Column) -> Column:
+    return F.split(F.regexp_replace(mention, f"(?U)^{TITLES} ", ""), " ")
+
+
+def _like(old: Column, name: Column) -> Column:
+    """``name`` in capitals if ``old`` is."""
+    return F.when((old == F.upper(old)) & (F.length(old) > 1), F.upper(name)).otherwise(name)
+
+
+def _renamed(text: Column, names: Column) -> Column:
+    """``text`` with every word that is the ``old`` of one of ``names`` replaced by its ``new``."""
+    def put(kept: Column, word: Column) -> Column:
+        new = F.get(F.filter(names, lambda name: name["old"] == F.initcap(word)), 0)["new"]
+        return F.concat(kept, F.coalesce(_like(word, new), word, F.lit("")))
+
+    words = F.regexp_extract_all(text, F.lit(BARE_NAME), F.lit(0))
+    return F.when(F.size(names) > 0, F.array_join(F.zip_with(F.split(text, BARE_NAME, -1), words, put), "")).otherwise(text)
+
+
 def _parts(mention: Column, kind: Column) -> Column:
     """The values in a mention that get surrogates: (kind, value), in order."""
     digits = F.regexp_replace(mention, "[^0-9]", "")
-    gender = F.when(mention.rlike(f"(?U)^(?:{FEMALE_TITLES})[. ]"), "female").otherwise("male")
-    names = F.slice(F.split(mention, " "), 2, 3)
+    names = _names(mention)
+    # without a title that tells it, the ending of the given name decides
+    gender = (F.when(mention.rlike(rf"(?U)^(?:(?:{OTHER_TITLES})\.? )*(?:{FEMALE_TITLES})[. ]"), "female")
+              .when(mention.rlike(rf"(?U)^(?:(?:{OTHER_TITLES})\.? )*(?:{MALE_TITLES})[. ]"), "male")
+              .when(F.lower(F.get(names, 0)).rlike("[aая]$"), "female").otherwise("male"))
     secret = F.regexp_extract(mention, r"^(?:AKIA|\w+\s*[=:]\s*\"?)([^\"]+)", 1)
 
     def part(kind: Column | str, value: Column) -> Column:
@@ -128,9 +155,8 @@ def _rebuilt(mention: Column, kind: Column, new: Column) -> Column:
     left = F.transform(chars, lambda _, i: F.length(F.regexp_replace(F.array_join(F.slice(chars, i + 1, F.size(chars)), ""), "[^0-9]", "")))
     poured = F.array_join(F.zip_with(chars, left, lambda char, rest: F.when(
         char.between("0", "9") & (rest <= F.length(first)), F.substring(first, F.length(first) - rest + 1, F.lit(1))).otherwise(char)), "")
-    names = F.zip_with(F.slice(F.split(mention, " "), 2, 3), new, lambda old, name: F.when(
-        (old == F.upper(old)) & (F.length(old) > 1), F.upper(name)).otherwise(name))
-    return (F.when(kind == "name", F.concat_ws(" ", F.substring_index(mention, " ", 1), F.array_join(names, " ")))
+    names = F.zip_with(_names(mention), new, _like)
+    return (F.when(kind == "name", F.concat_ws(" ", F.regexp_extract(mention, f"(?U)^({TITLES}) ", 1), F.array_join(names, " ")))
             .when(kind == "email", F.concat(first, F.lit("@"), F.get(new, 1), F.lit("."), F.substring_index(mention, ".", -1)))
             .when(kind == "secret", F.concat(F.regexp_extract(mention, r"^(AKIA|\w+\s*[=:]\s*\"?)", 1), first, F.regexp_extract(mention, "(\"?)$", 1)))
             .when(kind == "address", first).otherwise(poured))
@@ -162,7 +188,8 @@ def assign_surrogates(values: DataFrame, secret: str, rounds: int = 50) -> DataF
 def replace_personal_data(docs: DataFrame, secret: str, text: str = "text") -> DataFrame:
     """``docs`` with personal data in ``text`` replaced; all other columns and texts stay as they are.
 
-    Null and empty texts stay. Equal texts get equal results.
+    Names are found after titles; their words are then replaced in the whole
+    text. Null and empty texts stay. Equal texts get equal results.
     """
     key, new_values = "text_key", "text_surrogates"
     while {key, new_values} & set(docs.columns):
@@ -176,12 +203,15 @@ def replace_personal_data(docs: DataFrame, secret: str, text: str = "text") -> D
              .select("mention", "mention_kind", "part", "value.kind", "value.value"))
     parts = materialize(parts)
     new = (parts.join(assign_surrogates(parts.select("kind", "value"), secret), ["kind", "value"])
-           .groupBy("mention", "mention_kind").agg(F.array_sort(F.collect_list(F.struct("part", "surrogate"))).alias("new"))
-           .select("mention", _rebuilt(mention, kind, F.col("new.surrogate")).alias("surrogate")))
-    by_text = mentions.join(new, "mention").groupBy(key).agg(F.array_sort(F.collect_list(F.struct("place", "surrogate"))).alias(new_values))
+           .groupBy("mention", "mention_kind").agg(F.array_sort(F.collect_list(F.struct("part", "surrogate", "value"))).alias("new"))
+           .select("mention", _rebuilt(mention, kind, F.col("new.surrogate")).alias("surrogate"),
+                   F.when(kind == "name", F.transform("new", lambda one: F.struct(one["value"].alias("old"), one["surrogate"].alias("new")))).alias("names")))
+    by_text = mentions.join(new, "mention").groupBy(key).agg(F.array_sort(F.collect_list(F.struct("place", "surrogate"))).alias("put"),
+                                                          F.array_distinct(F.flatten(F.collect_list("names"))).alias("names"))
+    by_text = by_text.select(key, F.struct("put", "names").alias(new_values))
     between = F.split(F.col(text), PATTERN, -1)
-    rewritten = F.array_join(F.flatten(F.zip_with(between, F.col(new_values)["surrogate"], lambda kept, put: F.array(
-        kept, F.coalesce(put, F.lit(""))))), "")
+    rewritten = F.array_join(F.flatten(F.zip_with(between, F.col(new_values)["put"]["surrogate"], lambda kept, put: F.array(
+        _renamed(kept, F.col(new_values)["names"]), F.coalesce(put, F.lit(""))))), "")
     joined = docs.withColumn(key, F.md5(text)).join(by_text, key, "left")
     return joined.select(*(F.when(F.col(new_values).isNull(), F.col(text)).otherwise(rewritten).alias(text) if name == text
                            else F.col(name) for name in docs.columns))

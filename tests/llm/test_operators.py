@@ -119,6 +119,16 @@ def test_surrogates_stay_distinct(spark):
     assert given.join(values.select(F.col("value").alias("surrogate")), "surrogate").count() == 0
 
 
+def test_later_mentions_of_a_name_get_its_surrogate(spark):
+    # the persons are made up for the test
+    texts = ["Mrs Anna Weber came. WEBER's dog and Anna stayed; the Webers left.", "Frau Dr. Anna Weber", "Prof. Anna Weber", "Weber alone"]
+    new = [row.text for row in personal.replace_personal_data(rows(spark, texts), "key").orderBy("doc_id").collect()]
+    given, surname = re.match(r"Mrs (\w+) (\w+) came", new[0]).groups()
+    assert not {given, surname} & {"Anna", "Weber"}
+    assert new == [f"Mrs {given} {surname} came. {surname.upper()}'s dog and {given} stayed; the Webers left.", f"Frau Dr. {given} {surname}",
+                   f"Prof. {given} {surname}", "Weber alone"]
+
+
 def test_given_names_stay_distinct(spark):
     names = [(kind, f"{start}{end}") for kind in ("male", "female") for start in ("Mar", "An", "Йо") for end in map(chr, range(97, 123))]
     given = personal.assign_surrogates(spark.createDataFrame([*names, ("female", "Maria")], "kind string, value string"), "key").collect()
