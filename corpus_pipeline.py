@@ -26,7 +26,7 @@ def with_row_keys(docs: DataFrame) -> DataFrame:
     return docs.withColumn(ROW, F.monotonically_increasing_id())
 
 
-def keep_good_quality(spark: SparkSession, docs: DataFrame, sf_dir: str, least: float = 0.3) -> DataFrame:
+def keep_good_quality(spark: SparkSession, docs: DataFrame, sf_dir: str, least: float = 0.5) -> DataFrame:
     """Drops documents that are probably of bad quality, and gives the others row keys."""
     score = "quality_score"
     while score in docs.columns:

@@ -3,6 +3,7 @@
 from pyspark.sql import functions as F
 
 import corpus_pipeline
+from tessera.llm.compression import document_quality
 
 
 def test_stages_keep_good_documents_and_texts_decode(spark, tables):
@@ -22,3 +23,10 @@ def test_null_and_repeated_ids(spark):
     assert sorted(row.text for row in kept.collect()) == texts
     mixed = corpus_pipeline.mix_sources(spark, kept, "")
     assert sorted((row.doc_id or 0, row.text) for row in mixed.collect()) == sorted((row.doc_id or 0, row.text) for row in kept.collect())
+
+
+def test_documents_of_bad_quality_go(spark, tables):
+    root = tables("sf0.01")
+    kept = corpus_pipeline.keep_good_quality(spark, spark.read.parquet(f"{root}/documents.parquet"), root)
+    good = document_quality(spark, root).where("predicted = 1")
+    assert sorted(row.doc_id for row in kept.select("doc_id").collect()) == sorted(row.doc_id for row in good.collect())
