@@ -75,19 +75,26 @@ class Words:
         return mix((self._sums[end] - self._sums[self.start]) * self._down[self.start])
 
 
-def chunks(texts: pa.Array, word_bytes: np.ndarray = NOT_SPACE, lower: bool = False) -> Iterator[tuple[int, int, Words]]:
-    """Yields (first row, row after the last, words) for runs of rows of a few MB.
+def byte_runs(texts: pa.Array) -> Iterator[tuple[int, int, np.ndarray, np.ndarray]]:
+    """Yields (first row, row after the last, bytes, offsets of the texts in them) for runs of rows of a few MB.
 
-    A null text has no words.
+    A null text is empty.
     """
     texts = pc.fill_null(texts.cast(pa.large_string()), "")
-    if lower:
-        texts = pc.utf8_lower(texts)
     _, offsets, data = texts.buffers()
     offsets = np.frombuffer(offsets, np.int64)[texts.offset: texts.offset + len(texts) + 1]
     data = np.frombuffer(data or b"", np.uint8)
     row = 0
     while row < len(texts):
         end = max(row + 1, int(np.searchsorted(offsets, offsets[row] + CHUNK_BYTES, side="right")) - 1)
-        yield row, end, Words(data[offsets[row]: offsets[end]], offsets[row: end + 1] - offsets[row], word_bytes)
+        yield row, end, data[offsets[row]: offsets[end]], offsets[row: end + 1] - offsets[row]
         row = end
+
+
+def chunks(texts: pa.Array, word_bytes: np.ndarray = NOT_SPACE, lower: bool = False) -> Iterator[tuple[int, int, Words]]:
+    """Yields (first row, row after the last, words) for runs of rows of a few MB.
+
+    A null text has no words.
+    """
+    for row, end, data, offsets in byte_runs(pc.utf8_lower(texts) if lower else texts):
+        yield row, end, Words(data, offsets, word_bytes)
