@@ -17,6 +17,7 @@ from tessera.llm.license_texts import TEMPLATES
 WORD = r"[^\x20\x09-\x0D]+"
 ODD_TEXTS = [None, "", " ", "a", "a  b", "b a\n", "a b c a b c a", "| | | | |", "x\x0by\x85z\n\nx\x0by\x85z", "don't I'LL 日本語 😀 \x00 ½　",
              " " * 70, "it " * 400, "it " * 400]
+LONG_WORDS = ["日本" * 60, " " * 301, "=" * 250, "aab" * 70]
 
 
 def rows(spark, texts):
@@ -33,7 +34,7 @@ def test_ids_equal_the_reference_tokenizer_and_decode(spark, ranks_path):
     ranks = {base64.b64decode(a): int(b) for a, b in map(bytes.split, open(ranks_path, "rb"))}
     wanted = tiktoken.Encoding("own", pat_str=bpe.SPLIT_PATTERN, mergeable_ranks=ranks, special_tokens={})
     encoder = bpe.BytePairEncoder(bpe.read_ranks(ranks_path))
-    encoded = encoder.encode(rows(spark, ODD_TEXTS), cached_words=5)
+    encoded = encoder.encode(rows(spark, ODD_TEXTS + LONG_WORDS), cached_words=5)
     for row in encoded.withColumn("bytes", encoder.decode(F.col("ids"))).collect():
         assert list(row.ids) == wanted.encode_ordinary(row.text or "")
         assert bytes(row.bytes) == (row.text or "").encode()
