@@ -15,6 +15,7 @@ from collections import deque
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from tessera.llm.keys import identified, with_keys
 from tessera.session import materialize
 
 WORD = r"[^\x20\x09-\x0D]+"
@@ -124,11 +125,14 @@ def mix(docs: DataFrame, sources: Column, size: Column, targets: dict[str | None
     document of several sources counts for each. No document is used more
     than ``repeats`` times. Each set gives documents in the seeded order while
     they fit, and then the others from the largest to the smallest, each that
-    still fits, until none does. ``key`` must be unique; the choice depends only
-    on ``seed``, the keys and the sizes. More than ``MAX_SETS`` different sets
+    still fits, until none does. The choice depends only on ``seed``, the keys
+    and the sizes; where keys are null or repeat, the order of the rows counts instead. More than ``MAX_SETS`` different sets
     of sources are refused, because the flow is solved on the Spark driver.
     """
     spark = docs.sparkSession
+    own_rows, own = identified(docs.select(key, size.alias("words_"), sources.alias("sources_")), key)
+    if own != key:
+        return with_keys(mix(own_rows, F.col("sources_"), F.col("words_"), targets, repeats, seed, own), own_rows, own, key)
     order = F.xxhash64(F.col("key"), F.lit(seed))
     rows = materialize(docs.select(F.col(key).alias("key"), F.coalesce(size, F.lit(0)).cast("long").alias("size"),
                                    _set_key(sources).alias("sources")))

@@ -17,6 +17,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tessera.llm.keys import identified, with_keys
 from tessera.llm.links import components, link_members, pairs_within
 from tessera.llm.terms import BASE, chunks, mix
 from tessera.session import materialize
@@ -111,15 +112,19 @@ def _band_keys(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
 
 def near_duplicates(docs: DataFrame, text: str = "text", key: str = "doc_id", n: int = 5, threshold: float = 0.8,
                     tolerance: float = 1e-6, block: int = 256) -> DataFrame:
-    """One row per ``key``: ``class_id``, ``n_links`` and ``copy_of``.
+    """One row per document: ``key``, ``class_id``, ``n_links`` and ``copy_of``.
 
     ``copy_of`` is the smallest key with the same set of word n-grams.
     ``n_links`` counts the other documents with a similarity of at least
     ``threshold``. ``class_id`` is the smallest key that links lead to. A text
-    without words links with nothing. ``key`` is a unique long.
+    without words links with nothing. ``key`` is a long; where it is null or
+    repeats, every row still counts as a document of its own.
 
     A pair at the threshold of 0.8 shares no band with probability 5e-8.
     """
+    own_rows, own = identified(docs.select(key, text), key)
+    if own != key:
+        return with_keys(near_duplicates(own_rows, text, own, n, threshold, tolerance, block), own_rows, own, key, ("class_id", "copy_of"))
     rows = docs.select(F.col(key).cast("long").alias("id"), F.col(text).alias("text"))
     prints = materialize(rows.mapInArrow(_fingerprints(n), "id long, digest binary, values binary"))
     copies = prints.groupBy("digest").agg(F.min("id").alias("copy_of"), F.count("*").alias("copies"))

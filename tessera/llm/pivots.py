@@ -16,6 +16,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tessera.llm.keys import identified, with_keys
 from tessera.llm.links import components, link_members, pairs_within
 from tessera.session import materialize
 
@@ -34,20 +35,24 @@ def _choose_pivots(vectors: DataFrame, pivots: int) -> np.ndarray:
 
 
 def linked_vectors(vectors: DataFrame, vector: str = "embedding", key: str = "vec_id", threshold: float = 0.9,
-                   pivots: int = 128, nearest: int = 6, block: int = 512) -> DataFrame:
-    """One row per ``key``: ``n_links``, ``component_id`` and ``kept``.
+                   pivots: int = 128, nearest: int = 8, indexes: int = 2, block: int = 512) -> DataFrame:
+    """One row per vector: ``key``, ``n_links``, ``component_id`` and ``kept``.
 
     A link is a pair with a cosine of at least ``threshold``. ``n_links``
     counts the other vectors linked directly, ``component_id`` is the smallest
     key that links lead to, and ``kept`` marks one vector of each component.
     Vectors that are null or zero, hold null or non-finite components, or are
-    not of the most frequent length, link with nothing. ``key`` is a unique
-    long.
+    not of the most frequent length, link with nothing. ``key`` is a long;
+    where it is null or repeats, every row still counts as a vector of its own.
 
-    Pairs with a cosine of exactly 0.9 share two of six pivots of 128 in 98.6 %
-    of cases (measured in 64 dimensions), closer pairs more often. A list grows
-    with the number of vectors over the square of ``pivots``.
+    There are several ``indexes`` with ``pivots`` reference points each, and
+    two vectors meet if they share two of the ``nearest`` points of any index.
+    A list grows with the number of vectors over the square of ``pivots``.
     """
+    own_rows, own = identified(vectors.select(key, vector), key)
+    if own != key:
+        found = linked_vectors(own_rows, vector, own, threshold, pivots, nearest, indexes, block)
+        return with_keys(found, own_rows, own, key, ("component_id",)).withColumn("kept", F.col(key).eqNullSafe(F.col("component_id")))
     rows = vectors.select(F.col(key).cast("long").alias("id"), F.col(vector).alias("vector"))
     finite = F.forall("vector", lambda x: F.coalesce(F.abs(x) < float("inf"), F.lit(False)))
     usable = rows.where(finite & F.exists("vector", lambda x: x != 0))
@@ -57,19 +62,21 @@ def linked_vectors(vectors: DataFrame, vector: str = "embedding", key: str = "ve
     usable = usable.where(F.size("vector") == length.n)
     originals = materialize(usable.groupBy("vector").agg(F.min("id").alias("id"), F.count("*").alias("copies"))
                             .select("id", "copies", "vector"))
-    index = originals.sparkSession.sparkContext.broadcast(_choose_pivots(originals, pivots))
+    index = originals.sparkSession.sparkContext.broadcast(_choose_pivots(originals, pivots * indexes))
 
     def lists(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         points = index.value
         for batch in batches:
             if not batch.num_rows:
                 continue
-            near = np.argsort(-(_directions(batch.column(1)) @ points.T), axis=1, kind="stable")[:, :nearest]
-            near.sort(axis=1)
-            pairs = list(combinations(range(near.shape[1]), 2)) or [(0, 0)]
-            numbers = np.stack([near[:, i] * len(points) + near[:, j] for i, j in pairs], 1)
-            yield pa.RecordBatch.from_arrays([pa.array(np.repeat(batch.column(0).to_numpy(), len(pairs))), pa.array(numbers.ravel().astype(np.int64))],
-                                             ["id", "group"])
+            closeness, numbers = _directions(batch.column(1)) @ points.T, []
+            for first in range(0, len(points), pivots):
+                near = first + np.argsort(-closeness[:, first: first + pivots], axis=1, kind="stable")[:, :nearest]
+                near.sort(axis=1)
+                pairs = list(combinations(range(near.shape[1]), 2)) or [(0, 0)]
+                numbers += [near[:, i] * len(points) + near[:, j] for i, j in pairs]
+            yield pa.RecordBatch.from_arrays([pa.array(np.repeat(batch.column(0).to_numpy(), len(numbers))),
+                                              pa.array(np.stack(numbers, 1).ravel().astype(np.int64))], ["id", "group"])
 
     def close(ids: np.ndarray, first: np.ndarray, columns: list[pa.Array]) -> tuple[np.ndarray, np.ndarray]:
         rows = _directions(columns[0])

@@ -221,3 +221,26 @@ def test_held_out_accuracy(spark, tables, query, label, least):
     labels = spark.read.parquet(f"{tables('sf0.1')}/labels.parquet")
     scored = query(spark, tables("sf0.1")).where("held_out").join(labels, "doc_id")
     assert scored.agg(F.avg((F.col("predicted") == F.col(label)).cast("double"))).first()[0] > least
+
+
+def test_vectors_with_a_common_part_keep_their_links(spark):
+    random = np.random.default_rng(11)
+    vectors = 0.8 * random.normal(size=64) + random.normal(size=(1500, 64))
+    vectors[1000:] = vectors[:500] + 0.55 * random.normal(size=(500, 64))
+    unit = vectors / np.linalg.norm(vectors, axis=1)[:, None]
+    wanted = int((unit @ unit.T >= 0.9).sum()) - len(unit)
+    table = spark.createDataFrame([(i, list(map(float, vector))) for i, vector in enumerate(vectors)], "vec_id long, embedding array<double>")
+    found = pivots.linked_vectors(table).agg(F.sum("n_links")).first()[0]
+    assert wanted > 300 and 0.98 * wanted <= found <= wanted
+
+
+def test_rows_with_null_and_repeated_keys_stay_apart(spark):
+    text = " ".join(f"w{i}" for i in range(20))
+    docs = spark.createDataFrame([(5, text), (5, text), (None, text), (3, "other words"), (3, None)], "doc_id long, text string")
+    found = sorted(map(str, map(tuple, near_duplicates.near_duplicates(docs).collect())))
+    assert found == sorted(map(str, [(5, 5, 2, 5), (5, 5, 2, 5), (None, 5, 2, 5), (3, 3, 0, 3), (3, 3, 0, 3)]))
+    vectors = spark.createDataFrame([(7, [1.0, 0.0]), (7, [1.0, 0.1]), (2, [0.0, 1.0])], "vec_id long, embedding array<double>")
+    assert sorted(map(tuple, pivots.linked_vectors(vectors).collect())) == [(2, 0, 2, True), (7, 1, 7, True), (7, 1, 7, True)]
+    words = spark.createDataFrame([(1, 10)] * 4 + [(None, 10)], "doc_id long, words long")
+    taken = mixing.mix(words, F.array(F.lit("a")), F.col("words"), {"a": 20}).collect()
+    assert len(taken) == 5 and sum(row.size * row.times for row in taken) == 20
