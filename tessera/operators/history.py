@@ -8,8 +8,6 @@ delta in order produces, in one pass.
 
 from __future__ import annotations
 
-import datetime as _dt
-
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -55,12 +53,15 @@ def history_from_deltas(deltas: DataFrame, keys: list[str], load_day: str = "etl
 
 def scd2_merge(history: DataFrame, delta: DataFrame, keys: list[str], day: str,
                start: str = "start_dt", end: str = "end_dt") -> DataFrame:
-    """One day's merge. ``base`` is the history that started before ``day`` (so
-    rerunning a day replaces its own versions). Versions of delta keys that are
-    open on ``day`` close at ``day``; every delta row opens ``[day, open end)``;
-    everything else is carried. Keys match with NULL equal to NULL."""
+    """One day's merge. ``base`` is the history that started before ``day``, with
+    versions that end on ``day`` open again, so rerunning a day undoes its
+    earlier merge, also for keys that a corrected delta lacks. Versions of
+    delta keys that are open on ``day`` close at ``day``; every delta row opens
+    ``[day, open end)``; everything else is carried. Keys match with NULL equal
+    to NULL."""
     d = F.lit(as_date(day))
-    base = history.where(F.col(start) < d)
+    reopened = F.when(F.col(end) == d, F.lit(OPEN_END)).otherwise(F.col(end))
+    base = history.where(F.col(start) < d).withColumn(end, reopened)
     delta_keys = delta.select(*keys).distinct().withColumn("_hit", F.lit(True))
     cond = [base[k].eqNullSafe(delta_keys[k]) for k in keys]
     tagged = base.join(delta_keys, cond, "left").select(base["*"], delta_keys["_hit"])
@@ -91,8 +92,27 @@ def overlapping_versions(history: DataFrame, keys: list[str], start: str = "star
             .where(F.col("_next").isNotNull() & (F.col(end) > F.col("_next"))))
 
 
-def day_literal(day: str) -> Column:
-    return F.lit(_dt.date.fromisoformat(day))
+def disjoint_versions(history: DataFrame, key: str, best: Column,
+                      start: str = "start_dt", end: str = "end_dt") -> DataFrame:
+    """Versions of several entities that share a ``key`` value (a name, say) as
+    intervals that don't overlap: on every day the version with the smallest
+    ``best`` holds. Rows without a key value are left out. A join on the key
+    and a day then finds one version at most.
+
+    The days on which any version of a value starts or ends cut its time into
+    pieces; each piece takes the best of the versions that cover it, and
+    neighbouring pieces of one version are joined again."""
+    versions = history.where(F.col(key).isNotNull() & (F.col(start) < F.col(end)))
+    days = versions.select(key, F.explode(F.array(start, end)).alias("_from")).distinct()
+    by_key = Window.partitionBy(key).orderBy("_from")
+    pieces = days.withColumn("_to", F.lead("_from").over(by_key)).where(F.col("_to").isNotNull())
+    covering = pieces.join(versions, key).where((F.col(start) <= F.col("_from")) & (F.col(end) >= F.col("_to")))
+    won = covering.groupBy(key, "_from", "_to").agg(F.min_by(F.struct(*history.columns), best).alias("_won"))
+    before = F.lag(F.struct("_won", F.col("_to").alias("_at"))).over(by_key)
+    goes_on = F.coalesce((before["_won"] == F.col("_won")) & (before["_at"] == F.col("_from")), F.lit(False))
+    numbered = won.withColumn("_new", (~goes_on).cast("int")).withColumn("_run", F.sum("_new").over(by_key))
+    joined = numbered.groupBy(key, "_run").agg(F.first("_won").alias("_won"), F.min("_from").alias("_from"), F.max("_to").alias("_to"))
+    return joined.select(*[{start: F.col("_from"), end: F.col("_to")}.get(c, F.col(f"_won.{c}")).alias(c) for c in history.columns])
 
 
 def join_as_of(df: DataFrame, history: DataFrame, on: list[str], at: Column, how: str = "left",

@@ -115,10 +115,11 @@ def price_outliers(quotes: DataFrame, keys: list[str] = PRODUCT_KEY, price: str
     complete = _all_present(keys)
     quartiles = tukey_quartiles(quotes.where(complete), keys, price)
     kk = F.lit(str(k)).cast("decimal(6,3)")
-    fences = quartiles.select(
+    # as a table of its own, so that a join of a product with most quotes can be split
+    fences = materialize(quartiles.select(
         *keys, "q1", "q3",
         ((F.lit(1) + kk) * F.col("q1") - kk * F.col("q3")).cast(EXACT).alias("lower_fence"),
-        ((F.lit(1) + kk) * F.col("q3") - kk * F.col("q1")).cast(EXACT).alias("upper_fence"))
+        ((F.lit(1) + kk) * F.col("q3") - kk * F.col("q1")).cast(EXACT).alias("upper_fence")))
     p = F.col(price)
     return (quotes.join(fences, keys, "left")
             .where(p.isNull() | F.col("lower_fence").isNull()
@@ -127,7 +128,7 @@ def price_outliers(quotes: DataFrame, keys: list[str] = PRODUCT_KEY, price: str
 
 def remove_flagged(df: DataFrame, flagged: DataFrame, key: str = "code") -> DataFrame:
     """Rows whose ``key`` value was never flagged; a NULL key is never removed."""
-    bad = flagged.where(F.col(key).isNotNull()).select(key).distinct()
+    bad = materialize(flagged.where(F.col(key).isNotNull()).select(key).distinct())
     return df.join(bad, key, "left_anti").select(*df.columns)
 
 
@@ -139,7 +140,7 @@ def price_bands(df: DataFrame, keys: list[str] = PRODUCT_KEY, price: str = "pric
     p = F.col(price)
     agg = df.groupBy(*keys).agg(
         F.min(p).alias("min_price"), F.max(p).alias("max_price"),
-        F.avg(p).alias("_mean_exact"), F.stddev_samp(p.cast("double")).alias("_sd"),
+        (F.sum(p) / F.count(p)).alias("_mean_exact"), F.stddev_samp(p.cast("double")).alias("_sd"),
         F.var_samp(p.cast("double")).alias("_var"), F.count(F.lit(1)).alias("cnt"))
     mean, sd = F.col("_mean_exact").cast("double"), F.col("_sd")
     lo = [mean - F.lit(zk) * sd for zk in z]
@@ -172,7 +173,9 @@ def price_histogram(df: DataFrame, keys: list[str] = PRODUCT_KEY, price: str = "
     complete = _all_present(keys)
     ranges = price_range(df, keys, price)
     p = F.col(price)
-    priced = df.where(complete & p.isNotNull()).select(*keys, p.alias("_p"))
+    # equal prices of a product travel as one row, so a product with most quotes loads no task
+    priced = (df.where(complete & p.isNotNull()).groupBy(*keys, p.alias("_p"))
+              .agg(F.count(F.lit(1)).alias("_cnt")))
     w = F.col("max_price") - F.col("min_price")
     offset = (F.col("_p") - F.col("min_price")) * F.lit(bins)
     bin_no = F.lit(bins)
@@ -180,7 +183,7 @@ def price_histogram(df: DataFrame, keys: list[str] = PRODUCT_KEY, price: str = "
         bin_no = F.when(offset < w * F.lit(j), F.lit(j)).otherwise(bin_no)
     counts = (priced.join(ranges.where(complete), keys)
               .groupBy(*keys)
-              .agg(*[F.count_if(bin_no == j).alias(f"cnt_{j}") for j in range(1, bins + 1)]))
+              .agg(*[F.sum(F.when(bin_no == j, F.col("_cnt"))).alias(f"cnt_{j}") for j in range(1, bins + 1)]))
     out = ranges.join(counts, keys, "left")
     lo = F.when(complete, F.col("min_price"))
     hi = F.when(complete, F.col("max_price"))
@@ -242,8 +245,8 @@ def official_price_change(prices: DataFrame, ext: DataFrame, result_type: str =
     # The daily averages feed three branches (current, a month and a year
     # earlier); computing them once keeps the raw tables to a single scan.
     daily = materialize(joined.groupBy(*keys, "issue_date").agg(
-        F.round(F.avg(F.coalesce("tax_price", zero)), 4).cast("decimal(18,4)").alias("avg_tax"),
-        F.round(F.avg(F.coalesce("no_tax_price", zero)), 4).cast("decimal(18,4)").alias("avg_notax")))
+        *[F.round(F.sum(F.coalesce(c, zero)) / F.count(F.lit(1)), 4).cast("decimal(18,4)").alias(name)
+          for c, name in (("tax_price", "avg_tax"), ("no_tax_price", "avg_notax"))]))
     vals = ["avg_tax", "avg_notax"]
     month = period_change(daily, keys, "issue_date", vals, 1, "inner")
     month = month.select(*keys, "issue_date", *vals,
