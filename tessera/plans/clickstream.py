@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from tessera.operators import clickstream as C
 from tessera.plans.common import business_day
-from tessera.plans.loads import load_order_lines_day, load_page_labels, web_events_day
+from tessera.plans.loads import load_order_lines_day, load_page_labels
 from tessera.session import materialize
 from tessera.sources import messages as M
 
@@ -20,14 +20,19 @@ def unified_events(spark: SparkSession, root: str, day: str | None = None,
     """Day D's tracked web (source 1) and mobile (source 2) events in one shape,
     without crawler traffic, each with a member id (else the user name)."""
     day = business_day(spark, root, M.MESSAGES, day)
+    return tracked_events(M.topic_lines(spark, root, M.WEB_TOPICS, day), M.topic_lines(spark, root, ["log_mobile"], day), blocked_ips)
+
+
+def tracked_events(web_lines: DataFrame, mobile_lines: DataFrame, blocked_ips: list[str] | None = None) -> DataFrame:
+    """The tracked events of web and mobile message lines in one shape."""
     blocked = C.BLOCKED_IPS if blocked_ips is None else blocked_ips
-    web, _ = web_events_day(spark, root, day)
+    web = M.events_of(M.split_good_bad(M.parse_lines(web_lines, M.text_schema(M.WEB_FIELDS)))[0], M.WEB_FIELDS)
     web = C.filter_traffic(web, blocked, C.web_page(F.col("webid"))).select(
         "msg_id", F.lit(1).alias("source"), "webid", "type", "labelname", F.col("username").alias("member_id"),
         F.col("sessionid").alias("session_id"), "ip", F.col("createtime").alias("create_time"),
         F.col("stoptime").alias("stop_time"), "etl_dt")
     fields = ["webId", "type", "labelName", "memberID", "userName", "sessionId", "ip", "createTime", "stopTime"]
-    parsed = M.parse_lines(M.topic_lines(spark, root, ["log_mobile"], day), M.text_schema(fields))
+    parsed = M.parse_lines(mobile_lines, M.text_schema(fields))
     good, _ = M.split_good_bad(parsed)
     mob = good.select("msg_id", *M.event_columns(fields), "etl_dt")
     member = F.when(F.col("memberid").isNotNull() & (F.col("memberid") != ""), F.col("memberid")).otherwise(

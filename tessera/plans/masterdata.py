@@ -13,8 +13,8 @@ from tessera.operators.masterdata import code_by_name, split_amount_currency, st
 from tessera.operators.prices import active_quotes
 from tessera.operators.reshape import explode_attributes, union_with_lineage, unpivot_channels
 from tessera.plans.common import business_day
-from tessera.session import use_utc
-from tessera.sources.tables import OPEN_END, load, read_day, read_until
+from tessera.session import materialize, use_utc
+from tessera.sources.tables import OPEN_END, as_date, load, read_day, read_until
 
 SHOPS = "shop_changes"
 REGISTRY = "registry_changes"
@@ -98,6 +98,42 @@ def registry_companies(spark: SparkSession, root: str, day: str | None = None,
                       "enterprise_type", "etl_dt")
 
 
+BRANDS = "brands"
+BRAND_COLUMNS = ["id", "name", "grade", "isdeleted", "updateon"]
+CODES = "code_names"
+
+
+def brand_dimension_history(spark: SparkSession, root: str, day: str | None = None) -> DataFrame:
+    """Type-2 history of material brands after merging every daily delta up to D."""
+    day = business_day(spark, root, BRANDS, day)
+    hist = H.history_from_deltas(read_until(spark, root, BRANDS, day), ["id"], "etl_dt")
+    return hist.select(*BRAND_COLUMNS, "start_dt", "end_dt")
+
+
+def brand_delta(spark: SparkSession, root: str, day: str) -> DataFrame:
+    """The brand delta of load day D (one row per brand; repeats are copies)."""
+    return read_day(spark, root, BRANDS, day).dropDuplicates(["id"]).select(*BRAND_COLUMNS)
+
+
+def brand_names(history: DataFrame) -> DataFrame:
+    """Brand names over time: on every day a name belongs to the smallest id
+    that carries it, so the intervals of a name don't overlap."""
+    return H.disjoint_versions(history.select("name", "id", "grade", "start_dt", "end_dt"), "name", F.col("id"))
+
+
+def currency_and_status_codes(spark: SparkSession, root: str, day: str | None = None) -> DataFrame:
+    """Type-2 history of the currency and supplier-status codes up to D."""
+    day = business_day(spark, root, CODES, day)
+    hist = H.history_from_deltas(read_until(spark, root, CODES, day), ["code_table", "code"], "etl_dt")
+    return hist.select("code_table", "code", "name", "start_dt", "end_dt")
+
+
+def code_delta(spark: SparkSession, root: str, day: str, code_table: str) -> DataFrame:
+    """The delta of load day D of one code table."""
+    rows = read_day(spark, root, CODES, day).where(F.col("code_table") == code_table)
+    return rows.dropDuplicates(["code"]).select("code_table", "code", "name")
+
+
 # --- areas and categories ----------------------------------------------------------
 
 AREA_COLUMNS = ["id", "region_code", "pid", "name", "is_leaf", "is_gov", "web_code", "start_dt", "end_dt"]
@@ -263,6 +299,19 @@ def product_master(spark: SparkSession, root: str, day: str | None = None) -> Da
                     utc_date("issuedate").alias("issue_date"), "etl_dt").distinct())
 
 
+def product_brand_ids(spark: SparkSession, root: str, day: str | None = None, products: DataFrame | None = None,
+                      history: DataFrame | None = None) -> DataFrame:
+    """The brand id and grade valid on D for the brand text of every active
+    product (``products`` and ``history``: D's product master and the brand
+    history, if already written). A product without a known brand stays."""
+    day = business_day(spark, root, "material_quotes", day)
+    products = products if products is not None else product_master(spark, root, day)
+    history = history if history is not None else brand_dimension_history(spark, root, day)
+    names = brand_names(history).withColumnsRenamed({"name": "brand", "id": "brand_id", "grade": "brand_grade"})
+    found = H.join_as_of(products.select("id", "brand", "etl_dt"), materialize(names), ["brand"], F.lit(as_date(day)))
+    return found.select("id", "brand", "brand_id", "brand_grade", "etl_dt")
+
+
 def product_attributes(spark: SparkSession, root: str, day: str | None = None) -> DataFrame:
     """Packed ``name:value;...`` features of active products as one row per attribute."""
     day = business_day(spark, root, "material_quotes", day)

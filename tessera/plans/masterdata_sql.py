@@ -217,6 +217,27 @@ SELECT b.id, e.id AS ext_id, b.name, b.spec, b.unit, b.pricem AS price, e.tax_pr
 FROM b JOIN e ON e.pid = b.id
 """
 
+BRAND_DIMENSION_HISTORY = f"""
+SELECT id, name, grade, isdeleted, updateon, CAST(etl_dt AS DATE) AS start_dt,
+  coalesce(lead(CAST(etl_dt AS DATE)) OVER (PARTITION BY id ORDER BY etl_dt), {OPEN_END}) AS end_dt
+FROM (SELECT DISTINCT * FROM brands)
+"""
+
+PRODUCT_BRAND_IDS = f"""
+WITH b AS (SELECT * FROM ({BRAND_DIMENSION_HISTORY}) WHERE start_dt <= CAST({QUOTE_DAY} AS DATE)),
+v AS (SELECT name, min(id) AS id FROM (
+        SELECT * FROM b QUALIFY start_dt = max(start_dt) OVER (PARTITION BY id)) GROUP BY name)
+SELECT p.id, p.brand, v.id AS brand_id, (SELECT any_value(grade) FROM b WHERE b.id = v.id AND b.start_dt = (
+    SELECT max(start_dt) FROM b c WHERE c.id = v.id)) AS brand_grade, p.etl_dt
+FROM ({PRODUCT_MASTER}) p LEFT JOIN v ON v.name = p.brand
+"""
+
+CURRENCY_AND_STATUS_CODES = f"""
+SELECT code_table, code, name, CAST(etl_dt AS DATE) AS start_dt,
+  coalesce(lead(CAST(etl_dt AS DATE)) OVER (PARTITION BY code_table, code ORDER BY etl_dt), {OPEN_END}) AS end_dt
+FROM (SELECT DISTINCT * FROM code_names)
+"""
+
 # --- quality ledgers ---------------------------------------------------------------------
 
 _CJK = "regexp_matches({c}, '[一-龥]')"
@@ -270,3 +291,12 @@ WITH l AS (
   UNION ALL SELECT 'contact', error_id FROM ({CONTACT_RULE_VIOLATIONS}))
 SELECT table_name, error_id, count(*) AS violations, {SHOP_DAY} AS etl_dt FROM l GROUP BY table_name, error_id
 """
+
+VIOLATION_WORKLIST = f"""
+WITH l AS (
+  SELECT table_name, pk_value, NULL AS channel_cd, error_id FROM ({SUPPLIER_RULE_VIOLATIONS})
+  UNION ALL SELECT table_name, pk_value, NULL, error_id FROM ({PRODUCT_RULE_VIOLATIONS})
+  UNION ALL SELECT table_name, pk_value, NULL, error_id FROM ({PRICE_RULE_VIOLATIONS})
+  UNION ALL SELECT 'contact', CAST(supplier_id AS VARCHAR), channel_cd, error_id FROM ({CONTACT_RULE_VIOLATIONS}))
+SELECT l.*, d.error_description, {SHOP_DAY} AS etl_dt FROM l LEFT JOIN error_definitions d ON d.error_id = l.error_id
+"""

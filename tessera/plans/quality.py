@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from functools import reduce
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -9,6 +11,7 @@ from tessera.functions.text import clean_contact, is_blank, is_integer_text, is_
 from tessera.operators import quality as Q
 from tessera.plans import masterdata as MD
 from tessera.plans.common import business_day
+from tessera.sources.tables import load
 
 SHOPS = "shop_changes"
 
@@ -76,6 +79,24 @@ def contact_ledger(spark: SparkSession, root: str, day: str, contacts: DataFrame
         F.col("supplier_id").cast("string").alias("pk_value"), "error_id", "etl_dt")
 
 
+def violation_worklist(spark: SparkSession, root: str, day: str | None = None, suppliers: DataFrame | None = None,
+                       products: DataFrame | None = None, facts: DataFrame | None = None,
+                       contacts: DataFrame | None = None) -> DataFrame:
+    """Every record that breaks a rule on D, over all checked tables, with the
+    rule's description (NULL without one) and, for contacts, the channel. The
+    other arguments are D's checked tables, if already written."""
+    day = business_day(spark, root, SHOPS, day)
+    no_channel = F.lit(None).cast("string")
+    ledgers = [rows.select("table_name", "pk_value", no_channel.alias("channel_cd"), "error_id") for rows in (
+        supplier_rule_violations(spark, root, day, suppliers), product_rule_violations(spark, root, day, products),
+        price_rule_violations(spark, root, day, facts))]
+    broken = contact_rule_violations(spark, root, day, contacts).select(
+        F.lit("contact").alias("table_name"), F.col("supplier_id").cast("string").alias("pk_value"), "channel_cd", "error_id")
+    rows = reduce(DataFrame.unionByName, [*ledgers, broken])
+    return rows.join(load(spark, root, "error_definitions"), "error_id", "left").select(
+        "table_name", "pk_value", "channel_cd", "error_id", "error_description", F.lit(day).alias("etl_dt"))
+
+
 def violation_summary(spark: SparkSession, root: str, day: str | None = None,
                       ledger: DataFrame | None = None) -> DataFrame:
     """Violations per checked table and error code on D (``ledger``: D's

@@ -10,7 +10,8 @@ from decimal import Decimal
 import duckdb
 
 TABLES = ["areas", "categories", "page_labels", "material_quotes", "gov_prices", "gov_price_ext", "steel_feed",
-          "shop_changes", "registry_changes", "search_log", "pay_orders", "raw_messages"]
+          "shop_changes", "registry_changes", "search_log", "pay_orders", "raw_messages", "members", "brands", "code_names",
+          "error_definitions"]
 
 
 def duck(folder: str) -> duckdb.DuckDBPyConnection:
