@@ -25,6 +25,8 @@ TRACKED_CATEGORIES = ["17", "18", "19", "23", "28", "32", "55"]
 BAND_Z = (1.5, 1.28, 1.04)
 PRICE = "decimal(14,4)"
 EXACT = "decimal(30,8)"
+# Size of a quantile summary; its ranks are off by about 0.3 % of the group.
+SKETCH_SIZE = 1000
 
 
 def active_quotes(df: DataFrame, categories: list[str] | None = TRACKED_CATEGORIES,
@@ -207,6 +209,22 @@ def approx_quartiles(df: DataFrame, keys: list[str] = PRODUCT_KEY, price: str =
             .select(*keys, "cnt", *[F.col("_q")[i].cast(PRICE).alias(n) for i, n in enumerate(["p25", "p50", "p75"])]))
 
 
+def quartile_sketches(df: DataFrame, part: str, keys: list[str] = PRODUCT_KEY, price: str = "pricem", size: int = SKETCH_SIZE) -> DataFrame:
+    """Per group and ``part`` a mergeable summary of the priced rows and their number."""
+    p = F.col(price)
+    return (df.where(p.isNotNull()).groupBy(part, *keys)
+            .agg(F.kll_sketch_agg_double(p.cast("double"), size).alias("prices"), F.count(F.lit(1)).alias("cnt")))
+
+
+def merge_quartile_sketches(sketches: DataFrame, keys: list[str] = PRODUCT_KEY, size: int = SKETCH_SIZE) -> DataFrame:
+    """p25, p50 and p75 of each group from the summaries of its parts, the
+    number of parts (``days``) and of prices. Each value is one of the prices."""
+    merged = sketches.groupBy(*keys).agg(F.kll_merge_agg_double("prices", size).alias("prices"), F.count(F.lit(1)).alias("days"),
+                                         F.sum("cnt").alias("cnt"))
+    return merged.select(*keys, "days", "cnt", *[F.kll_sketch_get_quantile_double("prices", F.lit(p)).cast(PRICE).alias(name)
+                                                 for p, name in ((0.25, "p25"), (0.5, "p50"), (0.75, "p75"))])
+
+
 def mean_partials(df: DataFrame, keys: list[str], value: str, part: str) -> DataFrame:
     """Per-``part`` (sum, count) partials of ``value``: the mergeable state of a mean."""
     v = F.col(value)

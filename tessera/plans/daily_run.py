@@ -17,7 +17,7 @@ from concurrent.futures import ThreadPoolExecutor
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tessera.plans import clickstream, exports, loads, masterdata, prices, quality, search
+from tessera.plans import clickstream, exports, loads, masterdata, members, prices, quality, search
 from tessera.operators import history
 from tessera.operators.cells import merge_cell_versions
 from tessera.operators.history import upsert_by_key
@@ -230,6 +230,13 @@ def daily_warehouse_run(spark: SparkSession, root: str, day: str | None = None,
                                lambda d: masterdata.shop_delta(spark, root, d), ["id"])],
             [lambda: r.history("registry_history", masterdata.REGISTRY, lambda: masterdata.registry_history_merge(spark, root, day),
                                lambda d: masterdata.registry_delta(spark, root, d), ["search_name"])],
+            [lambda: r.history("member_profile_history", members.MEMBERS, lambda: members.member_profile_history(spark, root, day),
+                               lambda d: members.member_delta(spark, root, d), ["id"])],
+            [lambda: r.history("brand_history", masterdata.BRANDS, lambda: masterdata.brand_dimension_history(spark, root, day),
+                               lambda d: masterdata.brand_delta(spark, root, d), ["id"])],
+            *[[lambda t=t: r.history(f"{t}_codes", masterdata.CODES, lambda: masterdata.currency_and_status_codes(spark, root, day).where(
+                F.col("code_table") == t), lambda d: masterdata.code_delta(spark, root, d, t), ["code"])]
+              for t in ("currency", "supplier_status")],
         ],
         [  # conformed master data
             [lambda: r.partition("registry_companies", masterdata.registry_companies(
@@ -242,6 +249,8 @@ def daily_warehouse_run(spark: SparkSession, root: str, day: str | None = None,
              lambda: r.partition("company_contacts", masterdata.company_contacts(
                  spark, root, day, r.current("shop_history")))],
             [lambda: r.partition("product_master", masterdata.product_master(spark, root, day)),
+             lambda: r.partition("product_brand_ids", masterdata.product_brand_ids(
+                 spark, root, day, r.read("product_master"), r.current("brand_history"))),
              lambda: r.partition("product_attributes", masterdata.product_attributes(spark, root, day))],
             [lambda: r.partition("market_price_fact", masterdata.market_price_fact(spark, root, day))],
             [lambda: r.slices("official_price_fact", masterdata.official_price_fact(spark, root, day), ["region"])],
@@ -266,6 +275,8 @@ def daily_warehouse_run(spark: SparkSession, root: str, day: str | None = None,
              lambda: r.partition("search_demand", search.search_demand(
                  spark, root, day, r.current("search_day_counts")))],
             [lambda: r.partition("unified_events", clickstream.unified_events(spark, root, day)),
+             lambda: r.partition("event_member_profiles", members.event_member_profiles(
+                 spark, root, day, r.read("unified_events"), r.current("member_profile_history"))),
              lambda: r.partition("label_clicks", clickstream.label_clicks(spark, root, day, r.read("unified_events"))),
              lambda: r.partition("page_dwell", clickstream.page_dwell(spark, root, day, r.read("unified_events"))),
              lambda: r.partition("mobile_clicks", clickstream.mobile_clicks(spark, root, day, r.read("unified_events"))),
@@ -276,6 +287,10 @@ def daily_warehouse_run(spark: SparkSession, root: str, day: str | None = None,
                              lambda first: _ranges_since(spark, root, first, day), prices.P.PRODUCT_KEY)],
             [lambda: r.partials("mean_partials", lambda: prices.daily_mean_partials(spark, root).where(F.col("etl_dt") <= day),
                                 lambda: prices.daily_mean_partials(spark, root).where(F.col("etl_dt") == day))],
+            [lambda: r.partials("quartile_sketches", lambda: prices.daily_quartile_sketches(spark, root, day),
+                                lambda: prices.daily_quartile_sketches(spark, root, day).where(F.col("etl_dt") == day)),
+             lambda: r.partition("price_quartiles_to_date", prices.price_quartiles_to_date(
+                 spark, root, day, r.current("quartile_sketches").where(F.col("etl_dt") <= day)))],
             [lambda: r.partition("approx_quartiles", prices.approx_price_quartiles(spark, root, day))],
             [lambda: r.whole("feature_dictionary", prices.feature_dictionary(spark, root))],
             [lambda: r.whole("official_price_change", prices.official_price_change(spark, root))],
@@ -296,6 +311,8 @@ def daily_warehouse_run(spark: SparkSession, root: str, day: str | None = None,
                  spark, root, day, r.read("person_contacts")).drop("table_name"), {"table_name": "contact"}),
              lambda: r.partition("violation_summary", quality.violation_summary(
                  spark, root, day, r.read("ledger", keep=["table_name"])))],
+            [lambda: r.partition("violation_worklist", quality.violation_worklist(
+                spark, root, day, r.read("supplier_master"), r.read("product_master"), r.read("market_price_fact"), r.read("person_contacts")))],
             [lambda: r.partition("failing_suppliers", quality.failing_supplier_rows(
                 spark, root, day, r.read("supplier_master")))],
         ],

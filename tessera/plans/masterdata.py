@@ -319,21 +319,25 @@ def product_attributes(spark: SparkSession, root: str, day: str | None = None) -
     return explode_attributes(products, "features", keep=["id"])
 
 
+def with_city_code(rows: DataFrame, areas: DataFrame, name: str) -> DataFrame:
+    """Adds the area code of ``city``, found by its exact name, else by the
+    normalised name, else NULL."""
+    cities = code_by_name(areas, 4, "_name", "_cd")
+    exact = cities.select(F.col("_name").alias("city"), F.col("_cd").alias("_exact"))
+    normal = cities.select(F.col("_name").alias("_norm"), F.col("_cd").alias("_normcd"))
+    joined = rows.join(exact, "city", "left").withColumn("_norm", normalize_city("city")).join(normal, "_norm", "left")
+    return joined.withColumn(name, F.coalesce("_exact", "_normcd")).drop("_norm", "_exact", "_normcd")
+
+
 def market_price_fact(spark: SparkSession, root: str, day: str | None = None) -> DataFrame:
     """Active quotes of D with the city's area code: by exact name, else by the
     normalised name, else the city text; fixed currency, class and tax rate."""
     day = business_day(spark, root, "material_quotes", day)
     quotes = (_active_distinct(spark, root, day)
               .select("id", "code", "stdname", "unit", "pricem", "city", "issuedate", "etl_dt").distinct())
-    cities = code_by_name(areas_on(spark, root, day), 4, "_name", "_cd")
-    exact = cities.select(F.col("_name").alias("city"), F.col("_cd").alias("_exact"))
-    normal = cities.select(F.col("_name").alias("_norm"), F.col("_cd").alias("_normcd"))
-    joined = (quotes.join(exact, "city", "left")
-              .withColumn("_norm", normalize_city("city"))
-              .join(normal, "_norm", "left"))
-    return joined.select(
+    return with_city_code(quotes, areas_on(spark, root, day), "_code").select(
         "id", "code", "stdname", "unit", F.col("pricem").alias("price"),
-        F.coalesce("_exact", "_normcd", "city").alias("area_cd"), F.lit("CNY").alias("currency_cd"),
+        F.coalesce("_code", "city").alias("area_cd"), F.lit("CNY").alias("currency_cd"),
         F.lit("02").alias("price_class"), F.lit(0).cast("decimal(6,4)").alias("tax_rate"),
         utc_date("issuedate").alias("issue_date"), "etl_dt")
 

@@ -300,3 +300,20 @@ WITH l AS (
   UNION ALL SELECT 'contact', CAST(supplier_id AS VARCHAR), channel_cd, error_id FROM ({CONTACT_RULE_VIOLATIONS}))
 SELECT l.*, d.error_description, {SHOP_DAY} AS etl_dt FROM l LEFT JOIN error_definitions d ON d.error_id = l.error_id
 """
+
+MARKET_OFFICIAL_GAP = f"""
+WITH g AS (SELECT *, CAST(issuedate AT TIME ZONE 'UTC' AS DATE) AS d FROM gov_prices WHERE pricem > 0 AND etl_dt <= {GOV_DAY}),
+o AS (SELECT region, name, unit, d AS issue_date, avg(CAST(pricem AS DOUBLE)) AS official_price FROM g WHERE d <= CAST({GOV_DAY} AS DATE)
+      GROUP BY region, name, unit, d QUALIFY row_number() OVER (PARTITION BY region, name, unit ORDER BY d DESC) = 1),
+a AS ({areas_on(GOV_DAY)}),
+q AS (SELECT DISTINCT id, stdname, unit, pricem, city, isdeleted, isaudit FROM material_quotes x WHERE etl_dt = (
+        SELECT max(etl_dt) FROM material_quotes y WHERE y.id = x.id AND y.etl_dt <= {GOV_DAY})),
+c AS (SELECT name, min(region_code) AS code FROM a WHERE length(region_code) = 4 GROUP BY name),
+m AS (SELECT q.*, substr(coalesce(c1.code, c2.code), 1, 2) AS province FROM q LEFT JOIN c c1 ON c1.name = q.city
+      LEFT JOIN c c2 ON c2.name = ({_NORMAL_CITY}) WHERE isdeleted = '0' AND isaudit = '1' AND pricem > 0),
+p AS (SELECT web_code, min(region_code) AS province FROM a WHERE web_code IS NOT NULL GROUP BY web_code)
+SELECT o.region, o.name, o.unit, o.issue_date, o.official_price, count(m.id) AS quotes, avg(CAST(m.pricem AS DOUBLE)) AS market_price,
+  (avg(CAST(m.pricem AS DOUBLE)) - o.official_price) / o.official_price AS gap
+FROM o LEFT JOIN p ON p.web_code = o.region LEFT JOIN m ON m.stdname = o.name AND m.unit = o.unit AND m.province = p.province
+GROUP BY o.region, o.name, o.unit, o.issue_date, o.official_price
+"""

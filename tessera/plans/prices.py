@@ -7,10 +7,12 @@ from pyspark.sql import functions as F
 
 from tessera.functions.dates import utc_date
 from tessera.operators import prices as P
+from tessera.operators.history import latest_per_key
 from tessera.operators.ranking import dense_ids
 from tessera.operators.reshape import explode_list
 from tessera.plans.common import business_day
 from tessera.plans.loads import clean_steel_feed_day
+from tessera.plans.masterdata import areas_on, with_city_code
 from tessera.session import use_utc
 from tessera.sources.tables import load, read_day, read_until, shift_day, as_date
 
@@ -98,6 +100,46 @@ def approx_price_quartiles(spark: SparkSession, root: str, day: str | None = Non
     return P.approx_quartiles(_active_day(spark, root, day))
 
 
+def daily_quartile_sketches(spark: SparkSession, root: str, day: str | None = None) -> DataFrame:
+    """Per load day up to D and product: a mergeable summary of the active
+    prices, to be kept partitioned by load day."""
+    day = business_day(spark, root, QUOTES, day)
+    active = P.active_quotes(read_until(spark, root, QUOTES, day), categories=None, exclude_source=None)
+    return P.quartile_sketches(active, "etl_dt")
+
+
+def price_quartiles_to_date(spark: SparkSession, root: str, day: str | None = None, sketches: DataFrame | None = None) -> DataFrame:
+    """Approximate price quartiles per product over all load days up to D,
+    merged from the daily summaries (``sketches``, if already written)."""
+    return P.merge_quartile_sketches(sketches if sketches is not None else daily_quartile_sketches(spark, root, day))
+
+
+def latest_official_prices(prices: DataFrame, day: str) -> DataFrame:
+    """Mean price of the latest issue up to D per region, material and unit."""
+    issued = prices.where(F.col("pricem") > 0).withColumn("issue_date", utc_date("issuedate")).where(F.col("issue_date") <= F.lit(as_date(day)))
+    means = issued.groupBy("region", "name", "unit", "issue_date").agg((F.sum("pricem").cast("double") / F.count("pricem")).alias("official_price"))
+    return latest_per_key(means, ["region", "name", "unit"], "issue_date")
+
+
+def market_official_gap(spark: SparkSession, root: str, day: str | None = None) -> DataFrame:
+    """What suppliers ask compared with the latest official price of the same
+    material, unit and province as of D. Of every quote its newest state up to
+    D counts, if it is active and its city is known."""
+    day = business_day(spark, root, "gov_prices", day)
+    official = latest_official_prices(read_until(spark, root, "gov_prices", day, columns=["region", "name", "unit", "pricem", "issuedate", "etl_dt"]), day)
+    states = latest_per_key(read_until(spark, root, QUOTES, day, columns=["id", "stdname", "unit", "pricem", "city", "isdeleted", "isaudit", "etl_dt"]),
+                            ["id"], "etl_dt")
+    active = P.active_quotes(states, categories=None, exclude_source=None).where(F.col("pricem") > 0)
+    areas = areas_on(spark, root, day)
+    market = (with_city_code(active, areas, "area_cd").where(F.col("area_cd").isNotNull())
+              .groupBy(F.col("stdname").alias("name"), "unit", F.substring("area_cd", 1, 2).alias("province"))
+              .agg(F.count(F.lit(1)).alias("quotes"), (F.sum("pricem").cast("double") / F.count("pricem")).alias("market_price")))
+    provinces = areas.where(F.col("web_code").isNotNull()).groupBy(F.col("web_code").alias("region")).agg(F.min("region_code").alias("province"))
+    gap = (F.col("market_price") - F.col("official_price")) / F.col("official_price")
+    return official.join(provinces, "region", "left").join(market, ["name", "unit", "province"], "left").select(
+        "region", "name", "unit", "issue_date", "official_price", F.coalesce("quotes", F.lit(0)).alias("quotes"), "market_price", gap.alias("gap"))
+
+
 def daily_mean_partials(spark: SparkSession, root: str) -> DataFrame:
     """Per load day and product: (sum, count) of active prices, the mergeable
     partials kept partitioned by load day."""

@@ -11,8 +11,9 @@ from tessera.functions.dates import utc_date
 from tessera.functions.text import split_tokens
 from tessera.functions.urls import url_fields
 from tessera.operators.ranking import top_k_dense
+from tessera.operators.sliding import busiest_windows
 from tessera.plans.common import business_day
-from tessera.session import materialize
+from tessera.session import materialize, use_utc
 from tessera.sources.tables import as_date, day_start, load, read_day, read_until, shift_day
 
 SEARCHES = "search_log"
@@ -131,6 +132,17 @@ def search_trailing_counts(spark: SparkSession, root: str, day: str | None = Non
     return _trailing(_year_window(spark, root, day, ["keyword"]), ["keyword"], day)
 
 
+def keyword_peak_day(spark: SparkSession, root: str, hours: int = 24) -> DataFrame:
+    """The busiest ``hours`` of every search keyword, over windows that start
+    at every minute."""
+    use_utc(spark)
+    minute = F.floor(F.unix_micros("action_time") / F.lit(60_000_000)).cast("bigint")
+    counts = load(spark, root, SEARCHES, ["keyword", "action_time"]).groupBy("keyword", minute.alias("minute")).agg(F.count(F.lit(1)).alias("cnt"))
+    busiest = busiest_windows(counts, "keyword", "minute", hours * 60)
+    return busiest.select("keyword", F.timestamp_seconds(F.col("first") * 60).alias("peak_start"), F.col("most").alias("peak_searches"),
+                          F.col("total").alias("searches"))
+
+
 def search_demand(spark: SparkSession, root: str, day: str | None = None,
                   partials: DataFrame | None = None) -> DataFrame:
     """Trailing counts per keyword, standard name and province, with the three

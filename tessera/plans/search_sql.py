@@ -93,3 +93,11 @@ SELECT g.id, g.stdname, g.province_name, r.cnt, CAST(r.rnk AS INTEGER) AS rnk
 FROM g JOIN r ON r.stdname = g.stdname AND r.province_name = g.province_name
 WHERE r.rnk <= 100
 """
+
+KEYWORD_PEAK_DAY = """
+WITH c AS (SELECT keyword, date_trunc('minute', action_time AT TIME ZONE 'UTC') AS m, count(*) AS n FROM search_log GROUP BY ALL),
+w AS (SELECT *, sum(n) OVER (PARTITION BY keyword ORDER BY m RANGE BETWEEN INTERVAL 1439 MINUTE PRECEDING AND CURRENT ROW) AS own FROM c)
+SELECT keyword, (arg_min(m, (-own, m)) - INTERVAL 1439 MINUTE) AT TIME ZONE 'UTC' AS peak_start, CAST(max(own) AS BIGINT) AS peak_searches,
+  CAST(sum(n) AS BIGINT) AS searches
+FROM w GROUP BY keyword
+"""

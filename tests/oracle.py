@@ -47,7 +47,7 @@ def _norm(v):
 
 
 def _key(row):
-    return tuple("" if x is None else str(x) for x in row)
+    return tuple((x is None, str(x)) for x in row)
 
 
 def rows_of_spark(df):

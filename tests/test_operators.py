@@ -4,7 +4,9 @@ worked examples and brute-force computations."""
 import datetime as dt
 import random
 from decimal import Decimal
+from functools import reduce
 
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tessera.functions.dates import valid_until
@@ -14,7 +16,7 @@ from tessera.functions.urls import province_of_subdomain, url_fields
 from tessera.operators import cells, history, prices, ranking, reshape
 from tessera.operators.cdc import risk_rank
 from tessera.operators.masterdata import split_amount_currency, status_code
-from tessera.operators.sessions import sessionize
+from tessera.operators.sessions import join_pieces, sessionize
 
 G = ["g", "unit"]
 
@@ -254,3 +256,14 @@ def test_group_count_on_each_row(spark):
     df = spark.createDataFrame([("a", 1), ("a", 2), (None, 3), (None, 4), ("b", 5)], "k string, v int")
     got = sorted(((r.k or ""), r.v, r.cnt) for r in ranking.with_group_count(df, ["k"]).collect())
     assert got == [("", 3, 2), ("", 4, 2), ("a", 1, 2), ("a", 2, 2), ("b", 5, 1)]
+
+
+def test_pieces_of_any_split_join_to_the_same_sessions(spark):
+    draw = random.Random(3)
+    start = dt.datetime(2019, 12, 1)
+    events = [(f"s{draw.randrange(4) // 3}", start + dt.timedelta(seconds=draw.randrange(3000)), i % 5) for i in range(900)]
+    df = spark.createDataFrame(events, "session_id string, t timestamp_ntz, part int").withColumn("t", F.col("t").cast("timestamp"))
+    pieces = [sessionize(df.where(F.col("part") == part)) for part in range(5)]
+    joined = join_pieces(reduce(DataFrame.unionByName, pieces), partitions=7)
+    got = sorted((r.session_id, r.session_start.replace(tzinfo=None), r.session_end.replace(tzinfo=None), r.num_events) for r in joined.collect())
+    assert got == brute_sessions([row[:2] for row in events], dt.timedelta(seconds=10))
