@@ -10,7 +10,9 @@ the corpus are drawn again, so different values stay different.
 
 from __future__ import annotations
 
+import os
 from functools import reduce
+from secrets import token_hex
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -28,13 +30,20 @@ TITLES = rf"{TITLE}(?: {TITLE})*"
 NAME_WORD = r"\p{Lu}(?=\p{L}|['’-]\p{L})\p{L}*+(?:['’-](?![sS](?!\p{L}))\p{L}++)*+"
 BARE_NAME = rf"(?U)(?<!\p{{L}}){NAME_WORD}"
 
+#: Prefixes of access keys; what follows is the secret part.
+KEY_PREFIX = "AKIA|gh[pousr]_"
+HEX = "[0-9a-fA-F]{1,4}"
+
 #: What is looked for, in the order in which the kinds are tried.
 KINDS = {
     "email": r"(?<![\w.%+-])[\w.%+-]+@\w[\w-]*(?:\.\w[\w-]*)+",
-    "secret": r"\bAKIA[0-9A-Z]{16}\b|\b(?i:password|passwd|secret|token|api_key)\s*[=:]\s*(?:\"[^\"\s]{8,}\"|[^\"\s]{8,})",
+    "secret": r"\bAKIA[0-9A-Z]{16}\b|\bgh[pousr]_[0-9A-Za-z]{36,}\b|\b(?i:password|passwd|secret|token|api_key)\s*[=:]\s*(?:\"[^\"\s]{8,}\"|[^\"\s]{8,})",
     "address": r"(?<![\d.])(?:\d{1,3}\.){3}\d{1,3}(?!\d|\.\d)",
+    "address6": rf"(?<![\w:])(?:(?:{HEX}:){{7}}{HEX}|(?=[\w:]*\d)(?:{HEX}:){{1,6}}(?::{HEX}){{1,6}})(?![\w:])",
+    "account": r"\b[A-Z]{2}\d{2}(?: ?[A-Z0-9]{4}){3,7}(?: ?[A-Z0-9]{1,3})?\b",
     "card": r"(?<!\d)\d{4}([ -]?)\d{4}\1\d{4}\1\d{4}(?!\d)|(?<!\d)3\d{3}[ -]?\d{6}[ -]?\d{5}(?!\d)",
-    "phone": r"(?<![\w+])(?:\+\d{1,3}[ .-]?)?(?:\(\d{3}\) ?|\d{3}[ .-])\d{3}[ .-]\d{4}(?!\d)|(?<![\w+])\+\d{1,3}(?:[ .-]?\d{2,4}){3,4}(?!\d)",
+    "phone": r"(?<![\w+])(?:\+\d{1,3}[ .-]?)?(?:\(\d{3}\) ?|\d{3}[ .-])\d{3}[ .-]\d{4}(?!\d)|(?<![\w+])\+\d{1,3}(?:[ .-]?\d{2,4}){3,4}(?!\d)"
+             r"|(?<![\w+])\+\d{1,3}[ .-]\d{2,4}[ .-]\d{6,8}(?!\d)|(?<![\w+.,])0\d{2,4}[ /-]\d{6,8}(?!\d)",
     "number": r"(?<!\d)\d{3}-\d{2}-\d{4}(?!\d)",
     "name": rf"(?<![\p{{L}}]){TITLES}(?: {NAME_WORD}){{1,3}}",
 }
@@ -64,16 +73,16 @@ def _pick(seed: Column, place: int, choices: list[str]) -> Column:
     return F.get(F.split(F.lit(" ".join(choices)), " "), _draw(seed, F.lit(place), len(choices)))
 
 
-def _same_shape(value: Column, seed: Column) -> Column:
-    """Another digit for a digit, another letter of the same case for an ASCII letter."""
+def _same_shape(value: Column, seed: Column, letters: str = "abcdefghijklmnopqrstuvwxyz") -> Column:
+    """Another digit for a digit, another of ``letters`` of the same case for an ASCII letter."""
     def other(char: Column, place: Column) -> Column:
         def one_of(characters: str) -> Column:
             return F.substring(F.lit(characters), _draw(seed, place, len(characters)) + 1, F.lit(1))
 
         # a number keeps its length when its first digit is not 0
         return (F.when(char.between("0", "9"), F.when(place == 0, one_of("123456789")).otherwise(one_of("0123456789")))
-                .when(char.between("a", "z"), one_of("abcdefghijklmnopqrstuvwxyz"))
-                .when(char.between("A", "Z"), one_of("ABCDEFGHIJKLMNOPQRSTUVWXYZ")).otherwise(char))
+                .when(char.between("a", "z"), one_of(letters))
+                .when(char.between("A", "Z"), one_of(letters.upper())).otherwise(char))
 
     return F.array_join(F.transform(F.split(value, ""), other), "")
 
@@ -84,7 +93,7 @@ def _surrogate(kind: Column, value: Column, secret: str, attempt: int) -> Column
     longer = attempt // 3
     script = F.when(value.rlike(r"\p{IsCyrillic}"), "cyrillic").otherwise("latin")
     address = F.concat_ws(".", _draw(seed, F.lit(0), 223) + 1, *(_draw(seed, F.lit(i), 256) for i in (1, 2, 3)))
-    made = F.when(kind == "address", address)
+    made = F.when(kind == "address", address).when(kind == "address6", _same_shape(value, seed, "abcdef"))
     for name, choices in SYLLABLES.items():
         surname = F.concat(*(_pick(seed, i, choices) for i in range(4 + longer)))
         made = made.when((kind == "surname") & (script == name), F.initcap(surname))
@@ -132,7 +141,9 @@ def _parts(mention: Column, kind: Column) -> Column:
     gender = (F.when(mention.rlike(rf"(?U)^(?:(?:{OTHER_TITLES})\.? )*(?:{FEMALE_TITLES})[. ]"), "female")
               .when(mention.rlike(rf"(?U)^(?:(?:{OTHER_TITLES})\.? )*(?:{MALE_TITLES})[. ]"), "male")
               .when(F.lower(F.get(names, 0)).rlike("[aая]$"), "female").otherwise("male"))
-    secret = F.regexp_extract(mention, r"^(?:AKIA|\w+\s*[=:]\s*\"?)([^\"]+)", 1)
+    secret = F.regexp_extract(mention, rf"^(?:{KEY_PREFIX}|\w+\s*[=:]\s*\"?)([^\"]+)", 1)
+    # a country code before a space or bracket, or the 0 in its place, is not part of the number
+    national = F.regexp_replace(F.regexp_replace(mention, r"^(?:\+\d{1,3}[ .(-]|0(?=\d+[ /-]\d+$))", ""), "[^0-9]", "")
 
     def part(kind: Column | str, value: Column) -> Column:
         return F.struct((F.lit(kind) if isinstance(kind, str) else kind).alias("kind"), value.alias("value"))
@@ -141,9 +152,10 @@ def _parts(mention: Column, kind: Column) -> Column:
                 F.when(i == F.size(names) - 1, "surname").otherwise(gender), F.initcap(name))))
             .when(kind == "email", F.array(part("mailbox", F.lower(F.substring_index(mention, "@", 1))),
                                            part("host", F.lower(F.regexp_extract(mention, r"@(.*)\.", 1)))))
-            .when(kind == "phone", F.array(part("phone", F.right(digits, F.lit(10)))))
+            .when(kind == "phone", F.array(part("phone", F.right(national, F.lit(10)))))
             .when(kind == "secret", F.array(part("secret", secret)))
             .when(kind == "address", F.array(part("address", mention)))
+            .when(kind == "address6", F.array(part("address6", F.lower(mention))))
             .otherwise(F.array(part("number", digits))))
 
 
@@ -158,8 +170,8 @@ def _rebuilt(mention: Column, kind: Column, new: Column) -> Column:
     names = F.zip_with(_names(mention), new, _like)
     return (F.when(kind == "name", F.concat_ws(" ", F.regexp_extract(mention, f"(?U)^({TITLES}) ", 1), F.array_join(names, " ")))
             .when(kind == "email", F.concat(first, F.lit("@"), F.get(new, 1), F.lit("."), F.substring_index(mention, ".", -1)))
-            .when(kind == "secret", F.concat(F.regexp_extract(mention, r"^(AKIA|\w+\s*[=:]\s*\"?)", 1), first, F.regexp_extract(mention, "(\"?)$", 1)))
-            .when(kind == "address", first).otherwise(poured))
+            .when(kind == "secret", F.concat(F.regexp_extract(mention, rf"^({KEY_PREFIX}|\w+\s*[=:]\s*\"?)", 1), first, F.regexp_extract(mention, "(\"?)$", 1)))
+            .when(kind.isin("address", "address6"), first).otherwise(poured))
 
 
 def assign_surrogates(values: DataFrame, secret: str, rounds: int = 50) -> DataFrame:
@@ -167,7 +179,9 @@ def assign_surrogates(values: DataFrame, secret: str, rounds: int = 50) -> DataF
 
     Of the values that draw the same surrogate the first keeps it and the
     others draw again; so does a value whose surrogate is itself a value of
-    the corpus.
+    the corpus. Where so many short values exist that some find no free
+    surrogate in ``rounds`` draws, those keep their last one, which others
+    may have too.
     """
     waiting = materialize(values.distinct())
     done = []
@@ -182,7 +196,8 @@ def assign_surrogates(values: DataFrame, secret: str, rounds: int = 50) -> DataF
         if waiting.isEmpty():
             return reduce(DataFrame.union, done)
         taken = taken.union(first.select("kind", "surrogate"))
-    raise ValueError("too few surrogates of one shape for the values of the corpus")
+    last = waiting.withColumn("surrogate", _surrogate(F.col("kind"), F.col("value"), secret, rounds))
+    return reduce(DataFrame.union, [*done, last])
 
 
 def replace_personal_data(docs: DataFrame, secret: str, text: str = "text") -> DataFrame:
@@ -217,6 +232,11 @@ def replace_personal_data(docs: DataFrame, secret: str, text: str = "text") -> D
                            else F.col(name) for name in docs.columns))
 
 
-def documents_without_personal_data(spark: SparkSession, sf_dir: str, secret: str = "tessera") -> DataFrame:
+def surrogate_secret() -> str:
+    """The secret in ``TESSERA_SURROGATE_KEY``, or one that is drawn anew and forgotten."""
+    return os.environ.get("TESSERA_SURROGATE_KEY") or token_hex(32)
+
+
+def documents_without_personal_data(spark: SparkSession, sf_dir: str, secret: str | None = None) -> DataFrame:
     """Every document, with surrogates in the place of personal data."""
-    return replace_personal_data(spark.read.parquet(f"{sf_dir}/documents.parquet"), secret)
+    return replace_personal_data(spark.read.parquet(f"{sf_dir}/documents.parquet"), secret or surrogate_secret())

@@ -244,3 +244,21 @@ def test_rows_with_null_and_repeated_keys_stay_apart(spark):
     words = spark.createDataFrame([(1, 10)] * 4 + [(None, 10)], "doc_id long, words long")
     taken = mixing.mix(words, F.array(F.lit("a")), F.col("words"), {"a": 20}).collect()
     assert len(taken) == 5 and sum(row.size * row.times for row in taken) == 20
+
+
+def test_numbers_keep_their_country_and_are_found_whole(spark):
+    # the numbers, addresses and keys are made up for the test
+    texts = ["+49 30 1234567", "0171 2345678", "+49 171 2345678", "DE89 3704 0044 0532 0130 00", "GB29NWBK60161331926819", "at fe80::1ff:fe23:4567:890a now",
+             "2001:0db8:85a3:0000:0000:8a2e:0370:7334", "ghp_" + "a1B2c3D4e5F6" * 3, "std::a::b at 12:30:45"]
+    new = [row.text for row in personal.replace_personal_data(rows(spark, texts), "key").orderBy("doc_id").collect()]
+    assert new[8] == texts[8] and all(a != b for a, b in zip(new[:8], texts[:8], strict=True))
+    shapes = [r"\+49 \d\d \d{7}", r"0\d{3} \d{7}", r"\+49 \d{3} \d{7}", r"DE\d\d( \d{4}){4} \d\d", r"GB\d\dNWBK\d{14}", r"at [0-9a-f]{4}::[0-9a-f]{3}(:[0-9a-f]{4}){3} now",
+              r"([0-9a-f]{4}:){7}[0-9a-f]{4}", r"ghp_\w{36}"]
+    for text, shape in zip(new, shapes, strict=False):
+        assert re.fullmatch(shape, text), text
+    assert new[1][1:] == new[2][4:]  # one number, with and without its country
+
+
+def test_more_short_values_than_surrogates(spark):
+    values = spark.range(10).select(F.lit("number").alias("kind"), F.col("id").cast("string").alias("value"))
+    assert personal.assign_surrogates(values, "key", rounds=3).count() == 10
