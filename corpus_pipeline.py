@@ -14,7 +14,7 @@ from tessera.llm.bpe import BytePairEncoder, read_ranks
 from tessera.llm.compression import quality_model, score_quality
 from tessera.llm.mixing import WORD, mix
 from tessera.llm.near_duplicates import near_duplicates
-from tessera.llm.personal import replace_personal_data
+from tessera.llm.personal import replace_personal_data, surrogate_secret
 from tessera.session import run_dir
 
 #: Numbers the rows, because ids of documents may be null or repeat.
@@ -43,8 +43,7 @@ def keep_one_of_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: st
 
 def hide_personal_data(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Puts surrogates in the place of personal data; ``n_chars`` follows the new text."""
-    secret = os.environ.get("TESSERA_SURROGATE_KEY", "tessera")
-    return replace_personal_data(docs, secret).withColumn("n_chars", F.length("text").cast("long"))
+    return replace_personal_data(docs, surrogate_secret()).withColumn("n_chars", F.length("text").cast("long"))
 
 
 def mix_sources(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
