@@ -19,6 +19,8 @@ from tessera.session import run_dir
 
 #: Numbers the rows, because ids of documents may be null or repeat.
 ROW = "row_key"
+#: Words that the encoder looks up. The driver sends them to the tasks, and after four other stages it has less memory left for them.
+LOOKED_UP_WORDS = 150_000
 
 
 def with_row_keys(docs: DataFrame) -> DataFrame:
@@ -56,7 +58,7 @@ def mix_sources(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
 def encode_texts(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Adds the token ids of every text and whether they decode to it."""
     encoder = BytePairEncoder(read_ranks(os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.tiktoken")))
-    encoded = encoder.encode(docs, ids="token_ids")
+    encoded = encoder.encode(docs, ids="token_ids", cached_words=LOOKED_UP_WORDS)
     same = encoder.decode(F.col("token_ids")) == F.encode(F.coalesce("text", F.lit("")), "UTF-8")
     return encoded.select("doc_id", "lang", "source", "token_ids", F.size("token_ids").cast("long").alias("n_tokens"), same.alias("decodes"))
 
