@@ -14,6 +14,7 @@ from tessera.sources.messages import CDC_ARRAY_SCHEMA, CDC_OBJECT_SCHEMA, is_jso
 CREDIT_TOPIC = "binlog_credit"
 POLICY_TOPIC = "binlog_policy"
 CREDIT_DATABASE = "credit_db"
+CREDIT_TABLE = "t_policy_credit"
 # Risk bands of the mortgage rate: [0.75, 0.8) is R1, [0.8, 1] is R2, anything else G1.
 R1_FROM, R2_FROM, R2_TO = 0.75, 0.8, 1.0
 
@@ -90,13 +91,34 @@ def column_audit(lines: DataFrame) -> DataFrame:
         F.when(~d, changed).alias("changed"), F.when(d, F.col("_sql")).alias("sql"))
 
 
+def statement_time(es: Column) -> Column:
+    """The epoch milliseconds at which a change was made; NULL unless a whole number."""
+    return F.when(es.rlike("^-?[0-9]+\\z"), es.try_cast("bigint"))
+
+
+def row_states(lines: DataFrame, database: str = CREDIT_DATABASE, table: str = CREDIT_TABLE) -> DataFrame:
+    """What each change leaves of a row of ``table``: its state, or that it is ``deleted``. Carries the order of the
+    changes (``es``, ``msg_id``, ``pos``). An update that renames a row also deletes the row of the old name."""
+    m = F.col("_m")
+    msgs = parse_credit(lines).where((m["database"] == database) & (m["table"] == table) & m["type"].isin("INSERT", "UPDATE", "DELETE"))
+    rows = (msgs.select("msg_id", m["type"].alias("type"), statement_time(m["es"]).alias("es"), m["old"].alias("old"),
+                        F.posexplode(m["data"]).alias("pos", "row"))
+            .withColumns({name: F.try_element_at("row", F.lit(name)) for name in ("p_num", "mor_rate", "policy_status")})
+            .withColumn("old_num", F.try_element_at(F.get("old", F.col("pos")), F.lit("p_num")))
+            .where(F.col("es").isNotNull() & F.col("p_num").isNotNull()))
+    none = F.lit(None).cast("string")
+    state = F.struct("p_num", "mor_rate", "policy_status", (F.col("type") == "DELETE").alias("deleted"))
+    renamed = F.struct(F.col("old_num").alias("p_num"), none.alias("mor_rate"), none.alias("policy_status"), F.lit(True).alias("deleted"))
+    both = F.when((F.col("type") == "UPDATE") & (F.col("old_num") != F.col("p_num")), F.array(state, renamed)).otherwise(F.array(state))
+    return rows.select("es", "msg_id", "pos", F.inline(both))
+
+
 def batch_summary(lines: DataFrame) -> DataFrame:
     """Per arrival minute: entries, bytes, first and last position, and the
     largest delay between the statement time and its arrival."""
     parsed = with_parsed(lines, parse_json(F.col("line"), CDC_ARRAY_SCHEMA), "_m")
     good = is_json_object(F.col("line"), F.col("_m"))
-    es_num = F.when(good & F.col("_m.es").rlike("^-?[0-9]+\\z"), F.col("_m.es").try_cast("bigint"))
-    delay = F.unix_millis(F.col("log_time")) - es_num
+    delay = F.unix_millis(F.col("log_time")) - F.when(good, statement_time(F.col("_m.es")))
     return (parsed.groupBy(F.date_trunc("minute", F.col("log_time")).alias("batch_minute"))
             .agg(F.count(F.lit(1)).alias("entries"), F.sum(F.octet_length("line")).cast("bigint").alias("bytes"),
                  F.min("msg_id").alias("first_pos"), F.max("msg_id").alias("last_pos"),

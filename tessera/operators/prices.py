@@ -27,6 +27,8 @@ PRICE = "decimal(14,4)"
 EXACT = "decimal(30,8)"
 # Size of a quantile summary; its ranks are off by about 0.3 % of the group.
 SKETCH_SIZE = 1000
+# Logarithms of prices are summed as whole numbers of this fraction.
+LOG_SCALE = 1_000_000
 
 
 def active_quotes(df: DataFrame, categories: list[str] | None = TRACKED_CATEGORIES,
@@ -308,3 +310,41 @@ def daily_price_change(current: DataFrame, previous_day: DataFrame, previous_mon
                          month0.alias("prev_month_price"),
                          change_ratio(cur0, day0, "previous", PRICE).alias("day_ratio"),
                          month_ratio.alias("month_ratio"))
+
+
+def chained_price_index(prices: DataFrame, group: str, product: list[str]) -> DataFrame:
+    """Rows (``group``, month, matched, price_index) for every month in which a group has prices.
+
+    Each month is compared with the group's previous month with prices, over the ``matched`` products priced in both,
+    by the geometric mean of their price ratios; without such products the index stays. A product with a NULL part
+    never matches. ``prices`` has the columns month and pricem; a product's price in a month is their mean."""
+    means = prices.groupBy(group, *product, "month").agg((F.sum("pricem").cast("double") / F.count("pricem")).alias("price"))
+    by_product, by_group = Window.partitionBy(group, *product).orderBy("month"), Window.partitionBy(group).orderBy("month")
+    before = F.lag(F.struct("month", "price")).over(by_product)
+    changes = (means.withColumn("before", before).where(F.col("before").isNotNull() & _all_present(product))
+               .groupBy(group, "month", F.col("before.month").alias("previous"))
+               .agg(F.count("*").alias("matched"), F.avg(F.ln(F.col("price") / F.col("before.price"))).alias("change")))
+    months = means.select(group, "month").distinct().withColumn("previous", F.lag("month").over(by_group))
+    return (months.join(changes, [group, "month", "previous"], "left")
+            .select(group, "month", F.coalesce("matched", F.lit(0)).alias("matched"),
+                    (100 * F.exp(F.sum(F.coalesce("change", F.lit(0.0))).over(by_group))).alias("price_index")))
+
+
+def price_estimates(wanted: DataFrame, priced: DataFrame) -> DataFrame:
+    """Rows (id, pricem, estimate): the geometric mean price of the rows with another id in the first of a row's
+    ``levels`` that has any.
+
+    ``levels`` is an array of group names from narrow to wide, on both sides; NULL names no group. Logarithms are
+    summed as whole millionths: a group's sum less the own part of an id is then exactly the sum of the others, so
+    that no price has an influence on its own estimate, and no group needs to be gathered."""
+    log = F.round(F.ln(F.col("pricem").cast("double")) * LOG_SCALE).cast("bigint")
+    own = (priced.select("id", F.explode("levels").alias("level"), log.alias("log")).where(F.col("level").isNotNull())
+           .groupBy("id", "level").agg(F.sum("log").alias("own_log"), F.count("*").alias("own_n")))
+    own = materialize(own)
+    totals = materialize(own.groupBy("level").agg(F.sum("own_log").alias("log"), F.sum("own_n").alias("n")))
+    others = F.col("n") - F.coalesce("own_n", F.lit(0))
+    mean = (F.col("log") - F.coalesce("own_log", F.lit(0))) / others / LOG_SCALE
+    found = (wanted.select("id", F.posexplode("levels").alias("width", "level")).distinct().join(totals, "level")
+             .join(own, ["id", "level"], "left").where(others > 0)
+             .groupBy("id").agg(F.min_by(F.exp(mean), "width").alias("estimate")))
+    return wanted.select("id", "pricem").join(found, "id", "left")

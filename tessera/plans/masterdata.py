@@ -2,12 +2,15 @@
 
 from __future__ import annotations
 
+from string import ascii_lowercase, ascii_uppercase
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tessera.functions.dates import utc_date, valid_until
 from tessera.functions.text import clean_contact, normalize_city
 from tessera.operators import history as H
+from tessera.operators.components import groups_by_shared_values
 from tessera.operators.hierarchy import ancestor_paths, parent_and_grandparent
 from tessera.operators.masterdata import code_by_name, split_amount_currency, status_code
 from tessera.operators.prices import active_quotes
@@ -285,6 +288,14 @@ def company_contacts(spark: SparkSession, root: str, day: str | None = None,
     return unpivot_channels(sup, ["supplier_id"], channels, keep).select("supplier_id", "channel_cd", "contact_value")
 
 
+def supplier_account_groups(spark: SparkSession, root: str, day: str | None = None, shop_history: DataFrame | None = None) -> DataFrame:
+    """Active suppliers as of D grouped by shared mobile, phone or mail: accounts that likely belong to one business."""
+    day = business_day(spark, root, SHOPS, day)
+    channels = ["mobile", "phone", "mail"]
+    same_text = [F.translate(c, ascii_uppercase + " \t\n\r-", ascii_lowercase).alias(c) for c in channels]
+    return groups_by_shared_values(active_suppliers(spark, root, day, shop_history).select("id", *same_text), "id", channels)
+
+
 # --- products and prices -------------------------------------------------------------
 
 def _active_distinct(spark, root, day):

@@ -317,3 +317,13 @@ SELECT o.region, o.name, o.unit, o.issue_date, o.official_price, count(m.id) AS
 FROM o LEFT JOIN p ON p.web_code = o.region LEFT JOIN m ON m.stdname = o.name AND m.unit = o.unit AND m.province = p.province
 GROUP BY o.region, o.name, o.unit, o.issue_date, o.official_price
 """
+
+SUPPLIER_ACCOUNT_GROUPS = f"""
+WITH RECURSIVE s AS ({ACTIVE_SHOPS}),
+c AS (SELECT id, unnest(['mobile', 'phone', 'mail']) AS kind,
+        unnest([translate(lower(x), chr(32) || chr(9) || chr(10) || chr(13) || '-', '') FOR x IN [mobile, phone, mail]]) AS value FROM s),
+e AS (SELECT DISTINCT a.id AS one, b.id AS other FROM c a JOIN c b ON a.kind = b.kind AND a.value = b.value WHERE a.value <> ''),
+r AS (SELECT id, id AS reached FROM s UNION SELECT r.id, e.other FROM r JOIN e ON e.one = r.reached),
+g AS (SELECT id, min(reached) AS group_id FROM r GROUP BY id)
+SELECT id, group_id, count(*) OVER (PARTITION BY group_id) AS group_size FROM g
+"""

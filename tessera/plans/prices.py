@@ -200,3 +200,26 @@ def publication_calendar(spark: SparkSession, root: str, day: str | None = None)
     return (areas.join(flags, "region_code", "left")
             .select("area_id", "region_code", "name", F.col("year").cast("int"),
                     *[F.coalesce(F.col(c), F.lit(0)).cast("int").alias(c) for c in cols]))
+
+
+def official_price_index(spark: SparkSession, root: str, day: str | None = None) -> DataFrame:
+    """Monthly price index per material category, chained over the products priced in neighbouring months; 100 at the start."""
+    day = business_day(spark, root, "gov_prices", day)
+    issued = read_until(spark, root, "gov_prices", day, columns=["name", "spec", "unit", "areacode", "code10", "pricem", "issuedate", "etl_dt"])
+    issue_date = utc_date("issuedate")
+    return P.chained_price_index(
+        issued.where((F.col("pricem") > 0) & (issue_date <= F.lit(as_date(day))))
+        .withColumns({"cid": F.substring("code10", 1, 2), "month": F.trunc(issue_date, "month")}), "cid", ["name", "spec", "unit", "areacode"])
+
+
+def quote_price_estimates(spark: SparkSession, root: str, day: str | None = None) -> DataFrame:
+    """A market price for every active quote of D, estimated from other quotes up to D: those of the same
+    standard name, else of the same sub-category, else all."""
+    day = business_day(spark, root, QUOTES, day)
+    columns = ["id", "stdname", "subcid", "pricem", "isdeleted", "isaudit", "etl_dt"]
+    active = F.coalesce((F.col("isdeleted") == "0") & (F.col("isaudit") == "1"), F.lit(False))
+    levels = [F.concat(F.lit("name:"), "stdname"), F.concat(F.lit("category:"), "subcid"), F.lit("all")]
+    priced = read_until(spark, root, QUOTES, day, columns=columns).where(F.col("pricem") > 0)
+    wanted = P.active_quotes(read_day(spark, root, QUOTES, day), categories=None, exclude_source=None).distinct()
+    return P.price_estimates(wanted.withColumn("levels", F.array(*levels)),
+                             priced.withColumn("levels", F.array(F.when(active, levels[0]), *levels[1:])))

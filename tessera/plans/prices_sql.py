@@ -251,3 +251,17 @@ SELECT a.area_id, a.region_code, a.name, CAST(f.year AS INTEGER) AS year,
     f"  CAST(coalesce(f.q{q}, 0) AS INTEGER) AS q{q}" for q in range(1, 5)) + """
 FROM a LEFT JOIN f ON f.areacode = a.region_code
 """
+
+OFFICIAL_PRICE_INDEX = """
+WITH g AS (
+  SELECT *, left(code10, 2) AS cid, CAST(issuedate AT TIME ZONE 'UTC' AS DATE) AS d FROM gov_prices
+  WHERE pricem > 0 AND CAST(issuedate AT TIME ZONE 'UTC' AS DATE) <= (SELECT max(CAST(etl_dt AS DATE)) FROM gov_prices)),
+p AS (SELECT cid, CAST(date_trunc('month', d) AS DATE) AS month, name, spec, unit, areacode, avg(CAST(pricem AS DOUBLE)) AS price FROM g GROUP BY ALL),
+m AS (SELECT cid, month, lag(month) OVER (PARTITION BY cid ORDER BY month) AS before FROM (SELECT DISTINCT cid, month FROM p)),
+r AS (SELECT m.cid, m.month, count(old.price) AS matched, coalesce(avg(ln(new.price / old.price)), 0) AS change
+      FROM m JOIN p new ON new.cid = m.cid AND new.month = m.month
+      LEFT JOIN p old ON old.cid = m.cid AND old.month = m.before AND old.name = new.name AND old.spec = new.spec
+        AND old.unit = new.unit AND old.areacode = new.areacode
+      GROUP BY ALL)
+SELECT cid, month, matched, 100 * exp(sum(change) OVER (PARTITION BY cid ORDER BY month)) AS price_index FROM r
+"""

@@ -4,12 +4,14 @@ from __future__ import annotations
 
 import datetime as _dt
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from tessera.functions.dates import utc_date
-from tessera.functions.text import split_tokens
+from tessera.functions.text import is_blank, split_tokens
 from tessera.functions.urls import url_fields
+from tessera.operators.history import latest_per_key
+from tessera.operators.prices import active_quotes
 from tessera.operators.ranking import top_k_dense
 from tessera.operators.sliding import busiest_windows
 from tessera.plans.common import business_day
@@ -83,10 +85,10 @@ def _trailing(df: DataFrame, keys: list[str], day: str) -> DataFrame:
         F.count(F.lit(1)).alias("cnt_year")))
 
 
-def _year_window(spark, root, day, columns):
-    """Searches whose action day lies in ``(D - 12 months, D]``; the bare
+def _past_months(spark, root, day, columns, months=12):
+    """Searches whose action day lies in ``(D - months, D]``; the bare
     timestamp range reaches the Parquet scan."""
-    lo = day_start(_add_months(day, -12)) + _dt.timedelta(days=1)
+    lo = day_start(_add_months(day, -months)) + _dt.timedelta(days=1)
     hi = day_start(day) + _dt.timedelta(days=1)
     ts = F.col("action_time")
     return (load(spark, root, SEARCHES, [*columns, "action_time"])
@@ -129,7 +131,7 @@ def search_trailing_counts(spark: SparkSession, root: str, day: str | None = Non
     day = business_day(spark, root, SEARCHES, day)
     if partials is not None:
         return trailing_from_partials(partials, ["keyword"], day)
-    return _trailing(_year_window(spark, root, day, ["keyword"]), ["keyword"], day)
+    return _trailing(_past_months(spark, root, day, ["keyword"]), ["keyword"], day)
 
 
 def keyword_peak_day(spark: SparkSession, root: str, hours: int = 24) -> DataFrame:
@@ -151,7 +153,7 @@ def search_demand(spark: SparkSession, root: str, day: str | None = None,
     if partials is not None:
         counts = trailing_from_partials(partials, DEMAND_KEY, day)
     else:
-        counts = _trailing(_year_window(spark, root, day, DEMAND_KEY), DEMAND_KEY, day)
+        counts = _trailing(_past_months(spark, root, day, DEMAND_KEY), DEMAND_KEY, day)
     cats = load(spark, root, "categories", ["id", "code", "name", "pid"])
     leaf = (load(spark, root, "categories", ["id", "code", "name", "pid", "is_leaf"]).where(F.col("is_leaf") == "1")
             .groupBy(F.col("name").alias("stdname"))
@@ -198,3 +200,54 @@ def top_official_searches(spark: SparkSession, root: str, day: str | None = None
 def keyword_tokens(searches: DataFrame) -> DataFrame:
     """One row per space-separated token of each search keyword."""
     return searches.select(F.explode(split_tokens("keyword")).alias("token"))
+
+
+def last_event_before(rows: DataFrame, events: DataFrame, row_id: str, by: str, at: str) -> DataFrame:
+    """Rows (``row_id``, ``event``): the latest event with the same ``by`` value at or before each row's ``at``.
+
+    ``events`` has the columns ``by``, ``at`` and ``event``, a struct that starts with the time and then decides ties.
+    Both sides are cut into hours. Inside an hour a running maximum finds the event; where there is none, the latest
+    event of the earlier hours counts, which one row for each hour carries on. So no task sorts all events of a very
+    active member."""
+    hour = F.floor(F.unix_seconds(at) / 3600)
+    both = events.select(by, at, "event", F.lit(None).cast(rows.schema[row_id].dataType).alias(row_id)).unionByName(
+        rows.select(by, at, F.lit(None).cast(events.schema["event"].dataType).alias("event"), row_id)).withColumn("hour", hour)
+    hours = both.groupBy(by, "hour").agg(F.max("event").alias("newest"))
+    earlier = hours.withColumn("earlier", F.max("newest").over(
+        Window.partitionBy(by).orderBy("hour").rowsBetween(Window.unboundedPreceding, -1))).drop("newest")
+    within = both.withColumn("event", F.max("event").over(Window.partitionBy(by, "hour").orderBy(at)))
+    return within.where(F.col(row_id).isNotNull()).join(earlier, [by, "hour"]).select(row_id, F.coalesce("event", "earlier").alias("event"))
+
+
+def order_last_search(spark: SparkSession, root: str, day: str | None = None) -> DataFrame:
+    """Every paid order as of D with the last search that its buyer made before paying, if any."""
+    day = business_day(spark, root, "pay_orders", day)
+    orders = latest_per_key(read_until(spark, root, "pay_orders", day, columns=[
+        "order_id", "member_id", "order_status", "pay_time", "pay_amount", "etl_dt"]), ["order_id"], "etl_dt").where(F.col("order_status") == 1)
+    searches = read_until(spark, root, SEARCHES, day, columns=["id", "member_id", "keyword", "stdname", "action_time", "etl_dt"])
+    events = searches.where(~is_blank("member_id")).select(
+        "member_id", F.col("action_time").alias("pay_time"), F.struct("action_time", "id", "keyword", "stdname").alias("event"))
+    buyers = orders.where(~is_blank("member_id") & F.col("pay_time").isNotNull())
+    found = last_event_before(buyers, events, "order_id", "member_id", "pay_time")
+    return orders.join(found, "order_id", "left").select(
+        "order_id", "member_id", "pay_time", "pay_amount", F.col("event.id").alias("search_id"), "event.keyword", "event.stdname",
+        F.col("event.action_time").alias("search_time"))
+
+
+def search_supply_gap(spark: SparkSession, root: str, day: str | None = None) -> DataFrame:
+    """Searches of the past month next to the quotes and suppliers on offer as of D, per standard name and province.
+
+    Searches and offers become partial rows of one shape, so that one aggregation brings them together. Quotes are
+    first counted per supplier, which makes the number of suppliers a plain count."""
+    day = business_day(spark, root, SEARCHES, day)
+    named = ~is_blank("stdname")
+    place = F.nullif(F.regexp_replace("province", "省\\z", ""), F.lit("")).alias("province")
+    none = F.lit(0).cast("bigint")
+    searches = (_past_months(spark, root, day, ["stdname", "province"], 1).where(named).groupBy("stdname", place)
+                .agg(F.count("*").alias("searches")).withColumns({"quotes": none, "suppliers": none}))
+    states = latest_per_key(read_until(spark, root, "material_quotes", day, columns=[
+        "id", "stdname", "province", "fid", "isdeleted", "isaudit", "etl_dt"]), ["id"], "etl_dt")
+    offers = (active_quotes(states, categories=None, exclude_source=None).where(named).groupBy("stdname", place, "fid")
+              .agg(F.count("*").alias("quotes")).groupBy("stdname", "province")
+              .agg(F.sum("quotes").alias("quotes"), F.count("fid").alias("suppliers")).withColumn("searches", none))
+    return searches.unionByName(offers).groupBy("stdname", "province").agg(*[F.sum(c).alias(c) for c in ("searches", "quotes", "suppliers")])

@@ -101,3 +101,31 @@ SELECT keyword, (arg_min(m, (-own, m)) - INTERVAL 1439 MINUTE) AT TIME ZONE 'UTC
   CAST(sum(n) AS BIGINT) AS searches
 FROM w GROUP BY keyword
 """
+
+ORDER_LAST_SEARCH = """
+WITH d AS (SELECT max(etl_dt) AS day FROM pay_orders),
+o AS (SELECT DISTINCT order_id, member_id, order_status, pay_time, pay_amount FROM pay_orders x WHERE etl_dt = (
+        SELECT max(etl_dt) FROM pay_orders y WHERE y.order_id = x.order_id)),
+s AS (SELECT * FROM search_log WHERE etl_dt <= (SELECT day FROM d))
+SELECT o.order_id, o.member_id, o.pay_time, o.pay_amount, s.id AS search_id, s.keyword, s.stdname, s.action_time AS search_time
+FROM o LEFT JOIN s ON s.member_id = o.member_id AND o.member_id <> '' AND s.action_time <= o.pay_time
+WHERE o.order_status = 1
+QUALIFY row_number() OVER (PARTITION BY o.order_id ORDER BY s.action_time DESC, s.id DESC) = 1
+"""
+
+_PLACE = "nullif(CASE WHEN suffix(province, '省') THEN left(province, length(province) - 1) ELSE province END, '')"
+
+SEARCH_SUPPLY_GAP = f"""
+WITH s AS (
+  SELECT stdname, {_PLACE} AS place, count(*) AS n FROM search_log
+  WHERE stdname <> '' AND CAST(action_time AT TIME ZONE 'UTC' AS DATE) <= CAST({SEARCH_DAY} AS DATE)
+    AND CAST(action_time AT TIME ZONE 'UTC' AS DATE) > CAST(CAST({SEARCH_DAY} AS DATE) - INTERVAL 1 MONTH AS DATE)
+  GROUP BY ALL),
+q AS (SELECT DISTINCT id, stdname, province, fid, isdeleted, isaudit FROM material_quotes x WHERE etl_dt = (
+        SELECT max(etl_dt) FROM material_quotes y WHERE y.id = x.id AND y.etl_dt <= {SEARCH_DAY})),
+o AS (SELECT stdname, {_PLACE} AS place, count(DISTINCT id) AS quotes, count(DISTINCT fid) AS suppliers FROM q
+      WHERE isdeleted = '0' AND isaudit = '1' AND stdname <> '' GROUP BY ALL)
+SELECT coalesce(s.stdname, o.stdname) AS stdname, coalesce(s.place, o.place) AS province, coalesce(s.n, 0) AS searches,
+  coalesce(o.quotes, 0) AS quotes, coalesce(o.suppliers, 0) AS suppliers
+FROM s FULL JOIN o ON s.stdname = o.stdname AND coalesce(s.place, '') = coalesce(o.place, '')
+"""

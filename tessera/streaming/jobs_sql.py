@@ -121,3 +121,22 @@ FROM n GROUP BY session_id, sn
 
 MOBILE_EVENTS_STREAM_INGEST = events_sql(MOBILE_TOPICS, MOBILE_FIELDS, "etl_dt").replace(
     "etl_dt = etl_dt AND ", "")
+
+CREDIT_TABLE_REPLICA = f"""
+WITH m AS (
+  SELECT msg_id, json_extract_string(line, '$.type') AS type, TRY_CAST(json_extract_string(line, '$.es') AS BIGINT) AS es,
+    json_extract(line, '$.data') AS data, json_extract(line, '$.old') AS old
+  FROM ({CREDIT})
+  WHERE json_extract_string(line, '$.database') = 'credit_db' AND json_extract_string(line, '$.table') = 't_policy_credit'
+    AND json_extract_string(line, '$.type') IN ('INSERT', 'UPDATE', 'DELETE')
+    AND regexp_full_match(json_extract_string(line, '$.es'), '-?[0-9]+')),
+e AS (SELECT *, unnest(range(CAST(json_array_length(data) AS BIGINT))) AS pos FROM m WHERE json_type(data) = 'ARRAY'),
+x AS (SELECT *, json_extract(data, '$[' || pos || ']') AS d,
+        CASE WHEN json_type(old) = 'ARRAY' THEN json_extract_string(old, '$[' || pos || '].p_num') END AS old_num FROM e),
+s AS (SELECT msg_id, es, pos, json_extract_string(d, '$.p_num') AS p_num, json_extract_string(d, '$.mor_rate') AS mor_rate,
+        json_extract_string(d, '$.policy_status') AS policy_status, type, old_num FROM x WHERE p_num IS NOT NULL),
+c AS (SELECT msg_id, es, pos, p_num, mor_rate, policy_status, type = 'DELETE' AS deleted FROM s
+      UNION ALL SELECT msg_id, es, pos, old_num, NULL, NULL, TRUE FROM s WHERE type = 'UPDATE' AND old_num <> p_num)
+SELECT p_num, mor_rate, policy_status, es FROM (
+  SELECT * FROM c QUALIFY row_number() OVER (PARTITION BY p_num ORDER BY es DESC, msg_id DESC, pos DESC) = 1) WHERE NOT deleted
+"""
