@@ -1,4 +1,4 @@
-"""Comparing the members of groups pair by pair, and connected components.
+"""Comparing the members of groups pair by pair.
 
 A group is split into blocks of bounded size, and each task gets the members
 of two blocks, so no task holds a whole group, however large. What leaves a
@@ -14,8 +14,6 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from tessera.session import materialize
-
 #: (ids, True for members of the first of two blocks, payload columns) -> pairs of row numbers that are linked
 Compare = Callable[[np.ndarray, np.ndarray, list[pa.Array]], tuple[np.ndarray, np.ndarray]]
 
@@ -97,28 +95,3 @@ def link_members(members: DataFrame, payload: list[str], compare: Compare, block
             yield from linked(pa.Table.from_batches(held))
 
     return rows.repartition("task").sortWithinPartitions("task").mapInArrow(run, "id long, reaches long, links long")
-
-
-def components(edges: DataFrame) -> DataFrame:
-    """Rows (``id``, ``component``): the smallest id that the edges (``a``, ``b``) lead to, for every id with an edge.
-
-    Alternates two steps until nothing changes: every node ties its larger
-    neighbours to its smallest neighbour, then its smaller ones. Both join an
-    aggregate, so no node's neighbours are gathered in one place.
-    """
-    edges = materialize(edges.where(F.col("a") != F.col("b")).select(F.greatest("a", "b").alias("a"), F.least("a", "b").alias("b")).distinct())
-    state = None
-    while True:
-        both = edges.union(edges.select("b", "a"))
-        nearest = both.groupBy("a").agg(F.min("b").alias("m")).select("a", F.least("a", "m").alias("m"))
-        large = both.join(nearest, "a").where(F.col("b") > F.col("a")).select(F.col("b").alias("a"), F.col("m").alias("b")).distinct()
-        nearest = large.groupBy("a").agg(F.min("b").alias("m"))
-        small = large.join(nearest, "a").select(F.explode(F.array(F.struct("a", F.col("m").alias("b")), F.struct(
-            F.col("b").alias("a"), F.col("m").alias("b")))).alias("e")).select("e.a", "e.b").where(F.col("a") != F.col("b")).distinct()
-        edges = materialize(small)
-        now = edges.agg(F.count("*"), F.bit_xor(F.xxhash64("a", "b"))).first()
-        if now == state:
-            break
-        state = now
-    return edges.groupBy("a").agg(F.min("b").alias("component")).select(F.col("a").alias("id"), "component").union(
-        edges.select("b", F.col("b").alias("component")).distinct())

@@ -21,7 +21,8 @@ from tessera.session import materialize
 WORD = r"[^\x20\x09-\x0D]+"
 #: Documents are ordered by a 64-bit hash; its upper 16 bits number the slice a document lies in.
 SLICE_SHIFT = 48
-MAX_SETS = 100_000
+#: Tables with a row for each set of sources are broadcast up to this many sets, and shuffled beyond.
+BROADCAST_SETS = 100_000
 
 
 def target_sizes(sizes: dict[str | None, int], weights: tuple[int, ...] = (1, 2, 3), most: float = 3.0) -> dict[str | None, float]:
@@ -50,51 +51,68 @@ def target_sizes(sizes: dict[str | None, int], weights: tuple[int, ...] = (1, 2,
 def route(capacity: dict[tuple, int], quota: dict[str | None, int], repeats: int = 3) -> dict[tuple, int]:
     """Words that each set of sources gives, by min-cost flow.
 
-    Repetition r of a set costs r, whichever source takes it, so the cheapest
-    flow is found by opening one repetition of all sets after another and
-    augmenting along shortest paths: source -> set, and back over an earlier
-    assignment to another source that can use a different set.
+    Repetition r of a set costs r, whichever source takes it, so the cheapest flow is found by opening one repetition
+    of all sets after another and sending as much as fits each time. Words go from a source to a set, and from a full
+    set back over an earlier assignment to another source, which then uses a different set. Each pass looks for the
+    shortest ways from all sources at once and then fills them all, so few passes are needed, however many sets.
     """
-    taken: dict[tuple, dict] = {members: {} for members in capacity}
-    need = dict(quota)
-    sets_of: dict[str | None, list[tuple]] = {name: [] for name in quota}
-    for members in capacity:
-        for name in members:
-            sets_of[name].append(members)
+    sources = sorted(quota, key=lambda name: (name is None, name or ""))
+    sets = sorted(capacity, key=lambda members: [(name is None, name or "") for name in members])
+    number = {name: i for i, name in enumerate(sources)}
+    first_set = len(sources)
+    need = [quota[name] for name in sources]
+    # ways from every node: of a source its sets, of a set its sources
+    ways: list[list[int]] = [[] for _ in sources] + [[number[name] for name in members] for members in sets]
+    for node in range(first_set, len(ways)):
+        for source in ways[node]:
+            ways[source].append(node)
+    taken: list[dict[int, int]] = [dict.fromkeys(ways[first_set + i], 0) for i in range(len(sets))]
+
+    def open_way(node: int, to: int) -> bool:
+        return node < first_set or taken[node - first_set][to] > 0
+
     for repetition in range(1, repeats + 1):
-        room = {members: size * repetition - sum(taken[members].values()) for members, size in capacity.items()}
-        for name in need:
-            while need[name] > 0:
-                came: dict = {("source", name): None}
-                queue, end = deque([("source", name)]), None
-                while queue and end is None:
-                    kind, at = node = queue.popleft()
-                    if kind == "source":
-                        following = [("set", members) for members in sets_of[at]]
-                    elif room[at] > 0:
-                        end = node
-                        break
+        room = [capacity[members] * repetition - sum(taken[i].values()) for i, members in enumerate(sets)]
+        while True:
+            steps = {source: 0 for source in range(first_set) if need[source] > 0}
+            queue, reached = deque(steps), False
+            while queue:
+                node = queue.popleft()
+                if node >= first_set and room[node - first_set] > 0:
+                    reached = True
+                    continue
+                for to in ways[node]:
+                    if to not in steps and open_way(node, to):
+                        steps[to] = steps[node] + 1
+                        queue.append(to)
+            if not reached:
+                break
+            tried = dict.fromkeys(steps, 0)
+            for start in [source for source in range(first_set) if need[source] > 0]:
+                path = [start]
+                while path and need[start] > 0:
+                    node = path[-1]
+                    if node >= first_set and room[node - first_set] > 0:
+                        words = min([need[start], room[node - first_set]] + [taken[path[i] - first_set][path[i + 1]] for i in range(1, len(path) - 1, 2)])
+                        for i in range(0, len(path), 2):
+                            taken[path[i + 1] - first_set][path[i]] += words
+                            if i + 2 < len(path):
+                                taken[path[i + 1] - first_set][path[i + 2]] -= words
+                        need[start] -= words
+                        room[node - first_set] -= words
+                        path = [start]
+                        continue
+                    while tried[node] < len(ways[node]):
+                        to = ways[node][tried[node]]
+                        if steps.get(to) == steps[node] + 1 and open_way(node, to):
+                            path.append(to)
+                            break
+                        tried[node] += 1
                     else:
-                        following = [("source", other) for other, words in taken[at].items() if words > 0]
-                    for step in following:
-                        if step not in came:
-                            came[step] = node
-                            queue.append(step)
-                if end is None:
-                    break
-                path = [end]
-                while came[path[-1]] is not None:
-                    path.append(came[path[-1]])
-                path.reverse()
-                words = min([need[name], room[end[1]]] + [taken[path[i][1]][path[i + 1][1]] for i in range(1, len(path) - 1, 2)])
-                for i in range(0, len(path) - 1, 2):
-                    source, members = path[i][1], path[i + 1][1]
-                    taken[members][source] = taken[members].get(source, 0) + words
-                    if i + 2 < len(path):
-                        taken[members][path[i + 2][1]] -= words
-                need[name] -= words
-                room[end[1]] -= words
-    return {members: sum(words.values()) for members, words in taken.items()}
+                        path.pop()
+                        if path:
+                            tried[path[-1]] += 1
+    return {members: sum(taken[i].values()) for i, members in enumerate(sets)}
 
 
 def _set_key(sources: Column) -> Column:
@@ -126,8 +144,8 @@ def mix(docs: DataFrame, sources: Column, size: Column, targets: dict[str | None
     than ``repeats`` times. Each set gives documents in the seeded order while
     they fit, and then the others from the largest to the smallest, each that
     still fits, until none does. The choice depends only on ``seed``, the keys
-    and the sizes; where keys are null or repeat, the order of the rows counts instead. More than ``MAX_SETS`` different sets
-    of sources are refused, because the flow is solved on the Spark driver.
+    and the sizes; where keys are null or repeat, the order of the rows counts instead. The flow is solved on the Spark
+    driver, which gets one row for each different set of sources.
     """
     spark = docs.sparkSession
     own_rows, own = identified(docs.select(key, size.alias("words_"), sources.alias("sources_")), key)
@@ -137,9 +155,11 @@ def mix(docs: DataFrame, sources: Column, size: Column, targets: dict[str | None
     rows = materialize(docs.select(F.col(key).alias("key"), F.coalesce(size, F.lit(0)).cast("long").alias("size"),
                                    _set_key(sources).alias("sources")))
     rows = rows.withColumn("order", order).withColumn("slice", F.shiftright("order", SLICE_SHIFT))
-    sets = rows.groupBy("sources").agg(F.sum("size").alias("size")).limit(MAX_SETS + 1).collect()
-    if len(sets) > MAX_SETS:
-        raise ValueError(f"more than {MAX_SETS} different sets of sources")
+    sets = rows.groupBy("sources").agg(F.sum("size").alias("size")).collect()
+
+    def per_set(table: DataFrame) -> DataFrame:
+        return F.broadcast(table) if len(sets) <= BROADCAST_SETS else table
+
     capacity = {tuple(json.loads(row.sources)): row["size"] for row in sets}
     if targets is None:
         sizes: dict[str | None, int] = {}
@@ -150,7 +170,7 @@ def mix(docs: DataFrame, sources: Column, size: Column, targets: dict[str | None
     given = route(capacity, {name: round(targets.get(name, 0)) for members in capacity for name in members}, repeats)
     plan = [(row.sources, given[members] // max(row["size"], 1), given[members] % max(row["size"], 1))
             for row in sets for members in [tuple(json.loads(row.sources))]]
-    plan = F.broadcast(spark.createDataFrame(plan, "sources string, whole long, rest long"))
+    plan = per_set(spark.createDataFrame(plan, "sources string, whole long, rest long"))
 
     upto = Window.partitionBy("sources").rowsBetween(Window.unboundedPreceding, 0)
     slices = rows.groupBy("sources", "slice").agg(F.sum("size").alias("size"))
@@ -158,11 +178,11 @@ def mix(docs: DataFrame, sources: Column, size: Column, targets: dict[str | None
              .where((F.col("upto") > F.col("rest")) & (F.col("upto") - F.col("size") <= F.col("rest")))
              .select("sources", "slice", (F.col("rest") - F.col("upto") + F.col("size")).alias("left")))
     place = F.struct("order", "key")
-    last = (rows.join(F.broadcast(edges), ["sources", "slice"])
+    last = (rows.join(per_set(edges), ["sources", "slice"])
             .withColumn("upto", F.sum("size").over(upto.orderBy("order", "key")))
             .where(F.col("upto") <= F.col("left"))
             .groupBy("sources").agg(F.max(place).alias("last"), F.max("upto").alias("used")))
-    cuts = F.broadcast(plan.join(edges.withColumnRenamed("slice", "edge"), "sources", "left").join(last, "sources", "left")
+    cuts = per_set(plan.join(edges.withColumnRenamed("slice", "edge"), "sources", "left").join(last, "sources", "left")
                        .withColumn("left", F.col("left") - F.coalesce("used", F.lit(0))))
     before = F.coalesce((F.col("slice") < F.col("edge")) | ((F.col("slice") == F.col("edge")) & (place <= F.col("last"))), F.lit(False))
     placed = rows.join(cuts, "sources").withColumn("before", before)
@@ -173,7 +193,7 @@ def mix(docs: DataFrame, sources: Column, size: Column, targets: dict[str | None
     most = fill.agg(F.max("number")).first()[0] or 0
     nth = F.row_number().over(Window.partitionBy("sources", "size").orderBy("order", "key"))
     # the bound that holds for all groups lets Spark cut large groups before they are shuffled
-    fillers = (others.join(F.broadcast(fill), ["sources", "size"]).select("sources", "size", "order", "key", "number")
+    fillers = (others.join(per_set(fill), ["sources", "size"]).select("sources", "size", "order", "key", "number")
                .withColumn("nth", nth).where(F.col("nth") <= most).where(F.col("nth") <= F.col("number"))
                .select("key", F.lit(True).alias("filler")))
     once_more = F.col("before") | F.coalesce("filler", F.lit(False))

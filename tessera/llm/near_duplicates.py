@@ -18,8 +18,9 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tessera.llm.keys import identified, with_keys
-from tessera.llm.links import components, link_members, pairs_within
+from tessera.llm.links import link_members, pairs_within
 from tessera.llm.terms import BASE, chunks, mix
+from tessera.operators.components import components
 from tessera.session import materialize
 
 BANDS, ROWS = 32, 4

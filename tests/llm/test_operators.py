@@ -1,8 +1,11 @@
 """The text preparation operators against brute force, round trips and held-out rows."""
 
 import base64
+import itertools
 import os
+import random
 import re
+import time
 from collections import Counter
 
 import numpy as np
@@ -160,6 +163,44 @@ def test_each_notice_gives_its_own_license(spark):
     assert found == {**{i: {name.split("#")[0]} for i, name in enumerate(names)}, len(names): {"GPL-2.0", "GPL-3.0"}}
 
 
+def cheapest_flow(capacity, quota, repeats):
+    """Most words, then least cost, over every way to give whole words."""
+    ways = [range(size * repeats + 1) for size in capacity.values()]
+    best = None
+    for given in itertools.product(*ways):
+        # Hall's condition: the sets that serve only some of the sources give no more than those want
+        fits = all(sum(n for members, n in zip(capacity, given, strict=True) if set(members) <= set(some)) <= sum(quota[name] for name in some)
+                   for k in range(1, len(quota) + 1) for some in itertools.combinations(quota, k))
+        if fits:
+            cost = sum(r * min(size, n - (r - 1) * size) for size, n in zip(capacity.values(), given, strict=True)
+                       for r in range(1, repeats + 1) if n > (r - 1) * size)
+            best = min(best or (1, 0), (-sum(given), cost))
+    return best
+
+
+def test_flow_costs_as_little_as_any_other():
+    draw = random.Random(3)
+    kinds = [members for k in (1, 2, 3) for members in itertools.combinations("abc", k)]
+    for _ in range(60):
+        capacity = {members: draw.randint(1, 3) for members in draw.sample(kinds, 3)}
+        quota = {name: draw.randint(0, 7) for name in sorted({name for members in capacity for name in members})}
+        given = mixing.route(capacity, quota, 3)
+        cost = sum(r * max(0, min(size, given[members] - (r - 1) * size)) for members, size in capacity.items() for r in (1, 2, 3))
+        assert (-sum(given.values()), cost) == cheapest_flow(capacity, quota, 3)
+
+
+def test_flow_over_many_sets_takes_seconds():
+    draw = random.Random(4)
+    capacity = {tuple(sorted(draw.sample(range(300), 3))): draw.randint(1, 900) for _ in range(100_000)}
+    capacity = {tuple(f"{name:03}" for name in members): size for members, size in capacity.items()}
+    names = {name for members in capacity for name in members}
+    quota = {name: sum(capacity.values()) * (1 + i % 3) // (2 * len(names)) for i, name in enumerate(sorted(names))}
+    started = time.monotonic()
+    given = mixing.route(capacity, quota)
+    assert time.monotonic() - started < 60
+    assert sum(given.values()) == sum(quota.values())
+
+
 def test_flow_reroutes_shared_documents():
     assert mixing.route({("a",): 10, ("a", "b"): 10}, {"a": 10, "b": 10}, repeats=1) == {("a",): 10, ("a", "b"): 10}
     assert sum(mixing.route({("a",): 10, ("b",): 4}, {"a": 50, "b": 4}).values()) == 34
