@@ -25,7 +25,7 @@ from tessera.plans.common import business_day
 from tessera.session import run_dir
 from tessera.sinks import catalog as K
 from tessera.sinks import jdbc
-from tessera.sinks.stores import write_by_value, write_cells, write_documents
+from tessera.sinks.stores import write_cells, write_documents
 from tessera.sources.tables import load, shift_day
 
 QUOTES = "material_quotes"
@@ -113,6 +113,11 @@ class _Run:
         name = self._ensure(df, table, ["etl_dt", *dynamic])
         K.replace_slices(df, name, {"etl_dt": self.day}, dynamic)
 
+    def regions(self, table: str, df: DataFrame) -> None:
+        """Empties and reloads every region; rows without one go to the region 'unknown'."""
+        df = df.withColumn("region", F.coalesce(F.nullif("region", F.lit("")), F.lit("unknown")))
+        K.reload_slices(df, self._ensure(df, table, ["region"]), "region")
+
     def whole(self, table: str, df: DataFrame) -> None:
         name = self._ensure(df, table, [])
         K.replace_table(df, name)
@@ -325,10 +330,8 @@ def daily_warehouse_run(spark: SparkSession, root: str, day: str | None = None,
     write_cells(exports.quote_cells_export(spark, root, day), f"{location}/exports/quote_cells")
     write_documents(masterdata.supplier_search_documents(spark, root, day, r.current("shop_history")),
                     f"{location}/exports/supplier_index")
-    write_by_value(exports.masked_official_export(spark, root, day, mask_rate), f"{location}/exports/official",
-                   "region")
-    write_by_value(exports.masked_extension_export(spark, root, day, mask_rate),
-                   f"{location}/exports/official_ext", "region")
+    r.regions("masked_official_prices", exports.masked_official_export(spark, root, day, mask_rate))
+    r.regions("masked_official_price_ext", exports.masked_extension_export(spark, root, day, mask_rate))
     counts = None
     for table in dict.fromkeys(r.tables):
         df = spark.table(r.name(table))

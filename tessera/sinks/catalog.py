@@ -78,24 +78,38 @@ def replace_partition(df: DataFrame, table: str, spec: dict) -> None:
     spark.catalog.refreshTable(table)
 
 
-def replace_slices(df: DataFrame, table: str, static: dict, dynamic: list[str]) -> None:
+def replace_slices(df: DataFrame, table: str, static: dict, dynamic: list[str]) -> list[dict]:
     """Replaces the sub-partitions (values of ``dynamic`` columns) present in
     ``df`` below the ``static`` spec, e.g. the (D, region) slices of one run,
-    leaving the other regions of D untouched. The distinct slice values (a
-    handful of partition names) are listed on the Spark driver."""
+    leaving the other regions of D untouched. Returns the slice values (a
+    handful of partition names), which are read from the written files."""
     spark = df.sparkSession
     table = _check_name(table)
     cols = [c for c in spark.table(table).columns if c not in static]
     static_path = "/".join(f"{k}={v}" for k, v in static.items())
     base = f"{table_location(spark, table)}/{static_path}/v_{uuid.uuid4().hex[:12]}"
     df.select(*cols).write.mode("errorifexists").partitionBy(*dynamic).parquet(base)
-    for row in df.select(*dynamic).distinct().collect():
-        values = row.asDict()
+    written = spark.read.schema(df.select(*cols).schema).parquet(base).select(*dynamic).distinct()
+    slices = [row.asDict() for row in written.collect()]
+    for values in slices:
         if any(v is None for v in values.values()):
             raise ValueError(f"{table}: a slice column is NULL in {values}; slices need a value to be replaced")
         sub = "/".join(f"{k}={v}" for k, v in values.items())
         _point_partition(spark, table, {**static, **values}, f"{base}/{sub}")
     spark.catalog.refreshTable(table)
+    return slices
+
+
+def reload_slices(df: DataFrame, table: str, column: str) -> None:
+    """Empties every slice (value of ``column``) of ``table`` and reloads it from ``df``: a slice without rows in
+    ``df`` ends up empty. Each slice is a partition of its own and only ever gets its own rows."""
+    spark = df.sparkSession
+    filled = {str(values[column]) for values in replace_slices(df, table, {}, [column])}
+    for row in spark.sql(f"SHOW PARTITIONS {_check_name(table)}").collect():
+        value = row.partition.split("=", 1)[1]
+        if value not in filled:
+            drop_partition(spark, table, {column: value})
+    spark.catalog.refreshTable(table)
 
 
 def drop_partition(spark: SparkSession, table: str, spec: dict) -> None:

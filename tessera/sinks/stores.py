@@ -24,10 +24,3 @@ def write_documents(docs: DataFrame, target: str, fmt: str = "json", options: di
     for k, v in (options or {}).items():
         w = w.option(k, v)
     w.save(target)
-
-
-def write_by_value(df: DataFrame, path: str, column: str) -> None:
-    """One target folder per value of ``column``; each value present in ``df``
-    is replaced, folders of other values stay."""
-    (df.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
-     .partitionBy(column).parquet(path))

@@ -104,6 +104,15 @@ def test_sampled_cells_keep_whole_rows(spark, tables):
     assert sample.exceptAll(exports.sample_cell_rows(spark, root)).count() == 0
 
 
+def test_keywords_are_counted_for_each_minute(spark, tables):
+    root = tables("odd")
+    found = streams.keyword_batch_count(spark, root).groupBy("batch_minute", "token").agg(F.sum("cnt").alias("cnt"))
+    plain = (spark.read.parquet(f"{root}/search_log.parquet")
+             .select(F.date_trunc("minute", "action_time").alias("batch_minute"), F.explode(streams.split_tokens(F.trim(F.col("keyword")))).alias("token"))
+             .groupBy("batch_minute", "token").agg(F.count(F.lit(1)).alias("cnt")))
+    assert found.exceptAll(plain).count() == 0 and plain.exceptAll(found).count() == 0
+
+
 def test_batch_counts_add_up_to_stream_counts(spark, tables):
     root = tables("odd")
     per_batch = streams.keyword_batch_count(spark, root).groupBy("token").agg(F.sum("cnt").alias("cnt"))

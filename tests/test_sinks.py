@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from tessera.sinks import catalog as K
 from tessera.sinks import jdbc
-from tessera.sinks.stores import write_by_value, write_cells
+from tessera.sinks.stores import write_cells
 
 
 @pytest.fixture()
@@ -84,7 +84,7 @@ def test_jdbc_targets_on_embedded_database(spark):
     assert sorted(r.a for r in read().collect()) == [1, 2]
 
 
-def test_cells_written_in_key_order_and_regions_replaced(spark, place):
+def test_cells_written_in_key_order(spark, place):
     cells = spark.range(500).select(F.md5(F.col("id").cast("string")).alias("row_key"),
                                     F.lit("info").alias("family"), F.lit("q").alias("qualifier"),
                                     F.col("id").cast("string").alias("value"))
@@ -94,10 +94,15 @@ def test_cells_written_in_key_order_and_regions_replaced(spark, place):
     ranges = back.groupBy(F.input_file_name().alias("f")).agg(F.min("row_key").alias("lo"), F.max("row_key").alias("hi"))
     spans = sorted((r.lo, r.hi) for r in ranges.collect())
     assert all(a[1] < b[0] for a, b in zip(spans, spans[1:]))
-    write_by_value(rows(spark, 2, "d", "a").unionByName(rows(spark, 3, "d", "b")), f"{place}/by_region", "region")
-    write_by_value(rows(spark, 6, "d", "a"), f"{place}/by_region", "region")
-    counts = {r.region: r["count"] for r in spark.read.parquet(f"{place}/by_region").groupBy("region").count().collect()}
-    assert counts == {"a": 6, "b": 3}
+
+
+def test_regions_are_emptied_and_reloaded(spark, place):
+    spark.sql(f"CREATE DATABASE IF NOT EXISTS regions LOCATION '{place}/regions'")
+    first = rows(spark, 2, "d", "01").unionByName(rows(spark, 3, "d", "b"))
+    K.ensure_table(first, "regions.export", f"{place}/export", ["region"])
+    for load, wanted in ((first, {"01": 2, "b": 3}), (rows(spark, 6, "d", "01"), {"01": 6}), (first, {"01": 2, "b": 3}), (first.limit(0), {})):
+        K.reload_slices(load, "regions.export", "region")
+        assert {r.region: r["count"] for r in spark.table("regions.export").groupBy("region").count().collect()} == wanted
 
 
 def test_stream_to_jdbc_replaces_replayed_batches(spark):
