@@ -12,8 +12,8 @@ def components(edges: DataFrame) -> DataFrame:
     """Rows (``id``, ``component``): the smallest id that the edges (``a``, ``b``) lead to, for every id with an edge.
 
     Alternates two steps until nothing changes: every node ties its larger
-    neighbours to its smallest neighbour, then its smaller ones. Both join an
-    aggregate, so no node's neighbours are gathered in one place.
+    neighbours to its smallest neighbour, then its smaller ones. No row ever
+    holds a node's neighbours as a list, but the join puts the edges of one node into one task.
     """
     edges = materialize(edges.where(F.col("a") != F.col("b")).select(F.greatest("a", "b").alias("a"), F.least("a", "b").alias("b")).distinct())
     state = None
