@@ -5,8 +5,11 @@ import itertools
 import os
 import random
 import re
+import subprocess
+import sys
 import time
 from collections import Counter
+from pathlib import Path
 
 import numpy as np
 import pyarrow as pa
@@ -275,6 +278,24 @@ def test_vectors_with_a_common_part_keep_their_links(spark):
     assert wanted > 300 and 0.98 * wanted <= found <= wanted
 
 
+def test_vector_index_needs_little_disk(tmp_path):
+    """Measured in a process of its own, whose shuffle files have a folder of their own."""
+    script = """
+import sys
+from pathlib import Path
+from pyspark.sql import functions as F
+from tessera.llm.pivots import linked_vectors
+from tessera.session import build_session
+spark = build_session("local[4]", extra={"spark.checkpoint.dir": sys.argv[1], "spark.cleaner.referenceTracking": "false"})
+vectors = spark.range(10000).select(F.col("id").alias("vec_id"), F.array(*[F.randn(i).cast("float") for i in range(64)]).alias("embedding"))
+linked_vectors(vectors).write.format("noop").mode("overwrite").save()
+print(sum(path.stat().st_size for path in Path(sys.argv[1]).rglob("*") if path.is_file()))
+"""
+    env = {**os.environ, "SPARK_LOCAL_DIRS": str(tmp_path), "PYTHONPATH": str(Path(pivots.__file__).parents[2])}
+    done = subprocess.run([sys.executable, "-c", script, str(tmp_path)], env=env, capture_output=True, text=True, check=True, timeout=300)
+    assert int(done.stdout.split()[-1]) < 10 * 10000 * 64 * 4
+
+
 def test_rows_with_null_and_repeated_keys_stay_apart(spark):
     text = " ".join(f"w{i}" for i in range(20))
     docs = spark.createDataFrame([(5, text), (5, text), (None, text), (3, "other words"), (3, None)], "doc_id long, text string")
